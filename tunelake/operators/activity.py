@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tunelake.session import shared_dir
+
 
 def user_activity(lines: DataFrame) -> DataFrame:
     """Per ``user_id``: ``song_count`` (lines, not distinct songs) and ``play_count`` (sum of plays)."""
@@ -56,6 +58,7 @@ def activity_core(lines: DataFrame, user_more_than: int = 5, song_more_than: int
     each round's table is checkpointed to the shared checkpoint folder so the plan stays short
     and a lost executor only recomputes the current round.
     """
+    shared_dir(lines.sparkSession)
     pairs = lines.groupBy("user_id", "song_id").agg(F.count(F.lit(1)).alias("n"))
     pairs = pairs.checkpoint(eager=True)
     size = pairs.count()

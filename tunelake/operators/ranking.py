@@ -5,7 +5,8 @@ values (a class label, a hot listener), sorts that whole group in a single task.
 range-partitioned on the full sort order instead, so the sort is spread evenly over tasks even
 when one group holds most rows. Each range partition is numbered locally, and the sizes of the
 partitions, a table with one row per partition, give the offsets that turn local numbers into
-global positions.
+global positions. The numbered rows are checkpointed, so positions stay fixed if a task or an
+executor is lost and part of the plan is recomputed.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tunelake.session import shared_dir
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
@@ -42,6 +45,11 @@ def ordered_positions(
     tagged = tagged.withColumn("_part", F.shiftright("_mid", _LOCAL_BITS)).withColumn(
         "_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
     )
+    # Range bounds come from a sample of the shuffled input, whose order is not fixed, so a
+    # recomputation could draw other bounds. The numbered rows are therefore written once to
+    # the shared checkpoint folder; sizes and positions are both read from that copy.
+    shared_dir(df.sparkSession)
+    tagged = tagged.checkpoint(eager=True)
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     # One row per range partition: a bounded table, so a single ordered window is cheap.
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -8,19 +8,22 @@ from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide checkpoint folder named by ``spark.checkpoint.dir``.
+    """The cluster-wide checkpoint folder.
 
-    Jobs that cut lineage or write result tables put them here, because on a cluster
-    this folder lives on shared storage that survives the loss of an executor.
+    Jobs that cut lineage or write result tables put them here, because on a cluster this folder
+    lives on shared storage that survives the loss of an executor. It is the folder named by
+    ``spark.checkpoint.dir``; when the session names none, a ``_checkpoints`` folder under the
+    session's warehouse folder (also shared storage on a cluster) is registered as the
+    checkpoint folder.
     """
-    path = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; configure a shared folder for checkpoints"
-        )
-    return path.rstrip("/")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        path = f"{warehouse}/_checkpoints"
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(path)
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
