@@ -52,25 +52,31 @@ def count_at_or_below(cdf: Column, u: Column) -> Column:
 def poisson_cdf(mean: Column, terms: Column) -> Column:
     """Array column of the Poisson CDF with the given mean at 0..terms-1.
 
-    Terms are computed in log space (``-mean + k*ln(mean) - ln k!``), so large means do not
-    underflow ``exp(-mean)``. A mean of 0 gives a CDF of all ones.
+    One pass over ``k`` carries the running ``ln k!`` and CDF total, so each term is
+    ``exp(-mean + k*ln(mean) - ln k!)`` computed in log space: large means do not underflow
+    ``exp(-mean)``. A mean of 0 gives a CDF of all ones.
     """
-    ks = F.sequence(F.lit(0), terms - 1)
     log_mean = F.log(F.greatest(mean, F.lit(1e-300)))
-    log_fact = F.transform(
-        ks, lambda k: F.aggregate(F.sequence(F.lit(1), F.greatest(k, F.lit(1))), F.lit(0.0),
-                                  lambda acc, j: acc + F.log(j.cast("double")))
-    )
-    pmf = F.transform(
-        ks,
-        lambda k, i: F.when(mean <= 0, F.when(k == 0, F.lit(1.0)).otherwise(F.lit(0.0))).otherwise(
-            F.exp(-mean + k.cast("double") * log_mean - F.element_at(log_fact, i + 1))
-        ),
-    )
-    return F.transform(
-        ks, lambda k, i: F.aggregate(F.slice(pmf, 1, i + 1), F.lit(0.0), lambda acc, x: acc + x)
+    init = F.struct(
+        F.array().cast("array<double>").alias("cdf"),
+        F.lit(0.0).alias("log_fact"),
+        F.lit(0.0).alias("total"),
     )
 
+    def step(acc: Column, k: Column) -> Column:
+        log_fact = acc["log_fact"] + F.log(F.greatest(k, F.lit(1)).cast("double"))
+        term = F.when(mean <= 0, F.when(k == 0, F.lit(1.0)).otherwise(F.lit(0.0))).otherwise(
+            F.exp(-mean + k.cast("double") * log_mean - log_fact)
+        )
+        total = acc["total"] + term
+        return F.struct(
+            F.array_append(acc["cdf"], total).alias("cdf"),
+            log_fact.alias("log_fact"),
+            total.alias("total"),
+        )
+
+    return F.aggregate(F.sequence(F.lit(0), terms - 1), init, step, lambda acc: acc["cdf"])
+
 
 def poisson_terms(mean: Column) -> Column:
     """Enough CDF terms that the CDF reaches 1 in floating point for the given mean."""
