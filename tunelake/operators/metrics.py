@@ -149,19 +149,21 @@ def weighted_metrics(per_class: DataFrame, groups: Sequence[str] = ()) -> DataFr
     return per_class.groupBy(*groups).agg(*aggs) if groups else per_class.agg(*aggs)
 
 
-def ranking_metrics(recommended: DataFrame, relevant: DataFrame, k: int = 10) -> DataFrame:
+def ranking_metrics(hits: DataFrame, relevant: DataFrame, k: int = 10) -> DataFrame:
     """Precision@k, NDCG@k and mean average precision, averaged over the users of ``relevant``.
 
-    ``recommended`` has ``user_id, rank, song_id`` (rank 1 first); ``relevant`` has
-    ``user_id, song_id`` pairs (set membership: duplicates count once). A user with no
-    recommendations scores 0. Hits come from one join of the two tables; a user's hits are at
-    most its list length, so the per-user window over hits is small.
+    ``hits`` has ``user_id, rank``: the 1-based list positions of a user's recommended songs
+    that are relevant (each song once). ``relevant`` has ``user_id, song_id`` pairs; relevance
+    is set membership, so duplicates count once. With m relevant songs and the j-th hit at
+    position h_j: precision@k counts hits at positions <= k over k; NDCG@k sums
+    ``1/log2(h+1)`` over those hits and divides by the same sum over positions 1..min(m, k);
+    average precision sums ``j/h_j`` over all hits and divides by m. A user's hits are at most
+    its list length, so the per-user window below is small.
     """
     rel = relevant.select("user_id", "song_id").distinct()
     m = rel.groupBy("user_id").agg(F.count(F.lit(1)).alias("m"))
-    hits = recommended.select("user_id", "rank", "song_id").join(rel, ["user_id", "song_id"])
     hit_order = Window.partitionBy("user_id").orderBy("rank")
-    hits = hits.withColumn("j", F.row_number().over(hit_order))
+    hits = hits.select("user_id", "rank").withColumn("j", F.row_number().over(hit_order))
     per_user_hits = hits.groupBy("user_id").agg(
         F.count_if(F.col("rank") <= k).alias("hits_k"),
         F.sum(F.when(F.col("rank") <= k, 1.0 / F.log2(F.col("rank") + 1.0)).otherwise(0.0)).alias("dcg"),
@@ -180,7 +182,7 @@ def ranking_metrics(recommended: DataFrame, relevant: DataFrame, k: int = 10) ->
     )
     return per_user.agg(
         F.count(F.lit(1)).alias("users"),
-        F.coalesce(F.avg("p"), F.lit(0.0)).alias("precision_at_10" if k == 10 else f"precision_at_{k}"),
-        F.coalesce(F.avg("ndcg"), F.lit(0.0)).alias("ndcg_at_10" if k == 10 else f"ndcg_at_{k}"),
+        F.coalesce(F.avg("p"), F.lit(0.0)).alias(f"precision_at_{k}"),
+        F.coalesce(F.avg("ndcg"), F.lit(0.0)).alias(f"ndcg_at_{k}"),
         F.coalesce(F.avg("ap"), F.lit(0.0)).alias("map"),
     )
