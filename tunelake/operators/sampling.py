@@ -59,7 +59,8 @@ def cold_rows(split: DataFrame, user: str = "user_id") -> DataFrame:
     """Rows of users that have test rows and no training row."""
     per_user = split.groupBy(user).agg(F.max(F.col("is_train").cast("int")).alias("_has_train"))
     cold = per_user.where(F.col("_has_train") == 0).select(user)
-    return split.join(broadcast_if_small(cold), user, "left_semi")
+    # Usually a handful of users; adaptive execution broadcasts it once its size is measured.
+    return split.join(cold, user, "left_semi")
 
 
 def repair_cold_start(
@@ -82,7 +83,7 @@ def repair_cold_start(
     ranked = rank_within_groups(cold, [user], [F.col("_u").asc(), F.col("_key").asc()], "_rank", "_n")
     moves = F.greatest(F.lit(min_train), (F.ceil(F.col("_n").cast("decimal(20,0)") * _dec(fraction)) - 1).cast("long"))
     moved = ranked.where(F.col("_rank") <= moves).select(*line_key).withColumn("_moved", F.lit(True))
-    out = split.join(broadcast_if_small(moved), list(line_key), "left")
+    out = split.join(moved, list(line_key), "left")
     return out.withColumn("is_train", F.col("is_train") | F.coalesce(F.col("_moved"), F.lit(False))).drop("_moved").select(*split.columns)
 
 

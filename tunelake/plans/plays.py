@@ -10,7 +10,6 @@ from tunelake.operators import activity as act
 from tunelake.operators.cleaning import (
     PLAY_COLUMNS,
     clean_plays,
-    drop_unresolved,
     quarantined_lines,
 )
 from tunelake.operators.profile import approx_quantiles, describe_columns, distinct_counts, exact_quantiles
@@ -160,26 +159,23 @@ def cleaned_plays(spark: SparkSession, root: str) -> DataFrame:
 def load_stage_counts(raw: DataFrame, mismatch_log: DataFrame, accepted_log: DataFrame) -> DataFrame:
     """Row counts of each loading stage: raw, distinct lines, valid, cleaned and active.
 
-    Copies are collapsed once; the raw, distinct and valid counts come from that one keyed
-    table, and later stages build on its valid lines.
+    The first three come from one hash aggregation per line key (copies and whether any copy
+    is valid, both fixed-width); the later stages build on the cleaned lines.
     """
     keyed = raw.groupBy("src_file", "line_no").agg(
         F.count(F.lit(1)).alias("copies"),
-        F.min(F.when(valid_play_line(), F.struct("landed_at", "user_id", "song_id", "plays"))).alias("_v"),
+        F.max(valid_play_line().cast("int")).alias("any_valid"),
     )
-    valid = keyed.where(F.col("_v").isNotNull()).select(
-        "src_file", "line_no", "_v.user_id", "_v.song_id", "_v.plays"
-    )
-    cleaned = drop_unresolved(valid, mismatch_log, accepted_log)
     early = keyed.agg(
-        F.sum("copies").alias("raw"),
+        F.sum("copies").cast("long").alias("raw"),
         F.count(F.lit(1)).alias("distinct"),
-        F.count("_v").alias("valid"),
+        F.sum("any_valid").cast("long").alias("valid"),
     ).select(F.inline(F.array(
-        F.struct(F.lit("raw").alias("stage"), F.col("raw").cast("long").alias("rows")),
+        F.struct(F.lit("raw").alias("stage"), F.col("raw").alias("rows")),
         F.struct(F.lit("distinct").alias("stage"), F.col("distinct").alias("rows")),
         F.struct(F.lit("valid").alias("stage"), F.col("valid").alias("rows")),
     )))
+    cleaned = clean_plays(raw, mismatch_log, accepted_log)
     late = cleaned.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("cleaned").alias("stage"), "rows")
     active = act.activity_filter(cleaned).agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit("active").alias("stage"), "rows"
