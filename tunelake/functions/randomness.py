@@ -79,5 +79,5 @@ def poisson_cdf(mean: Column, terms: Column) -> Column:
 
 
 def poisson_terms(mean: Column) -> Column:
-    """Enough CDF terms that the CDF reaches 1 in floating point for the given mean."""
+    """Enough CDF terms that the CDF reaches 1 up to rounding (about 1e-11) for the given mean."""
     return (F.ceil(mean + F.lit(12.0) * F.sqrt(mean) + F.lit(40.0))).cast("int")

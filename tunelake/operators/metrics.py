@@ -149,7 +149,7 @@ def weighted_metrics(per_class: DataFrame, groups: Sequence[str] = ()) -> DataFr
     return per_class.groupBy(*groups).agg(*aggs) if groups else per_class.agg(*aggs)
 
 
-def ranking_metrics(hits: DataFrame, relevant: DataFrame, k: int = 10) -> DataFrame:
+def ranking_metrics(hits: DataFrame, relevant: DataFrame, k: int = 10, users: DataFrame | None = None) -> DataFrame:
     """Precision@k, NDCG@k and mean average precision, averaged over the users of ``relevant``.
 
     ``hits`` has ``user_id, rank``: the 1-based list positions of a user's recommended songs
@@ -158,10 +158,13 @@ def ranking_metrics(hits: DataFrame, relevant: DataFrame, k: int = 10) -> DataFr
     position h_j: precision@k counts hits at positions <= k over k; NDCG@k sums
     ``1/log2(h+1)`` over those hits and divides by the same sum over positions 1..min(m, k);
     average precision sums ``j/h_j`` over all hits and divides by m. A user's hits are at most
-    its list length, so the per-user window below is small.
+    its list length, so the per-user window below is small. ``users`` (``user_id``) widens the
+    average to users without relevant songs, who score 0.
     """
     rel = relevant.select("user_id", "song_id").distinct()
     m = rel.groupBy("user_id").agg(F.count(F.lit(1)).alias("m"))
+    if users is not None:
+        m = users.select("user_id").distinct().join(m, "user_id", "left").fillna(0, ["m"])
     hit_order = Window.partitionBy("user_id").orderBy("rank")
     hits = hits.select("user_id", "rank").withColumn("j", F.row_number().over(hit_order))
     per_user_hits = hits.groupBy("user_id").agg(
@@ -170,11 +173,14 @@ def ranking_metrics(hits: DataFrame, relevant: DataFrame, k: int = 10) -> DataFr
         F.sum(F.col("j") / F.col("rank")).alias("ap_sum"),
     )
     per_user = m.join(per_user_hits, "user_id", "left").fillna(0, ["hits_k", "dcg", "ap_sum"])
-    ideal = F.aggregate(
-        F.sequence(F.lit(1), F.least(F.col("m"), F.lit(k)).cast("int")),
-        F.lit(0.0),
-        lambda acc, i: acc + 1.0 / F.log2(i.cast("double") + 1.0),
-    )
+    ideal = F.when(
+        F.col("m") > 0,
+        F.aggregate(
+            F.sequence(F.lit(1), F.least(F.col("m"), F.lit(k)).cast("int")),
+            F.lit(0.0),
+            lambda acc, i: acc + 1.0 / F.log2(i.cast("double") + 1.0),
+        ),
+    ).otherwise(F.lit(0.0))
     per_user = per_user.select(
         (F.col("hits_k") / F.lit(float(k))).alias("p"),
         safe_ratio(F.col("dcg"), ideal).alias("ndcg"),

@@ -75,6 +75,9 @@ def rank_within_groups(
     and size come from one aggregation per group, joined back on the group key. ``size_col``
     optionally keeps the group size.
     """
+    if not groups:
+        ranked = rank_within_groups(df.withColumn("_all", F.lit(0)), ["_all"], order, rank_col, size_col, partitions)
+        return ranked.drop("_all")
     keyed = ordered_positions(df, [F.col(g) for g in groups] + list(order), "_pos", partitions)
     starts = keyed.groupBy(*groups).agg(
         F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("_size")
