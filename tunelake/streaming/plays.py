@@ -49,8 +49,13 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 
 
 def landed_play_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of landed listening lines from Parquet files in ``landing_dir``, oldest files first."""
-    reader = spark.readStream.schema(LANDED_PLAY_SCHEMA).option("latestFirst", False)
+    """Stream of landed listening lines from Parquet files anywhere under ``landing_dir``,
+    oldest files first."""
+    reader = (
+        spark.readStream.schema(LANDED_PLAY_SCHEMA)
+        .option("latestFirst", False)
+        .option("recursiveFileLookup", True)
+    )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(landing_dir)
