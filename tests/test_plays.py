@@ -20,6 +20,7 @@ CASES = [
     (plays.distinct_listeners_songs, plays.DISTINCT_LISTENERS_SONGS_SQL),
     (plays.activity_exports, plays.ACTIVITY_EXPORTS_SQL),
     (plays.activity_filter, plays.ACTIVITY_FILTER_SQL),
+    (plays.listener_retention, plays.LISTENER_RETENTION_SQL),
     (matches.parse_mismatches, matches.PARSE_MISMATCHES_SQL),
     (matches.parse_accepted_matches, matches.PARSE_ACCEPTED_MATCHES_SQL),
     (matches.unresolved_mismatches, matches.UNRESOLVED_MISMATCHES_SQL),

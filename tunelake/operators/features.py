@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -51,3 +51,23 @@ def feature_pipeline(train: DataFrame, cols: Sequence[str], output: str = "featu
             StandardScaler(inputCol="_raw_features", outputCol=output, withMean=False, withStd=True),
         ]
     ).fit(train)
+
+
+def select_features(
+    df: DataFrame,
+    keep: Sequence[str] | None = None,
+    prefix: str | None = None,
+    exclude: Sequence[str] = (),
+) -> DataFrame:
+    """Columns by list, by name prefix, or all but some, always in table order."""
+    cols = [
+        c
+        for c in df.columns
+        if (keep is None or c in keep) and (prefix is None or c.startswith(prefix)) and c not in exclude
+    ]
+    return df.select(*cols)
+
+
+def binarize_label(col: str, positive: str) -> Column:
+    """1 when ``col`` equals ``positive`` exactly, else 0 (a null label gives 0)."""
+    return F.when(F.col(col) == F.lit(positive), F.lit(1)).otherwise(F.lit(0))

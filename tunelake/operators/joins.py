@@ -20,3 +20,20 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def filter_keys(df: DataFrame, keys: DataFrame, on: str | list[str]) -> DataFrame:
+    """Rows of ``df`` whose key appears in ``keys`` (a semi join; ``keys`` may repeat)."""
+    cols = [on] if isinstance(on, str) else list(on)
+    return df.join(keys.select(*cols), cols, "left_semi")
+
+
+def remove_rows(df: DataFrame, taken: DataFrame, on: str | list[str]) -> DataFrame:
+    """Rows of ``df`` whose key is not in ``taken``: the complement of a subset (an anti join)."""
+    cols = [on] if isinstance(on, str) else list(on)
+    return df.join(taken.select(*cols), cols, "left_anti")
+
+
+def append_rows(df: DataFrame, extra: DataFrame) -> DataFrame:
+    """``UNION ALL`` after aligning columns by name."""
+    return df.unionByName(extra)

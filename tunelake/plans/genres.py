@@ -72,6 +72,14 @@ SELECT feature, sum(p)::BIGINT AS positives, sum(n)::BIGINT AS negatives,
 FROM cum GROUP BY feature
 """
 
+GENRE_FEATURE_PROFILE_SQL = LABELLED_TRACKS_CTE + f"""
+SELECT GENRE_LABEL, feature, count(value) AS n, avg(value) AS mean,
+       CASE WHEN count(value) >= 2 THEN stddev_samp(value) END AS stddev,
+       min(value) AS min, max(value) AS max
+FROM (UNPIVOT (SELECT GENRE_LABEL, {FEATURE_LIST_SQL} FROM labelled) ON {FEATURE_LIST_SQL} INTO NAME feature VALUE value)
+GROUP BY GENRE_LABEL, feature
+"""
+
 INDEX_GENRES_SQL = LABELLED_TRACKS_CTE + """
 SELECT GENRE_LABEL, count(*) AS rows,
        (row_number() OVER (ORDER BY count(*) DESC, GENRE_LABEL) - 1)::INTEGER AS code
@@ -180,3 +188,25 @@ def genre_index(labelled: DataFrame) -> DataFrame:
 def index_genres(spark: SparkSession, root: str) -> DataFrame:
     """Dense class index of each genre, most frequent genre first."""
     return genre_index(labelled_export_rows(labelled_tracks(spark, root)))
+
+
+def genre_feature_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per genre and feature: count, mean, sample standard deviation, min and max over labelled
+    tracks, to see which features separate genres before modelling.
+
+    The ten feature columns are turned into rows and profiled in one grouped aggregation
+    (partial on the map side, so the largest genre costs no more than the others).
+    """
+    labelled = labelled_tracks(spark, root)
+    long = labelled.select(
+        "GENRE_LABEL",
+        F.inline(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("value")) for c in MOMENT_FEATURES])),
+    )
+    value = F.col("value")
+    return long.groupBy("GENRE_LABEL", "feature").agg(
+        F.count(value).alias("n"),
+        F.avg(value).alias("mean"),
+        F.when(F.count(value) >= 2, F.stddev_samp(value)).alias("stddev"),
+        F.min(value).alias("min"),
+        F.max(value).alias("max"),
+    )

@@ -10,7 +10,9 @@ from tunelake.operators import activity as act
 from tunelake.operators.cleaning import (
     PLAY_COLUMNS,
     clean_plays,
+    drop_unresolved,
     quarantined_lines,
+    valid_lines,
 )
 from tunelake.operators.profile import approx_quantiles, describe_columns, distinct_counts, exact_quantiles
 from tunelake.session import run_dir
@@ -138,6 +140,35 @@ SELECT 'active', count(*), count(DISTINCT user_id), count(DISTINCT song_id) FROM
 
 ACTIVITY_EXPORTS_SQL = CLEANED_PLAYS_CTE + "SELECT user_id, song_count FROM user_act"
 
+LISTENER_RETENTION_SQL = """
+WITH unresolved AS (
+    SELECT DISTINCT substring(line, 9, 18) AS song_id
+    FROM mismatch_log WHERE starts_with(line, 'ERROR: ')
+    EXCEPT
+    SELECT substring(line, 11, 18) FROM accepted_log WHERE starts_with(line, '< ERROR: ')
+),
+valid AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY src_file, line_no ORDER BY landed_at, user_id, song_id, plays) AS copy_no
+        FROM taste_plays
+        WHERE regexp_full_match(user_id, '[0-9a-f]{40}')
+          AND regexp_full_match(song_id, 'SO[A-Z0-9]{16}')
+          AND plays >= 1
+    ) WHERE copy_no = 1
+),
+days AS (
+    SELECT DISTINCT user_id, CAST(landed_at AT TIME ZONE 'UTC' AS DATE) AS day FROM valid v
+    WHERE NOT EXISTS (SELECT 1 FROM unresolved u WHERE u.song_id = v.song_id)
+),
+firsts AS (SELECT user_id, min(day) AS first_day FROM days GROUP BY user_id)
+SELECT d.day, count(*) AS listeners,
+       count(*) FILTER (WHERE d.day = f.first_day) AS new_listeners,
+       count(*) FILTER (WHERE d.day > f.first_day) AS returning_listeners
+FROM days d JOIN firsts f ON d.user_id = f.user_id
+GROUP BY d.day
+"""
+
 ACTIVITY_FILTER_SQL = CLEANED_PLAYS_CTE + "SELECT src_file, line_no, user_id, song_id, plays FROM active"
 
 # ---------------------------------------------------------------------------------------------
@@ -325,3 +356,22 @@ def activity_filter(spark: SparkSession, root: str, user_more_than: int = 5, son
 def activity_core_fixed_point(spark: SparkSession, root: str, user_more_than: int = 5, song_more_than: int = 34) -> DataFrame:
     """The largest part of the cleaned log where every listener and every song is busy enough."""
     return act.activity_core(cleaned_plays(spark, root), user_more_than, song_more_than).select(*PLAY_COLUMNS)
+
+
+def listener_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Per landing day (UTC) of cleaned lines: listeners with a line landed that day, those
+    seen for the first time, and those returning from an earlier day.
+
+    Lines are reduced to distinct (listener, day) pairs first, so the per-listener first day is
+    an aggregation over at most one row per listener and day.
+    """
+    raw, mismatch_log, accepted_log = _inputs(spark, root)
+    lines = drop_unresolved(valid_lines(raw, with_landing=True), mismatch_log, accepted_log)
+    days = lines.select("user_id", F.to_date("first_landed_at").alias("day")).distinct()
+    firsts = days.groupBy("user_id").agg(F.min("day").alias("first_day"))
+    joined = days.join(firsts, "user_id")
+    return joined.groupBy("day").agg(
+        F.count(F.lit(1)).alias("listeners"),
+        F.count_if(F.col("day") == F.col("first_day")).alias("new_listeners"),
+        F.count_if(F.col("day") > F.col("first_day")).alias("returning_listeners"),
+    )

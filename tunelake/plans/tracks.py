@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunelake.operators.features import binarize_label
 from tunelake.sources.features import MODEL_FEATURES, MOMENT_FEATURES, normalized_features
 from tunelake.sources.labels import attach_labels
 from tunelake.sources.tables import read_table
@@ -61,7 +62,7 @@ def binary_dataset_of(labelled: DataFrame, positive: str = ELECTRONIC) -> DataFr
     return labelled.dropna(subset=MODEL_FEATURES).select(
         "track_id",
         *MODEL_FEATURES,
-        (F.col("GENRE_LABEL") == F.lit(positive)).cast("int").alias("label"),
+        binarize_label("GENRE_LABEL", positive).alias("label"),
     )
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SIDE_SEPARATOR = "  !=  "
@@ -93,3 +93,12 @@ def unresolved_song_ids(mismatch_log: DataFrame, accepted_log: DataFrame) -> Dat
         .distinct()
         .join(accepted_song_ids(accepted_log), "song_id", "left_anti")
     )
+
+
+def read_match_log_files(spark: SparkSession, path: str, layout: LineLayout) -> DataFrame:
+    """Read match-log text files (gzipped or not) and parse their lines; each row keeps the
+    file it came from in ``src_file``."""
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("src_file"), F.col("value").alias("line")
+    )
+    return parse_match_lines(lines, layout)
