@@ -24,7 +24,7 @@ class FittedRecommender:
     split: DataFrame  # repaired lines with user_code, song_code and is_train
     user_ids: DataFrame  # user_code, user_id
     song_ids: DataFrame  # song_code, song_id
-    model: object
+    model: object  # None when there are no training lines
     n_songs: int
 
 
@@ -38,10 +38,20 @@ def fit_recommender(spark: SparkSession, root: str, seed: int = SEED) -> FittedR
     coded = split.join(user_ids, "user_id").join(broadcast_if_small(song_ids), "song_id")
     shared_dir(spark)
     coded = coded.checkpoint(eager=True)
-    model = fit_als(coded.where(F.col("is_train")), seed)
+    train = coded.where(F.col("is_train"))
+    model = fit_als(train, seed) if train.limit(1).count() else None
     return FittedRecommender(coded, user_ids, song_ids, model, song_ids.count())
 
 
+LIST_SCHEMA = "user_id string, rank int, song_id string, score float"
+
+
+def _lists(fitted: FittedRecommender, users: DataFrame | None, k: int) -> DataFrame:
+    if fitted.model is None:
+        return fitted.split.sparkSession.createDataFrame([], LIST_SCHEMA)
+    return recommend(fitted.model, users, k, fitted.user_ids, fitted.song_ids)
+
+
 def _test_users(fitted: FittedRecommender) -> DataFrame:
     return fitted.split.where(~F.col("is_train")).select("user_code").distinct()
 
@@ -54,7 +64,7 @@ def song_recommendation_als(spark: SparkSession, root: str, seed: int = SEED, k:
     """Precision@10, NDCG@10 and MAP of the factorisation's top 10 songs per listener with
     held-out lines (played songs not excluded)."""
     fitted = fit_recommender(spark, root, seed)
-    recs = recommend(fitted.model, _test_users(fitted), k, fitted.user_ids, fitted.song_ids)
+    recs = _lists(fitted, _test_users(fitted), k)
     rel = _relevant_pairs(fitted)
     hits = recs.join(rel, ["user_id", "song_id"]).select("user_id", "rank")
     return ranking_metrics(hits, rel, k)
@@ -63,12 +73,14 @@ def song_recommendation_als(spark: SparkSession, root: str, seed: int = SEED, k:
 def als_recommendations(spark: SparkSession, root: str, seed: int = SEED, k: int = 10) -> DataFrame:
     """The ten best songs for every listener with training lines."""
     fitted = fit_recommender(spark, root, seed)
-    return recommend(fitted.model, None, k, fitted.user_ids, fitted.song_ids)
+    return _lists(fitted, None, k)
 
 
 def als_recommendations_unplayed(spark: SparkSession, root: str, seed: int = SEED, k: int = 10) -> DataFrame:
     """The ten best songs per listener among songs it has no training line of."""
     fitted = fit_recommender(spark, root, seed)
+    if fitted.model is None:
+        return _lists(fitted, None, k)
     played = fitted.split.where(F.col("is_train")).select("user_code", "song_code").distinct()
     return recommend_unplayed(fitted.model, played, k, fitted.user_ids, fitted.song_ids, fitted.n_songs)
 
@@ -77,6 +89,10 @@ def als_heldout_scores(spark: SparkSession, root: str, seed: int = SEED) -> Data
     """The model's preference score for every held-out line (NaN for a song without training lines)."""
     fitted = fit_recommender(spark, root, seed)
     test = fitted.split.where(~F.col("is_train"))
+    if fitted.model is None:
+        return test.select(
+            "src_file", "line_no", "user_id", "song_id", "plays", F.lit(float("nan")).cast("float").alias("score")
+        )
     scored = fitted.model.transform(test)
     return scored.select(
         "src_file", "line_no", "user_id", "song_id", "plays", F.col("prediction").cast("float").alias("score")
@@ -91,7 +107,7 @@ def user_subset_recommendations(spark: SparkSession, root: str, seed: int = SEED
         fitted.split.where(~F.col("is_train")).select("user_id", "user_code").distinct()
         .orderBy("user_id").limit(users)
     )
-    recs = recommend(fitted.model, chosen.select("user_code"), k, fitted.user_ids, fitted.song_ids)
+    recs = _lists(fitted, chosen.select("user_code"), k)
     lists = recs.groupBy("user_id").agg(
         F.sort_array(F.collect_list(F.struct("rank", "song_id"))).alias("_r")
     ).select("user_id", F.transform("_r", lambda r: r["song_id"]).alias("recommended"))
