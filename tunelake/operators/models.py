@@ -8,6 +8,7 @@ because tree and linear learners pass over it many times, and released afterward
 from __future__ import annotations
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -47,11 +48,18 @@ def multiclass_classifiers(features: str = "features", label: str = "code", seed
     }
 
 
-def fit_all(estimators: dict, train: DataFrame) -> dict:
-    """Fit each estimator on ``train`` (persisted for the duration of the fits)."""
+def fit_all(estimators: dict, train: DataFrame, parallelism: int = 4) -> dict:
+    """Fit each estimator on ``train`` (persisted for the duration of the fits).
+
+    Fits are submitted from up to ``parallelism`` threads, so the many small jobs of one
+    learner (one per tree level or iteration) overlap with those of the others.
+    """
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return {name: est.fit(train) for name, est in estimators.items()}
+        names = list(estimators)
+        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(names)))) as pool:
+            models = list(pool.map(lambda n: estimators[n].fit(train), names))
+        return dict(zip(names, models))
     finally:
         train.unpersist()
 

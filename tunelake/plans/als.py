@@ -30,9 +30,9 @@ class FittedRecommender:
 
 def fit_recommender(spark: SparkSession, root: str, seed: int = SEED) -> FittedRecommender:
     """Clean, filter, split, repair, code ids and fit the factorisation on training lines."""
-    lines = active_plays(spark, root)
-    split = repaired_plays(lines, seed)
-    index = id_index(lines)
+    split = repaired_plays(active_plays(spark, root), seed)
+    # the split holds every active line once, so the index is built from its checkpoint
+    index = id_index(split)
     user_ids = index.where(F.col("kind") == "user").select(F.col("code").alias("user_code"), F.col("id").alias("user_id"))
     song_ids = index.where(F.col("kind") == "song").select(F.col("code").alias("song_code"), F.col("id").alias("song_id"))
     coded = split.join(user_ids, "user_id").join(broadcast_if_small(song_ids), "song_id")

@@ -187,11 +187,14 @@ def cleaned_plays(spark: SparkSession, root: str) -> DataFrame:
     return clean_plays(*_inputs(spark, root))
 
 
-def load_stage_counts(raw: DataFrame, mismatch_log: DataFrame, accepted_log: DataFrame) -> DataFrame:
+def load_stage_counts(
+    raw: DataFrame, mismatch_log: DataFrame, accepted_log: DataFrame, cleaned: DataFrame | None = None
+) -> DataFrame:
     """Row counts of each loading stage: raw, distinct lines, valid, cleaned and active.
 
     The first three come from one hash aggregation per line key (copies and whether any copy
-    is valid, both fixed-width); the later stages build on the cleaned lines.
+    is valid, both fixed-width); the later stages build on the cleaned lines, which can be
+    passed in when they are already written.
     """
     keyed = raw.groupBy("src_file", "line_no").agg(
         F.count(F.lit(1)).alias("copies"),
@@ -206,7 +209,8 @@ def load_stage_counts(raw: DataFrame, mismatch_log: DataFrame, accepted_log: Dat
         F.struct(F.lit("distinct").alias("stage"), F.col("distinct").alias("rows")),
         F.struct(F.lit("valid").alias("stage"), F.col("valid").alias("rows")),
     )))
-    cleaned = clean_plays(raw, mismatch_log, accepted_log)
+    if cleaned is None:
+        cleaned = clean_plays(raw, mismatch_log, accepted_log)
     late = cleaned.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("cleaned").alias("stage"), "rows")
     active = act.activity_filter(cleaned).agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit("active").alias("stage"), "rows"
@@ -229,10 +233,11 @@ def clean_taste_plays(spark: SparkSession, root: str, out: str | None = None) ->
     raw, mismatch_log, accepted_log = _inputs(spark, root)
     quarantined_lines(raw).write.mode("overwrite").parquet(f"{out}/quarantine")
     clean_plays(raw, mismatch_log, accepted_log).write.mode("overwrite").parquet(f"{out}/plays")
-    load_stage_counts(raw, mismatch_log, accepted_log).write.mode("overwrite").parquet(
+    written = spark.read.parquet(f"{out}/plays").select(*PLAY_COLUMNS)
+    load_stage_counts(raw, mismatch_log, accepted_log, written).write.mode("overwrite").parquet(
         f"{out}/stage_counts"
     )
-    return spark.read.parquet(f"{out}/plays").select(*PLAY_COLUMNS)
+    return written
 
 
 def quarantine_bad_plays(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
