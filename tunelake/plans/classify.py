@@ -140,9 +140,10 @@ def tune_gbt_grid(spark: SparkSession, root: str, seed: int = SEED, folds: int =
 def multiclass_data(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
     """Labelled export read back from its CSV folder, split by genre, scaled on training rows
     and coded by genre index: ``TRACK_ID, GENRE_LABEL, is_train, code, features``."""
-    export = labelled_features_export(spark, root).dropna(subset=MODEL_FEATURES)
-    split = stratified_split(export, "GENRE_LABEL", "TRACK_ID", seed)
+    export = labelled_features_export(spark, root)
+    # genre codes come from every exported track; the split and the models use complete rows
     codes = genre_index(export).select("GENRE_LABEL", "code")
+    split = stratified_split(export.dropna(subset=MODEL_FEATURES), "GENRE_LABEL", "TRACK_ID", seed)
     coded = split.join(broadcast_if_small(codes, 100_000), "GENRE_LABEL")
     scaler = feature_pipeline(coded.where(F.col("is_train")), MODEL_FEATURES)
     return scaler.transform(coded).select("TRACK_ID", "GENRE_LABEL", "is_train", "code", "features")
