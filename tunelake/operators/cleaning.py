@@ -6,7 +6,7 @@ A landed line is identified by ``(src_file, line_no)``. The same line can land s
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunelake.functions.validation import play_failure_reason, valid_play_line
@@ -20,17 +20,23 @@ PLAY_COLUMNS = ["src_file", "line_no", "user_id", "song_id", "plays"]
 def collapse_copies(lines: DataFrame, extra_first: bool = False) -> DataFrame:
     """One row per ``(src_file, line_no)``, with the values of its earliest copy.
 
-    Rows are shuffled once by line key and the copies of each line (a handful at most: repeats
-    and re-sends) are ordered by landing time, then values, so the pick is deterministic. This
-    costs one sort, where an aggregation over a struct of strings would sort on both sides of
-    the shuffle while reducing almost nothing, as line keys are nearly unique.
+    The smallest ``(landed_at, values)`` struct per line is deterministic and picks the first
+    landing. The aggregation is partial on the map side, so even a line copied millions of
+    times is reduced to one row per map task before the shuffle, and no task receives a whole
+    group of copies.
     """
-    copies = Window.partitionBy(*LINE_KEY).orderBy("landed_at", "user_id", "song_id", "plays")
-    first = lines.withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") == 1)
-    cols = list(PLAY_COLUMNS)
+    first = F.min(F.struct("landed_at", "user_id", "song_id", "plays")).alias("_first")
+    out = lines.groupBy(*LINE_KEY).agg(first)
+    cols = [
+        "src_file",
+        "line_no",
+        F.col("_first.user_id").alias("user_id"),
+        F.col("_first.song_id").alias("song_id"),
+        F.col("_first.plays").alias("plays"),
+    ]
     if extra_first:
-        cols.append(F.col("landed_at").alias("first_landed_at"))
-    return first.select(*cols)
+        cols.append(F.col("_first.landed_at").alias("first_landed_at"))
+    return out.select(*cols)
 
 
 def valid_lines(raw: DataFrame, with_landing: bool = False) -> DataFrame:
@@ -40,14 +46,17 @@ def valid_lines(raw: DataFrame, with_landing: bool = False) -> DataFrame:
 
 def quarantined_lines(raw: DataFrame) -> DataFrame:
     """Distinct lines that fail validation, with the first rule each one breaks (values of the
-    earliest failing copy)."""
+    earliest failing copy; copies are combined on the map side as in :func:`collapse_copies`)."""
     bad = raw.withColumn("reason", play_failure_reason()).where(F.col("reason").isNotNull())
-    copies = Window.partitionBy(*LINE_KEY).orderBy(
-        "landed_at", F.col("user_id").asc_nulls_first(), F.col("song_id").asc_nulls_first(),
-        F.col("plays").asc_nulls_first(), "reason",
+    first = F.min(F.struct("landed_at", "user_id", "song_id", "plays", "reason")).alias("_first")
+    return bad.groupBy(*LINE_KEY).agg(first).select(
+        "src_file",
+        "line_no",
+        "_first.user_id",
+        "_first.song_id",
+        "_first.plays",
+        "_first.reason",
     )
-    first = bad.withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") == 1)
-    return first.select(*PLAY_COLUMNS, "reason")
 
 
 def drop_unresolved(lines: DataFrame, mismatch_log: DataFrame, accepted_log: DataFrame) -> DataFrame:
