@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tunelake.operators.joins import broadcast_if_small
 from tunelake.session import shared_dir
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
@@ -32,12 +33,14 @@ def ordered_positions(
     order: Sequence[Column],
     pos_col: str = "pos",
     partitions: int | None = None,
+    keep_part: bool = False,
 ) -> DataFrame:
     """Add ``pos_col``: the 0-based position of each row in the total order ``order``.
 
     ``order`` must be a total order (end it with a unique key); then positions are exactly
     ``0..n-1`` and do not depend on partitioning. Range bounds come from a sample of the sort
     keys, so a key value shared by many rows is still split across partitions by the key.
+    ``keep_part`` keeps ``_part``, the range partition of each row.
     """
     n = _partitions(df, partitions)
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
@@ -54,11 +57,12 @@ def ordered_positions(
     # One row per range partition: a bounded table, so a single ordered window is cheap.
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    return (
+    out = (
         tagged.join(F.broadcast(offsets), "_part")
         .withColumn(pos_col, F.col("_offset") + F.col("_local"))
-        .drop("_mid", "_part", "_local", "_offset")
+        .drop("_mid", "_local", "_offset")
     )
+    return out if keep_part else out.drop("_part")
 
 
 def rank_within_groups(
@@ -78,12 +82,20 @@ def rank_within_groups(
     if not groups:
         ranked = rank_within_groups(df.withColumn("_all", F.lit(0)), ["_all"], order, rank_col, size_col, partitions)
         return ranked.drop("_all")
-    keyed = ordered_positions(df, [F.col(g) for g in groups] + list(order), "_pos", partitions)
-    starts = keyed.groupBy(*groups).agg(
-        F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("_size")
+    keyed = ordered_positions(df, [F.col(g) for g in groups] + list(order), "_pos", partitions, keep_part=True)
+    # A group's rows are contiguous in the order, so its start is the smallest position over the
+    # range partitions it spans. Starts and sizes are found per (group, range partition) and
+    # joined back on both keys: a group holding most rows spans many range partitions, so the
+    # join spreads it over many tasks. The table has at most groups + partitions rows.
+    per_part = keyed.groupBy(*groups, "_part").agg(
+        F.min("_pos").alias("_pmin"), F.count(F.lit(1)).alias("_pn")
     )
-    out = keyed.join(starts, list(groups)).withColumn(rank_col, F.col("_pos") - F.col("_start") + 1)
-    out = out.drop("_pos", "_start")
+    whole = Window.partitionBy(*groups)
+    starts = per_part.select(
+        *groups, "_part", F.min("_pmin").over(whole).alias("_start"), F.sum("_pn").over(whole).alias("_size")
+    )
+    out = keyed.join(broadcast_if_small(starts), list(groups) + ["_part"])
+    out = out.withColumn(rank_col, F.col("_pos") - F.col("_start") + 1).drop("_pos", "_start", "_part")
     if size_col:
         return out.withColumnRenamed("_size", size_col)
     return out.drop("_size")

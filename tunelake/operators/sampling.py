@@ -55,12 +55,15 @@ def random_split(df: DataFrame, key: Column, seed: int = 42, fraction: float = 0
     return df.withColumn("is_train", uniform(seed, purpose, key) < F.lit(fraction))
 
 
+def cold_users(split: DataFrame, user: str = "user_id") -> DataFrame:
+    """Users that have test rows and no training row."""
+    per_user = split.groupBy(user).agg(F.max(F.col("is_train").cast("int")).alias("_has_train"))
+    return per_user.where(F.col("_has_train") == 0).select(user)
+
+
 def cold_rows(split: DataFrame, user: str = "user_id") -> DataFrame:
     """Rows of users that have test rows and no training row."""
-    per_user = split.groupBy(user).agg(F.max(F.col("is_train").cast("int")).alias("_has_train"))
-    cold = per_user.where(F.col("_has_train") == 0).select(user)
-    # Usually a handful of users; adaptive execution broadcasts it once its size is measured.
-    return split.join(cold, user, "left_semi")
+    return split.join(cold_users(split, user), user, "left_semi")
 
 
 def repair_cold_start(
@@ -78,12 +81,17 @@ def repair_cold_start(
     A cold user has test rows and no training row. Its n rows are ordered by
     ``u(purpose, key)`` then ``key``; the first ``max(min_train, ceil(n * fraction) - 1)`` move
     to training. Other rows keep their side. ``line_key`` columns identify a row.
+
+    Cold users and their moved rows are usually few; both are broadcast after a size check, so
+    the split is not shuffled by user (``split`` should be materialised, e.g. checkpointed,
+    since it is read for the check and again for the joins).
     """
-    cold = cold_rows(split, user).withColumn("_key", key).withColumn("_u", uniform(seed, purpose, "_key"))
+    cold = split.join(broadcast_if_small(cold_users(split, user)), user, "left_semi")
+    cold = cold.withColumn("_key", key).withColumn("_u", uniform(seed, purpose, "_key"))
     ranked = rank_within_groups(cold, [user], [F.col("_u").asc(), F.col("_key").asc()], "_rank", "_n")
     moves = F.greatest(F.lit(min_train), (F.ceil(F.col("_n").cast("decimal(20,0)") * _dec(fraction)) - 1).cast("long"))
     moved = ranked.where(F.col("_rank") <= moves).select(*line_key).withColumn("_moved", F.lit(True))
-    out = split.join(moved, list(line_key), "left")
+    out = split.join(broadcast_if_small(moved), list(line_key), "left")
     return out.withColumn("is_train", F.col("is_train") | F.coalesce(F.col("_moved"), F.lit(False))).drop("_moved").select(*split.columns)
 
 
