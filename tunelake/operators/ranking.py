@@ -22,12 +22,6 @@ from tunelake.session import shared_dir
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
-def _partitions(df: DataFrame, partitions: int | None) -> int:
-    if partitions:
-        return partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
 def ordered_positions(
     df: DataFrame,
     order: Sequence[Column],
@@ -42,8 +36,10 @@ def ordered_positions(
     keys, so a key value shared by many rows is still split across partitions by the key.
     ``keep_part`` keeps ``_part``, the range partition of each row.
     """
-    n = _partitions(df, partitions)
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    # Without an explicit count, adaptive execution may merge small adjacent range partitions;
+    # merged partitions are still contiguous ranges, so the numbering stays correct.
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    ranged = ranged.sortWithinPartitions(*order)
     tagged = ranged.withColumn("_mid", F.monotonically_increasing_id())
     tagged = tagged.withColumn("_part", F.shiftright("_mid", _LOCAL_BITS)).withColumn(
         "_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
