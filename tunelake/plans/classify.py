@@ -32,7 +32,7 @@ from tunelake.operators.models import (
 from tunelake.operators.sampling import band_copies, downsample, expand_copies, stratified_split, upsample_copies
 from tunelake.plans.genres import genre_index, labelled_features_export
 from tunelake.plans.splits import scaled_binary_split
-from tunelake.session import shared_dir
+from tunelake.session import run_dir, shared_dir
 from tunelake.sources.features import MODEL_FEATURES
 
 THRESHOLDS = (0.1, 0.5)
@@ -90,12 +90,15 @@ def imbalance_remedy_comparison(spark: SparkSession, root: str, seed: int = SEED
     return report.drop("threshold")
 
 
-def tune_gbt_grid(spark: SparkSession, root: str, seed: int = SEED, folds: int = 5, parallelism: int = 4) -> DataFrame:
+def tune_gbt_grid(
+    spark: SparkSession, root: str, seed: int = SEED, folds: int = 5, parallelism: int = 4, out: str | None = None
+) -> DataFrame:
     """Grid search of boosted-tree settings by cross-validated AUROC on downsampled training
     rows; the best setting is refitted on all of them and scored on the test set.
 
     Folds come from ``u('fold', track_id)``, so they are reproducible. Returns one row per grid
-    point with ``cv_auroc`` and ``is_best``; the refitted model's test quality is computed too.
+    point with ``cv_auroc`` and ``is_best``; the grid and the refitted model's test report
+    (threshold 0.5) are written under ``out``.
     """
     from pyspark.ml.classification import GBTClassifier
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -129,8 +132,10 @@ def tune_gbt_grid(spark: SparkSession, root: str, seed: int = SEED, folds: int =
         "max_depth int, max_bins int, rounds int, cv_auroc double, is_best boolean",
     )
     refit_scores = score_binary({"gbt": model.bestModel}, data.where(~F.col("is_train")), ["track_id", "label"])
-    binary_report(refit_scores, thresholds=(0.5,))
-    return table
+    out = out or run_dir(spark, "tune_gbt_grid")
+    binary_report(refit_scores, thresholds=(0.5,)).write.mode("overwrite").parquet(f"{out}/refit_test_report")
+    table.write.mode("overwrite").parquet(f"{out}/grid")
+    return spark.read.parquet(f"{out}/grid")
 
 
 # ---------------------------------------------------------------------------------------------
