@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tunelake.operators.joins import broadcast_if_small
 from tunelake.session import shared_dir
 
 
@@ -36,14 +37,21 @@ def top_n(df: DataFrame, measure: str, key: str, n: int = 10, rank_col: str = "r
 
 
 def keep_keys_with_more_than(lines: DataFrame, key: str, more_than: int) -> DataFrame:
-    """Lines whose ``key`` has more than ``more_than`` lines (strict)."""
+    """Lines whose ``key`` has more than ``more_than`` lines (strict).
+
+    Counts are partial on the map side. The kept keys are broadcast when their number is
+    within the broadcast bound, so the lines are filtered where they are instead of being
+    shuffled by a key that a few hot listeners or songs dominate; past the bound the planner
+    joins by shuffle (adaptive execution splits skewed partitions).
+    """
     busy = lines.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > more_than)
-    return lines.join(busy.select(key), key, "left_semi")
+    return lines.join(broadcast_if_small(busy.select(key), 1_000_000), key, "left_semi")
 
 
 def activity_filter(lines: DataFrame, user_more_than: int = 5, song_more_than: int = 34) -> DataFrame:
     """Listeners with more than ``user_more_than`` lines, then songs with more than
-    ``song_more_than`` lines among those. Each filter runs once, users first."""
+    ``song_more_than`` lines among those. Each filter runs once, users first. ``lines`` is read
+    several times, so pass a materialised table when it is expensive to compute."""
     by_user = keep_keys_with_more_than(lines, "user_id", user_more_than)
     return keep_keys_with_more_than(by_user, "song_id", song_more_than)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tunelake.functions.validation import valid_play_line
@@ -15,7 +15,7 @@ from tunelake.operators.cleaning import (
     valid_lines,
 )
 from tunelake.operators.profile import approx_quantiles, describe_columns, distinct_counts, exact_quantiles
-from tunelake.session import run_dir
+from tunelake.session import materialized, run_dir
 from tunelake.sources.csv_files import read_csv_with_header, write_csv
 from tunelake.sources.tables import read_table
 
@@ -182,9 +182,13 @@ def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataF
     )
 
 
-def cleaned_plays(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct valid listening lines whose song has no unresolved track mismatch."""
-    return clean_plays(*_inputs(spark, root))
+def cleaned_plays(spark: SparkSession, root: str, materialize: bool = False) -> DataFrame:
+    """Distinct valid listening lines whose song has no unresolved track mismatch.
+
+    With ``materialize`` the lines are checkpointed once, for jobs that read them several times.
+    """
+    lines = clean_plays(*_inputs(spark, root))
+    return materialized(lines) if materialize else lines
 
 
 def load_stage_counts(
@@ -249,7 +253,9 @@ def quarantine_bad_plays(spark: SparkSession, root: str, out: str | None = None)
 
 def play_load_counts(spark: SparkSession, root: str) -> DataFrame:
     """Row counts of each stage of loading and cleaning the listening log."""
-    return load_stage_counts(*_inputs(spark, root))
+    raw, mismatch_log, accepted_log = _inputs(spark, root)
+    cleaned = materialized(clean_plays(raw, mismatch_log, accepted_log))
+    return load_stage_counts(raw, mismatch_log, accepted_log, cleaned)
 
 
 def listener_activity(spark: SparkSession, root: str) -> DataFrame:
@@ -299,27 +305,27 @@ def activity_summary_of(lines: DataFrame) -> DataFrame:
 
 def activity_summary(spark: SparkSession, root: str) -> DataFrame:
     """Count, mean, sample standard deviation, min and max of the activity measures."""
-    return activity_summary_of(cleaned_plays(spark, root))
+    return activity_summary_of(cleaned_plays(spark, root, materialize=True))
 
 
 def activity_quantiles_exact(spark: SparkSession, root: str) -> DataFrame:
     """Exact five-number summary of the four activity measures."""
     return exact_quantiles(
-        activity_measures(cleaned_plays(spark, root)), ["entity", "measure"], "value", "id"
+        activity_measures(cleaned_plays(spark, root, materialize=True)), ["entity", "measure"], "value", "id"
     )
 
 
 def activity_quantiles_approx(spark: SparkSession, root: str, relative_error: float = 0.05) -> DataFrame:
     """Approximate five-number summary with at most ``relative_error`` rank error."""
     return approx_quantiles(
-        activity_measures(cleaned_plays(spark, root)), ["entity", "measure"], "value",
+        activity_measures(cleaned_plays(spark, root, materialize=True)), ["entity", "measure"], "value",
         relative_error=relative_error,
     )
 
 
 def distinct_listeners_songs(spark: SparkSession, root: str) -> DataFrame:
     """Rows, distinct listeners and distinct songs before and after the activity filter."""
-    cleaned = cleaned_plays(spark, root)
+    cleaned = cleaned_plays(spark, root, materialize=True)
     parts = []
     for stage, df in (("cleaned", cleaned), ("active", act.activity_filter(cleaned))):
         parts.append(
@@ -348,19 +354,19 @@ def activity_exports(spark: SparkSession, root: str, out: str | None = None) ->
     """Clean and profile the log, export the activity tables, and return the listener export
     as read back from its CSV folder."""
     out = out or run_dir(spark, "activity_exports")
-    lines = cleaned_plays(spark, root)
+    lines = cleaned_plays(spark, root, materialize=True)
     export_activity(lines, out)
     return read_csv_with_header(spark, f"{out}/user_song_counts", "user_id string, song_count bigint")
 
 
 def activity_filter(spark: SparkSession, root: str, user_more_than: int = 5, song_more_than: int = 34) -> DataFrame:
     """Cleaned lines of busy listeners, then of popular songs among them (each filter once)."""
-    return act.activity_filter(cleaned_plays(spark, root), user_more_than, song_more_than).select(*PLAY_COLUMNS)
+    return act.activity_filter(cleaned_plays(spark, root, materialize=True), user_more_than, song_more_than).select(*PLAY_COLUMNS)
 
 
 def activity_core_fixed_point(spark: SparkSession, root: str, user_more_than: int = 5, song_more_than: int = 34) -> DataFrame:
     """The largest part of the cleaned log where every listener and every song is busy enough."""
-    return act.activity_core(cleaned_plays(spark, root), user_more_than, song_more_than).select(*PLAY_COLUMNS)
+    return act.activity_core(cleaned_plays(spark, root, materialize=True), user_more_than, song_more_than).select(*PLAY_COLUMNS)
 
 
 def listener_retention(spark: SparkSession, root: str) -> DataFrame:
@@ -368,13 +374,13 @@ def listener_retention(spark: SparkSession, root: str) -> DataFrame:
     seen for the first time, and those returning from an earlier day.
 
     Lines are reduced to distinct (listener, day) pairs first, so the per-listener first day is
-    an aggregation over at most one row per listener and day.
+    a window over at most one row per listener and landing day.
     """
     raw, mismatch_log, accepted_log = _inputs(spark, root)
     lines = drop_unresolved(valid_lines(raw, with_landing=True), mismatch_log, accepted_log)
     days = lines.select("user_id", F.to_date("first_landed_at").alias("day")).distinct()
-    firsts = days.groupBy("user_id").agg(F.min("day").alias("first_day"))
-    joined = days.join(firsts, "user_id")
+    # a listener has at most one row per landing day, so this window stays small
+    joined = days.withColumn("first_day", F.min("day").over(Window.partitionBy("user_id")))
     return joined.groupBy("day").agg(
         F.count(F.lit(1)).alias("listeners"),
         F.count_if(F.col("day") == F.col("first_day")).alias("new_listeners"),

@@ -114,7 +114,7 @@ FROM per
 
 def active_plays(spark: SparkSession, root: str) -> DataFrame:
     """Activity-filtered cleaned lines (users with > 5 lines, then songs with > 34)."""
-    return act.activity_filter(cleaned_plays(spark, root)).select(*PLAY_COLUMNS)
+    return act.activity_filter(cleaned_plays(spark, root, materialize=True)).select(*PLAY_COLUMNS)
 
 
 def id_index(lines: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -29,3 +29,14 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared checkpoint folder for one run of a job."""
     return f"{shared_dir(spark)}/tunelake/{name}/{uuid.uuid4().hex}"
+
+
+def materialized(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    Used where a job reads the same expensive intermediate (such as the de-duplicated log)
+    several times: the plan branches would otherwise each recompute it, since filters inferred
+    per branch keep Spark from reusing the shuffle.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
