@@ -140,7 +140,15 @@ def correlation_pairs(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     wide families use :func:`correlation_matrix`)."""
     complete = df.dropna(subset=list(cols))
     pairs = list(combinations(range(len(cols)), 2))
-    wide = complete.agg(*[F.corr(cols[i], cols[j]).alias(f"r{i}_{j}") for i, j in pairs])
+    # r = cov(a, b) / (sd(a) * sd(b)); a constant column has sd 0, and try_divide turns that
+    # into null where corr would raise under ANSI mode.
+    sds = [F.stddev_samp(c) for c in cols]
+    wide = complete.agg(
+        *[
+            F.try_divide(F.covar_samp(cols[i], cols[j]), sds[i] * sds[j]).alias(f"r{i}_{j}")
+            for i, j in pairs
+        ]
+    )
     rows = F.array(
         *[
             F.struct(
@@ -152,7 +160,9 @@ def correlation_pairs(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         ]
     )
     out = wide.select(F.inline(rows))
-    return out.withColumn("r", F.when(~F.isnan("r"), F.col("r")))
+    clamped = F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("r")))
+    # greatest/least skip nulls, so the clamp applies only to a defined r
+    return out.withColumn("r", F.when(F.col("r").isNotNull() & ~F.isnan("r"), clamped))
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
