@@ -35,7 +35,9 @@ def fit_recommender(spark: SparkSession, root: str, seed: int = SEED) -> FittedR
     index = id_index(split)
     user_ids = index.where(F.col("kind") == "user").select(F.col("code").alias("user_code"), F.col("id").alias("user_id"))
     song_ids = index.where(F.col("kind") == "song").select(F.col("code").alias("song_code"), F.col("id").alias("song_id"))
-    coded = split.join(user_ids, "user_id").join(broadcast_if_small(song_ids), "song_id")
+    # Code tables have one row per id; broadcast after a size check, so lines are not
+    # shuffled by a key a hot listener dominates.
+    coded = split.join(broadcast_if_small(user_ids), "user_id").join(broadcast_if_small(song_ids), "song_id")
     shared_dir(spark)
     coded = coded.checkpoint(eager=True)
     train = coded.where(F.col("is_train"))
