@@ -7,7 +7,6 @@ import math
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from tunelake.operators.activity import activity_core, activity_filter
 from tunelake.operators.profile import approx_quantiles, exact_quantiles

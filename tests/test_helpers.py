@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import functions as F
 
 from tunelake.functions.arrays import top_k_items
 from tunelake.operators.features import binarize_label, select_features

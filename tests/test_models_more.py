@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from tunelake.plans import als, attributes, classify, recommend
 from tunelake.sources.tables import read_table

@@ -4,7 +4,6 @@ that do not depend on partitioning."""
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from tunelake.functions.randomness import line_key
 from tunelake.operators.sampling import random_split, stratified_split

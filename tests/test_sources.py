@@ -7,7 +7,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from tunelake.sources.csv_files import read_csv_with_header, read_label_files, read_play_files, write_csv
 from tunelake.sources.features import conform_to_family, family_columns, family_schema, read_feature_files

@@ -39,7 +39,7 @@ def assemble(df: DataFrame, cols: Sequence[str], output: str = "features") -> Da
     return VectorAssembler(inputCols=list(cols), outputCol=output).transform(df)
 
 
-def feature_pipeline(train: DataFrame, cols: Sequence[str], output: str = "features"):
+def fit_feature_scaling(train: DataFrame, cols: Sequence[str], output: str = "features"):
     """Fit vector assembly and scaling (standard deviation only, no centring) on training rows;
     the returned model transforms training and test rows alike."""
     from pyspark.ml import Pipeline

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunelake.functions.randomness import uniform
-from tunelake.operators.features import assemble, feature_pipeline
+from tunelake.operators.features import assemble, fit_feature_scaling
 from tunelake.operators.joins import broadcast_if_small
 from tunelake.operators.metrics import (
     apply_threshold,
@@ -150,7 +150,7 @@ def multiclass_data(spark: SparkSession, root: str, seed: int = SEED) -> DataFra
     codes = genre_index(export).select("GENRE_LABEL", "code")
     split = stratified_split(export.dropna(subset=MODEL_FEATURES), "GENRE_LABEL", "TRACK_ID", seed)
     coded = split.join(broadcast_if_small(codes, 100_000), "GENRE_LABEL")
-    scaler = feature_pipeline(coded.where(F.col("is_train")), MODEL_FEATURES)
+    scaler = fit_feature_scaling(coded.where(F.col("is_train")), MODEL_FEATURES)
     return scaler.transform(coded).select("TRACK_ID", "GENRE_LABEL", "is_train", "code", "features")
 
 

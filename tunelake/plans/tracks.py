@@ -6,7 +6,6 @@ Also holds the SQL statements of those inputs, used as prefixes of the jobs' SQL
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tunelake.operators.features import binarize_label
 from tunelake.sources.features import MODEL_FEATURES, MOMENT_FEATURES, normalized_features
