@@ -59,3 +59,17 @@ def test_grid_search_marks_one_best(spark, root):
     assert len(best) == 1
     assert best[0].cv_auroc == max(r.cv_auroc for r in rows)
     assert all(0.0 <= r.cv_auroc <= 1.0 for r in rows)
+
+
+def test_threshold_sweep_is_monotone(spark, root):
+    rows = classify.genre_model_thresholds(spark, root).collect()
+    assert len(rows) == 4 * 19
+    by_model = {}
+    for r in rows:
+        by_model.setdefault(r.model, []).append(r)
+    for model_rows in by_model.values():
+        model_rows.sort(key=lambda r: r.threshold)
+        predicted = [r.tp + r.fp for r in model_rows]
+        assert predicted == sorted(predicted, reverse=True)
+        assert len({r.tp + r.fn for r in model_rows}) == 1
+        assert len({round(r.auroc, 12) for r in model_rows}) == 1

@@ -64,6 +64,22 @@ def binary_genre_classification(spark: SparkSession, root: str, seed: int = SEED
     return binary_report(scored)
 
 
+SWEEP_THRESHOLDS = tuple(round(0.05 * i, 2) for i in range(1, 20))
+
+
+def genre_model_thresholds(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
+    """Confusion counts, precision, recall, accuracy and F1 of the four binary genre models at
+    thresholds 0.05, 0.10, ..., 0.95, to choose an operating point per model.
+
+    The test predictions are scored once; each prediction row meets the 19 thresholds (a fixed,
+    bounded fan-out) before one grouped aggregation.
+    """
+    data = _binary_vectors(spark, root, seed)
+    models = fit_all(binary_classifiers(seed=seed), data.where(F.col("is_train")))
+    scored = score_binary(models, data.where(~F.col("is_train")), ["track_id", "label"])
+    return binary_report(scored, thresholds=SWEEP_THRESHOLDS)
+
+
 def remedy_training_sets(data: DataFrame, seed: int = SEED) -> dict[str, DataFrame]:
     """Training rows with no remedy, downsampled, and upsampled (rows repeated copies times)."""
     train = data.where(F.col("is_train"))
