@@ -32,6 +32,7 @@ from pyspark.sql.types import (
 
 from tunelake.functions.validation import valid_play_line
 from tunelake.operators.cleaning import LINE_KEY, quarantined_lines, valid_lines
+from tunelake.operators.joins import broadcast_if_small
 
 #: Columns of a landed listening line.
 LANDED_PLAY_SCHEMA = StructType(
@@ -100,12 +101,15 @@ def start_line_ingest(
     of those songs are left out of the table, which then holds the cleaned lines.
     """
 
+    # the flagged-song list is static: its size is checked once, when the stream starts
+    flagged = broadcast_if_small(unresolved_songs.select("song_id")) if unresolved_songs is not None else None
+
     def merge(batch: DataFrame, epoch_id: int) -> None:
         batch = batch.persist()
         try:
             good = valid_lines(batch, with_landing=True)
-            if unresolved_songs is not None:
-                good = good.join(F.broadcast(unresolved_songs.select("song_id")), "song_id", "left_anti")
+            if flagged is not None:
+                good = good.join(flagged, "song_id", "left_anti")
             _merge_new(good.select(*LINE_KEY, "user_id", "song_id", "plays", "first_landed_at"), table_dir, buckets)
             _merge_new(quarantined_lines(batch), quarantine_dir, buckets)
         finally:
@@ -142,7 +146,7 @@ def start_activity_stream(
     spark = stream.sparkSession
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB_PROVIDER:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    flagged = F.broadcast(unresolved_songs.select("song_id").distinct().withColumn("_unresolved", F.lit(True)))
+    flagged = broadcast_if_small(unresolved_songs.select("song_id").distinct().withColumn("_unresolved", F.lit(True)))
     cleaned = (
         stream.where(valid_play_line())
         .join(flagged, "song_id", "left")
