@@ -125,3 +125,19 @@ def test_list_files_skips_markers(spark):
             f.write(body)
     names = {os.path.basename(r.path) for r in list_files(spark, folder).collect()}
     assert "a.tsv" in names and "_SUCCESS" not in names and ".hidden" not in names
+
+
+def test_usage_by_folder_on_a_real_listing(spark):
+    from tunelake.sources.files import usage_by_folder
+
+    root = tempfile.mkdtemp(prefix="usage-")
+    os.makedirs(os.path.join(root, "a", "b"))
+    with open(os.path.join(root, "a", "b", "x.bin"), "wb") as f:
+        f.write(b"0123456789")
+    with open(os.path.join(root, "a", "y.bin"), "wb") as f:
+        f.write(b"01234")
+    files = list_files(spark, root)
+    depth = len([p for p in root.split("/") if p]) + 1  # the folder "a" under root
+    rows = usage_by_folder(files, depth).collect()
+    assert len(rows) == 1
+    assert (rows[0].files, rows[0].bytes, rows[0].bytes_with_replicas) == (2, 15, 15)
