@@ -145,3 +145,10 @@ def test_band_copies_bounds(spark):
     assert sizes["edge"] == 100
     assert abs(sizes["small"] - 100) < 40
     assert out.where("GENRE_LABEL = 'small' AND copies < 1").count() == 0
+
+
+def test_rank_within_groups_keeps_null_group(spark):
+    rows = [(None, "a"), (None, "b"), ("x", "c"), ("x", "d"), ("x", "e")]
+    df = spark.createDataFrame(rows, "grp string, key string")
+    got = {r.key: (r.rank, r.n) for r in rank_within_groups(df, ["grp"], [F.col("key").asc()], size_col="n").collect()}
+    assert got == {"a": (1, 2), "b": (2, 2), "c": (1, 3), "d": (2, 3), "e": (3, 3)}

@@ -72,7 +72,8 @@ def rank_within_groups(
     """Add ``rank_col``: the 1-based number of each row within its group under ``order``.
 
     Rows are placed by the global order ``(groups..., order...)``; a group's first position
-    and size come from one aggregation per group, joined back on the group key. ``size_col``
+    and size are joined back per (group, range partition), so even a group holding most rows
+    is spread over many tasks. A null group value forms a group of its own. ``size_col``
     optionally keeps the group size.
     """
     if not groups:
@@ -90,7 +91,11 @@ def rank_within_groups(
     starts = per_part.select(
         *groups, "_part", F.min("_pmin").over(whole).alias("_start"), F.sum("_pn").over(whole).alias("_size")
     )
-    out = keyed.join(broadcast_if_small(starts), list(groups) + ["_part"])
+    renamed = broadcast_if_small(
+        starts.select(*[F.col(g).alias(f"_g{i}") for i, g in enumerate(groups)], F.col("_part").alias("_p"), "_start", "_size")
+    )
+    cond = [keyed[g].eqNullSafe(renamed[f"_g{i}"]) for i, g in enumerate(groups)] + [keyed["_part"] == renamed["_p"]]
+    out = keyed.join(renamed, cond).drop(*[f"_g{i}" for i in range(len(groups))], "_p")
     out = out.withColumn(rank_col, F.col("_pos") - F.col("_start") + 1).drop("_pos", "_start", "_part")
     if size_col:
         return out.withColumnRenamed("_size", size_col)
