@@ -152,3 +152,11 @@ def test_rank_within_groups_keeps_null_group(spark):
     df = spark.createDataFrame(rows, "grp string, key string")
     got = {r.key: (r.rank, r.n) for r in rank_within_groups(df, ["grp"], [F.col("key").asc()], size_col="n").collect()}
     assert got == {"a": (1, 2), "b": (2, 2), "c": (1, 3), "d": (2, 3), "e": (3, 3)}
+
+
+def test_band_copies_keep_null_class(spark):
+    rows = [(None, f"n{i}") for i in range(3)] + [("a", f"a{i}") for i in range(3)]
+    df = spark.createDataFrame(rows, "GENRE_LABEL string, TRACK_ID string")
+    out = band_copies(df, "GENRE_LABEL", "TRACK_ID", seed=1, lower=2, upper=10)
+    assert out.count() == 6
+    assert out.where("copies <> 1").count() == 0

@@ -165,7 +165,9 @@ def band_copies(
         "_cdf", F.when(F.col("_c") < lower, poisson_cdf(mean, poisson_terms(mean)))
     )
     u = uniform(seed, purpose, key)
-    joined = train.join(broadcast_if_small(sizes, 100_000), label)
+    sized = broadcast_if_small(sizes.withColumnRenamed(label, "_class"), 100_000)
+    # null-safe, so rows of a null class keep their class size too
+    joined = train.join(sized, train[label].eqNullSafe(sized["_class"])).drop("_class")
     copies = (
         F.when(F.col("_c") > upper, (u < F.lit(float(upper)) / F.col("_c")).cast("int"))
         .when(F.col("_c") < lower, F.lit(1) + count_at_or_below(F.col("_cdf"), u))
