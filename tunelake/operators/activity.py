@@ -36,6 +36,12 @@ def top_n(df: DataFrame, measure: str, key: str, n: int = 10, rank_col: str = "r
     return ranked.select(rank_col, *df.columns)
 
 
+def first_keys(df: DataFrame, key: str, n: int = 3) -> DataFrame:
+    """The ``n`` smallest distinct values of ``key`` (plain string order for ids): a fixed,
+    reproducible choice of a few listeners to review. Planned as a top-n, not a full sort."""
+    return df.select(key).distinct().orderBy(key).limit(n)
+
+
 def keep_keys_with_more_than(lines: DataFrame, key: str, more_than: int) -> DataFrame:
     """Lines whose ``key`` has more than ``more_than`` lines (strict).
 

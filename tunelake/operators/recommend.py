@@ -36,6 +36,12 @@ def fit_als(
     return als.fit(train.select(user, item, F.col(rating).cast("float").alias(rating)))
 
 
+def score_pairs(model, pairs: DataFrame, score: str = "score") -> DataFrame:
+    """The model's preference for each (user, song) row of ``pairs``; NaN when the user or the
+    song has no training data."""
+    return model.transform(pairs).withColumn(score, F.col("prediction").cast("float")).drop("prediction")
+
+
 def _explode_lists(recs: DataFrame, user: str = "user_code", item: str = "song_code") -> DataFrame:
     return recs.select(user, F.explode("recommendations").alias("_r")).select(
         user, F.col(f"_r.{item}").alias(item), F.col("_r.rating").alias("score")

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tunelake.operators.joins import broadcast_if_small
 from tunelake.operators.metrics import ranking_metrics
-from tunelake.operators.recommend import fit_als, recommend, recommend_unplayed
+from tunelake.operators.activity import first_keys
+from tunelake.operators.recommend import fit_als, recommend, recommend_unplayed, score_pairs
 from tunelake.plans.recommend import SEED, active_plays, id_index, relevant_songs, repaired_plays
 from tunelake.session import shared_dir
 
@@ -95,20 +96,15 @@ def als_heldout_scores(spark: SparkSession, root: str, seed: int = SEED) -> Data
         return test.select(
             "src_file", "line_no", "user_id", "song_id", "plays", F.lit(float("nan")).cast("float").alias("score")
         )
-    scored = fitted.model.transform(test)
-    return scored.select(
-        "src_file", "line_no", "user_id", "song_id", "plays", F.col("prediction").cast("float").alias("score")
-    )
+    return score_pairs(fitted.model, test).select("src_file", "line_no", "user_id", "song_id", "plays", "score")
 
 
 def user_subset_recommendations(spark: SparkSession, root: str, seed: int = SEED, users: int = 3, k: int = 10) -> DataFrame:
     """Recommended and held-out songs side by side for the first few listeners (by id) with
     held-out lines."""
     fitted = fit_recommender(spark, root, seed)
-    chosen = (
-        fitted.split.where(~F.col("is_train")).select("user_id", "user_code").distinct()
-        .orderBy("user_id").limit(users)
-    )
+    test = fitted.split.where(~F.col("is_train"))
+    chosen = first_keys(test, "user_id", users).join(fitted.user_ids, "user_id")
     recs = _lists(fitted, chosen.select("user_code"), k)
     lists = recs.groupBy("user_id").agg(
         F.sort_array(F.collect_list(F.struct("rank", "song_id"))).alias("_r")
