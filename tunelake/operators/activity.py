@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunelake.operators.joins import broadcast_if_small
+from tunelake.operators.joins import broadcast_if_small, fits_broadcast
 from tunelake.session import shared_dir
 
 
@@ -70,17 +70,27 @@ def activity_core(lines: DataFrame, user_more_than: int = 5, song_more_than: int
     result does not depend on the order of removal. Rounds run on the table of distinct
     ``(user_id, song_id)`` pairs with their line counts, which is no larger than the log, and
     each round's table is checkpointed to the shared checkpoint folder so the plan stays short
-    and a lost executor only recomputes the current round.
+    and a lost executor only recomputes the current round. Within a round only the two degree
+    aggregations shuffle; the pairs are filtered against broadcast key sets (size-checked).
     """
     shared_dir(lines.sparkSession)
     pairs = lines.groupBy("user_id", "song_id").agg(F.count(F.lit(1)).alias("n"))
     pairs = pairs.checkpoint(eager=True)
     size = pairs.count()
+    # Kept listeners and songs only shrink from round to round, so a size check in the first
+    # round bounds every later round: the broadcast decision is made once.
+    broadcast_users = broadcast_songs = None
     while True:
         users = pairs.groupBy("user_id").agg(F.sum("n").alias("_t")).where(F.col("_t") > user_more_than)
-        kept = pairs.join(users.select("user_id"), "user_id", "left_semi")
+        users = users.select("user_id")
+        if broadcast_users is None:
+            broadcast_users = fits_broadcast(users, 1_000_000)
+        kept = pairs.join(F.broadcast(users) if broadcast_users else users, "user_id", "left_semi")
         songs = kept.groupBy("song_id").agg(F.sum("n").alias("_t")).where(F.col("_t") > song_more_than)
-        kept = kept.join(songs.select("song_id"), "song_id", "left_semi")
+        songs = songs.select("song_id")
+        if broadcast_songs is None:
+            broadcast_songs = fits_broadcast(songs, 1_000_000)
+        kept = kept.join(F.broadcast(songs) if broadcast_songs else songs, "song_id", "left_semi")
         kept = kept.checkpoint(eager=True)
         kept_size = kept.count()
         pairs = kept
