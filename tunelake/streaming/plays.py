@@ -66,21 +66,39 @@ def _file_bucket(buckets: int):
     return F.pmod(F.xxhash64("src_file"), F.lit(buckets)).cast("int")
 
 
+#: Above this many distinct files in one micro-batch, lines seen before are looked up by bucket only.
+MAX_LOOKUP_FILES = 10_000
+
+
 def _merge_new(batch: DataFrame, table_dir: str, buckets: int) -> None:
-    """Append the rows of ``batch`` whose key is not yet in the table at ``table_dir``."""
+    """Append the rows of ``batch`` whose key is not yet in the table at ``table_dir``.
+
+    Lines seen before are read only from the file buckets of this batch, and, when the batch
+    names few files, only for those files: rows are written sorted by file and line, so Parquet
+    min/max statistics let the scan skip row groups of other files.
+    """
     spark = batch.sparkSession
     batch = batch.withColumn("file_bucket", _file_bucket(buckets))
-    present = [r["file_bucket"] for r in batch.select("file_bucket").distinct().collect()]
-    if not present:
+    # the distinct file names of one micro-batch: bounded by the batch, not by the table
+    files = batch.select("file_bucket", "src_file").distinct().limit(MAX_LOOKUP_FILES + 1).collect()
+    if not files:
         return
+    present = sorted({r["file_bucket"] for r in files})
     try:
-        seen = spark.read.parquet(table_dir).where(F.col("file_bucket").isin(present)).select("file_bucket", *LINE_KEY)
-        fresh = batch.join(seen, ["file_bucket", *LINE_KEY], "left_anti")
+        seen = spark.read.parquet(table_dir).where(F.col("file_bucket").isin(present))
+        if len(files) <= MAX_LOOKUP_FILES:
+            seen = seen.where(F.col("src_file").isin(sorted({r["src_file"] for r in files})))
+        fresh = batch.join(seen.select("file_bucket", *LINE_KEY), ["file_bucket", *LINE_KEY], "left_anti")
     except AnalysisException as err:  # the table does not exist before the first batch
         if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
             raise
         fresh = batch
-    fresh.write.mode("append").partitionBy("file_bucket").parquet(table_dir)
+    (
+        fresh.sortWithinPartitions("file_bucket", *LINE_KEY)
+        .write.mode("append")
+        .partitionBy("file_bucket")
+        .parquet(table_dir)
+    )
 
 
 def start_line_ingest(
