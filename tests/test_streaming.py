@@ -85,3 +85,18 @@ def test_activity_stream_counts_each_line_once(spark):
     run()
     got = {r.user_id: (r.song_count, r.play_count) for r in read_activity(spark, os.path.join(work, "log")).collect()}
     assert got == {U1: (2, 4), U2: (1, 4)}
+
+
+def test_line_ingest_does_not_depend_on_batch_sizes(spark):
+    results = []
+    for per_trigger in (1, None):
+        work = tempfile.mkdtemp(prefix="batches-")
+        landing = os.path.join(work, "landing")
+        _first(spark, landing)
+        _second(spark, landing)
+        start_line_ingest(
+            landed_play_stream(spark, landing, max_files_per_trigger=per_trigger),
+            os.path.join(work, "plays"), os.path.join(work, "quarantine"), os.path.join(work, "checkpoint"),
+        ).awaitTermination()
+        results.append(sorted(read_line_table(spark, os.path.join(work, "plays")).collect()))
+    assert results[0] == results[1]
