@@ -127,3 +127,28 @@ def test_ranking_metrics_golden_vector(spark):
     assert row.ndcg_at_3 == pytest.approx(0.333333, abs=1e-6)
     assert row.map == pytest.approx(0.218519, abs=1e-6)
     assert math.isclose(row.precision_at_3 * 3 * 3, round(row.precision_at_3 * 3 * 3), abs_tol=1e-9)
+
+
+# Published 21-genre confusion counts of a decision tree: rows are predicted classes 0, 1 and 2
+# (the other predicted rows are all zero), columns are actual classes 0 to 20.
+PUBLISHED_MATRIX = {
+    0: [69098, 9461, 3973, 5233, 5003, 3921, 4026, 3499, 2555, 1693, 2010, 1843, 1718, 1180, 604, 480, 458, 299, 166, 139, 60],
+    1: [659, 1381, 456, 61, 54, 83, 59, 3, 20, 102, 16, 4, 8, 10, 0, 3, 1, 3, 0, 0, 0],
+    2: [1538, 1358, 1841, 39, 195, 291, 174, 6, 60, 285, 15, 8, 11, 11, 17, 1, 2, 2, 1, 0, 1],
+}
+
+
+def test_weighted_metrics_published_matrix(spark):
+    cells = [(float(p), float(a), n) for p, row in PUBLISHED_MATRIX.items() for a, n in enumerate(row) if n]
+    counts = spark.createDataFrame(cells, "predicted double, actual double, n int")
+    rows = counts.select("predicted", "actual", F.explode(F.array_repeat(F.lit(1), F.col("n"))).alias("_one"))
+    per = per_class_metrics(rows, "actual", "predicted")
+    w = weighted_metrics(per).head()
+    assert w.weighted_precision == pytest.approx(0.393749, abs=1e-6)
+    assert w.weighted_recall == pytest.approx(0.573068, abs=1e-6)
+    assert w.weighted_f1 == pytest.approx(0.446454, abs=1e-6)
+    two = per.where(F.col("cls") == 2.0).head()
+    assert two.precision == pytest.approx(0.314378, abs=1e-6)
+    assert two.recall == pytest.approx(0.293620, abs=1e-6)
+    assert two.f1 == pytest.approx(0.303645, abs=1e-6)
+    assert per.where(F.col("cls") == 3.0).head().precision == 0.0
