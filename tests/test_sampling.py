@@ -160,3 +160,11 @@ def test_band_copies_keep_null_class(spark):
     out = band_copies(df, "GENRE_LABEL", "TRACK_ID", seed=1, lower=2, upper=10)
     assert out.count() == 6
     assert out.where("copies <> 1").count() == 0
+
+
+def test_stratified_split_published_class_sizes(spark):
+    minority = spark.range(40666).select(F.format_string("p%07d", "id").alias("track_id"), F.lit(1).alias("label"))
+    majority = spark.range(379954).select(F.format_string("n%07d", "id").alias("track_id"), F.lit(0).alias("label"))
+    out = stratified_split(minority.unionByName(majority), "label", "track_id", seed=42)
+    train = {r.label: r.n for r in out.where("is_train").groupBy("label").agg(F.count("*").alias("n")).collect()}
+    assert train == {1: 28466, 0: 265967}
