@@ -59,6 +59,37 @@ def quarantined_lines(raw: DataFrame) -> DataFrame:
     )
 
 
+def keyed_lines(raw: DataFrame) -> DataFrame:
+    """One row per ``(src_file, line_no)`` with ``copies``, ``_valid`` (the earliest valid copy)
+    and ``_bad`` (the earliest failing copy with its ``reason``), in one aggregation.
+
+    Cleaned lines, quarantined lines and stage counts can all be derived from this table, so the
+    raw log is read and shuffled once; copies are combined on the map side.
+    """
+    reason = play_failure_reason()
+    return raw.withColumn("reason", reason).groupBy(*LINE_KEY).agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.min(F.when(F.col("reason").isNull(), F.struct("landed_at", "user_id", "song_id", "plays"))).alias("_valid"),
+        F.min(
+            F.when(F.col("reason").isNotNull(), F.struct("landed_at", "user_id", "song_id", "plays", "reason"))
+        ).alias("_bad"),
+    )
+
+
+def valid_from_keyed(keyed: DataFrame) -> DataFrame:
+    """Distinct valid lines from :func:`keyed_lines`."""
+    return keyed.where(F.col("_valid").isNotNull()).select(
+        "src_file", "line_no", "_valid.user_id", "_valid.song_id", "_valid.plays"
+    )
+
+
+def quarantine_from_keyed(keyed: DataFrame) -> DataFrame:
+    """Quarantined lines from :func:`keyed_lines`."""
+    return keyed.where(F.col("_bad").isNotNull()).select(
+        "src_file", "line_no", "_bad.user_id", "_bad.song_id", "_bad.plays", "_bad.reason"
+    )
+
+
 def drop_unresolved(lines: DataFrame, mismatch_log: DataFrame, accepted_log: DataFrame) -> DataFrame:
     """Drop lines whose song has an unresolved track mismatch.
 

@@ -11,7 +11,10 @@ from tunelake.operators.cleaning import (
     PLAY_COLUMNS,
     clean_plays,
     drop_unresolved,
+    keyed_lines,
+    quarantine_from_keyed,
     quarantined_lines,
+    valid_from_keyed,
     valid_lines,
 )
 from tunelake.operators.profile import approx_quantiles, describe_columns, distinct_counts, exact_quantiles
@@ -192,18 +195,26 @@ def cleaned_plays(spark: SparkSession, root: str, materialize: bool = False) ->
 
 
 def load_stage_counts(
-    raw: DataFrame, mismatch_log: DataFrame, accepted_log: DataFrame, cleaned: DataFrame | None = None
+    raw: DataFrame,
+    mismatch_log: DataFrame,
+    accepted_log: DataFrame,
+    cleaned: DataFrame | None = None,
+    keyed: DataFrame | None = None,
 ) -> DataFrame:
     """Row counts of each loading stage: raw, distinct lines, valid, cleaned and active.
 
-    The first three come from one hash aggregation per line key (copies and whether any copy
-    is valid, both fixed-width); the later stages build on the cleaned lines, which can be
-    passed in when they are already written.
+    The first three come from one aggregation per line key (``keyed``, as built by
+    :func:`keyed_lines`, or a fixed-width hash aggregation of copies and validity when not
+    given); the later stages build on the cleaned lines, which can be passed in when they are
+    already written.
     """
-    keyed = raw.groupBy("src_file", "line_no").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.max(valid_play_line().cast("int")).alias("any_valid"),
-    )
+    if keyed is None:
+        keyed = raw.groupBy("src_file", "line_no").agg(
+            F.count(F.lit(1)).alias("copies"),
+            F.max(valid_play_line().cast("int")).alias("any_valid"),
+        )
+    else:
+        keyed = keyed.select("copies", F.col("_valid").isNotNull().cast("int").alias("any_valid"))
     early = keyed.agg(
         F.sum("copies").cast("long").alias("raw"),
         F.count(F.lit(1)).alias("distinct"),
@@ -235,10 +246,12 @@ def clean_taste_plays(spark: SparkSession, root: str, out: str | None = None) ->
     """
     out = out or run_dir(spark, "clean_taste_plays")
     raw, mismatch_log, accepted_log = _inputs(spark, root)
-    quarantined_lines(raw).write.mode("overwrite").parquet(f"{out}/quarantine")
-    clean_plays(raw, mismatch_log, accepted_log).write.mode("overwrite").parquet(f"{out}/plays")
+    # one read and one shuffle of the raw log feed all three outputs
+    keyed = materialized(keyed_lines(raw))
+    quarantine_from_keyed(keyed).write.mode("overwrite").parquet(f"{out}/quarantine")
+    drop_unresolved(valid_from_keyed(keyed), mismatch_log, accepted_log).write.mode("overwrite").parquet(f"{out}/plays")
     written = spark.read.parquet(f"{out}/plays").select(*PLAY_COLUMNS)
-    load_stage_counts(raw, mismatch_log, accepted_log, written).write.mode("overwrite").parquet(
+    load_stage_counts(raw, mismatch_log, accepted_log, written, keyed).write.mode("overwrite").parquet(
         f"{out}/stage_counts"
     )
     return written
@@ -254,8 +267,9 @@ def quarantine_bad_plays(spark: SparkSession, root: str, out: str | None = None)
 def play_load_counts(spark: SparkSession, root: str) -> DataFrame:
     """Row counts of each stage of loading and cleaning the listening log."""
     raw, mismatch_log, accepted_log = _inputs(spark, root)
-    cleaned = materialized(clean_plays(raw, mismatch_log, accepted_log))
-    return load_stage_counts(raw, mismatch_log, accepted_log, cleaned)
+    keyed = materialized(keyed_lines(raw))
+    cleaned = drop_unresolved(valid_from_keyed(keyed), mismatch_log, accepted_log)
+    return load_stage_counts(raw, mismatch_log, accepted_log, cleaned, keyed)
 
 
 def listener_activity(spark: SparkSession, root: str) -> DataFrame:
