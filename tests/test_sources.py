@@ -141,3 +141,10 @@ def test_usage_by_folder_on_a_real_listing(spark):
     rows = usage_by_folder(files, depth).collect()
     assert len(rows) == 1
     assert (rows[0].files, rows[0].bytes, rows[0].bytes_with_replicas) == (2, 15, 15)
+
+
+def test_strict_parse_fails_on_malformed_line(spark):
+    good = parse_match_lines(_log(spark, MISMATCH_LINES[:2]), MISMATCH_LAYOUT, strict=True).count()
+    assert good == 2
+    with pytest.raises(Exception, match="malformed match line"):
+        parse_match_lines(_log(spark, MISMATCH_LINES), MISMATCH_LAYOUT, strict=True).collect()

@@ -40,12 +40,13 @@ def _split_once(text: Column, separator: str) -> Column:
     return F.split(text, "\\Q" + separator + "\\E", -1)
 
 
-def parse_match_lines(lines: DataFrame, layout: LineLayout, line_col: str = "line") -> DataFrame:
+def parse_match_lines(lines: DataFrame, layout: LineLayout, line_col: str = "line", strict: bool = False) -> DataFrame:
     """Parse match-log lines into ids and artist/title fields.
 
     Only lines starting with the layout's prefix (case-sensitive) are kept. A line whose text
     holds the side separator other than exactly once, or a side holding the field separator
-    other than exactly once, keeps its ids and gets null text fields. Other columns pass through.
+    other than exactly once, keeps its ids and gets null text fields; with ``strict`` such a
+    line fails the job instead. Other columns pass through.
     """
     line = F.col(line_col)
     parsed = lines.where(line.startswith(layout.prefix))
@@ -53,7 +54,13 @@ def parse_match_lines(lines: DataFrame, layout: LineLayout, line_col: str = "lin
     sides = _split_once(text, SIDE_SEPARATOR)
     song_side = _split_once(F.get(sides, 0), FIELD_SEPARATOR)
     track_side = _split_once(F.get(sides, 1), FIELD_SEPARATOR)
-    well_formed = (F.size(sides) == 2) & (F.size(song_side) == 2) & (F.size(track_side) == 2)
+    well_formed = F.coalesce((F.size(sides) == 2) & (F.size(song_side) == 2) & (F.size(track_side) == 2), F.lit(False))
+    if strict:
+        parsed = parsed.where(
+            F.when(well_formed, F.lit(True)).otherwise(
+                F.raise_error(F.concat(F.lit("malformed match line: "), line))
+            )
+        )
 
     def field(arr: Column, i: int) -> Column:
         return F.when(well_formed, F.get(arr, i))
