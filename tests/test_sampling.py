@@ -168,3 +168,12 @@ def test_stratified_split_published_class_sizes(spark):
     out = stratified_split(minority.unionByName(majority), "label", "track_id", seed=42)
     train = {r.label: r.n for r in out.where("is_train").groupBy("label").agg(F.count("*").alias("n")).collect()}
     assert train == {1: 28466, 0: 265967}
+
+
+def test_band_copies_with_given_class_sizes(spark):
+    df = spark.createDataFrame([("a", f"a{i}") for i in range(50)], "GENRE_LABEL string, TRACK_ID string")
+    counts = spark.createDataFrame([("a", 5000)], "GENRE_LABEL string, rows long")
+    out = band_copies(df, "GENRE_LABEL", "TRACK_ID", seed=42, lower=100, upper=1000, counts=counts)
+    # with the given size 5000 > upper, rows are thinned at rate 1000 / 5000 instead of copied
+    assert out.where("copies > 1").count() == 0
+    assert out.agg(F.sum("copies")).head()[0] < 25

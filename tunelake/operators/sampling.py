@@ -152,14 +152,20 @@ def band_copies(
     lower: int = 500,
     upper: int = 50000,
     purpose: str = "band",
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``copies`` that bring each class's size c into ``[lower, upper]`` on average.
 
     Above ``upper`` a row is kept once with probability ``upper / c``; below ``lower`` it is
-    emitted ``1 + Poisson((lower - c) / c)`` times; otherwise once. The per-class table (size,
-    Poisson CDF) has one row per class and is joined back after a size check.
+    emitted ``1 + Poisson((lower - c) / c)`` times; otherwise once. c is the class size in
+    ``train``, or in ``counts`` (``label`` and ``rows`` columns) when given, for instance the
+    sizes of the whole data set. The per-class table (size, Poisson CDF) has one row per class
+    and is joined back after a size check.
     """
-    sizes = train.groupBy(label).agg(F.count(F.lit(1)).alias("_c"))
+    if counts is not None:
+        sizes = counts.select(label, F.col("rows").cast("long").alias("_c"))
+    else:
+        sizes = train.groupBy(label).agg(F.count(F.lit(1)).alias("_c"))
     mean = (F.lit(float(lower)) - F.col("_c")) / F.col("_c")
     sizes = sizes.withColumn(
         "_cdf", F.when(F.col("_c") < lower, poisson_cdf(mean, poisson_terms(mean)))
