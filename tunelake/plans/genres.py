@@ -42,6 +42,15 @@ SELECT count(*) AS rows,
 FROM genre_labels
 """
 
+CONFLICTING_GENRE_LABELS_SQL = """
+SELECT TRACK_ID, list(DISTINCT GENRE_LABEL ORDER BY GENRE_LABEL) FILTER (WHERE GENRE_LABEL IS NOT NULL) AS labels,
+       count(*) AS rows
+FROM genre_labels
+WHERE TRACK_ID IN (SELECT TRACK_ID FROM genre_labels WHERE GENRE_LABEL IS NOT NULL
+                   GROUP BY TRACK_ID HAVING count(DISTINCT GENRE_LABEL) >= 2)
+GROUP BY TRACK_ID
+"""
+
 LABELLED_FEATURES_EXPORT_SQL = LABELLED_TRACKS_CTE + f"""
 SELECT track_id AS TRACK_ID, {MODEL_FEATURE_LIST_SQL}, GENRE_LABEL FROM labelled
 """
@@ -210,3 +219,16 @@ def genre_feature_profile(spark: SparkSession, root: str) -> DataFrame:
         F.min(value).alias("min"),
         F.max(value).alias("max"),
     )
+
+
+def conflicting_genre_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Tracks carrying two or more different genre labels: their distinct labels in sorted
+    order and their number of label rows. These tracks are left out of every labelled dataset.
+
+    A track's distinct labels are at most the number of genres, so the per-track set is small.
+    """
+    rows = conflicting_labels(read_table(spark, root, "genre_labels"))
+    return rows.groupBy("TRACK_ID").agg(
+        F.sort_array(F.collect_set("GENRE_LABEL")).alias("labels"),
+        F.count(F.lit(1)).alias("rows"),
+    )
