@@ -100,3 +100,24 @@ def test_line_ingest_does_not_depend_on_batch_sizes(spark):
         ).awaitTermination()
         results.append(sorted(read_line_table(spark, os.path.join(work, "plays")).collect()))
     assert results[0] == results[1]
+
+
+def test_merge_without_file_filter_still_finds_earlier_lines(spark, monkeypatch):
+    import tunelake.streaming.plays as plays_stream
+
+    monkeypatch.setattr(plays_stream, "MAX_LOOKUP_FILES", 0)  # force the bucket-only lookup
+    work = tempfile.mkdtemp(prefix="nofilter-")
+    landing = os.path.join(work, "landing")
+
+    def run():
+        start_line_ingest(
+            landed_play_stream(spark, landing, max_files_per_trigger=1),
+            os.path.join(work, "plays"), os.path.join(work, "quarantine"), os.path.join(work, "checkpoint"),
+        ).awaitTermination()
+
+    _first(spark, landing)
+    run()
+    _second(spark, landing)
+    run()
+    keys = [(r.src_file, r.line_no) for r in read_line_table(spark, os.path.join(work, "plays")).collect()]
+    assert sorted(keys) == [("f1", 1), ("f1", 2), ("f1", 3), ("f2", 1)]
