@@ -113,7 +113,8 @@ def downsample(
     """Keep every non-majority row and a majority row when ``u(purpose, key) <
     ratio * minority_size / majority_size``: the expected kept majority is ``ratio`` times the
     minority size."""
-    sizes = class_sizes(train, label)
+    # only the two classes that set the rate reach the driver
+    sizes = class_sizes(train.where(F.col(label).isin(majority, minority)), label)
     p = sizes.get(minority, 0)
     n = sizes.get(majority, 0)
     keep_rate = ratio * p / n if n else 0.0
