@@ -39,3 +39,12 @@ def test_matches_sql_on_odd_rows(spark, job, sql):
 
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     assert_same_rows(job(spark, odd), odd, sql)
+
+
+def test_listener_retention_over_several_landing_days(spark):
+    from tests.conftest import data_root
+
+    root = data_root("sf0.1")
+    rows = plays.listener_retention(spark, root)
+    assert rows.count() >= 2
+    assert_same_rows(rows, root, plays.LISTENER_RETENTION_SQL)
