@@ -52,3 +52,17 @@ def test_ordered_positions_property(spark, values, parts):
     expected = sorted(((f"k{i:04d}", v) for i, v in enumerate(values)), key=lambda r: (-r[1], r[0]))
     assert [(r.key, r.v) for r in sorted(got, key=lambda r: r.pos)] == expected
     assert sorted(r.pos for r in got) == list(range(len(values)))
+
+
+@settings(max_examples=6, deadline=None)
+@given(sizes=st.lists(st.integers(min_value=1, max_value=60), min_size=1, max_size=5))
+def test_stratified_training_sizes_property(spark, sizes):
+    import math
+
+    from tunelake.operators.sampling import stratified_split
+
+    rows = [(f"c{c}-{i:03d}", c) for c, n in enumerate(sizes) for i in range(n)]
+    df = spark.createDataFrame(rows, "track_id string, label int")
+    got = {r.label: r.n for r in stratified_split(df, "label", "track_id", 5).where("is_train").groupBy("label").count().withColumnRenamed("count", "n").collect()}
+    for c, n in enumerate(sizes):
+        assert got.get(c, 0) == math.ceil(n * 7 / 10) - 1
