@@ -48,3 +48,13 @@ def test_listener_retention_over_several_landing_days(spark):
     rows = plays.listener_retention(spark, root)
     assert rows.count() >= 2
     assert_same_rows(rows, root, plays.LISTENER_RETENTION_SQL)
+
+
+def test_listener_retention_days_are_utc_in_any_session_time_zone(spark, root):
+    before = plays.listener_retention(spark, root).collect()
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+    try:
+        after = plays.listener_retention(spark, root).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert sorted(before) == sorted(after)

@@ -392,7 +392,9 @@ def listener_retention(spark: SparkSession, root: str) -> DataFrame:
     """
     raw, mismatch_log, accepted_log = _inputs(spark, root)
     lines = drop_unresolved(valid_lines(raw, with_landing=True), mismatch_log, accepted_log)
-    days = lines.select("user_id", F.to_date("first_landed_at").alias("day")).distinct()
+    # the UTC day from epoch seconds, whatever the session time zone
+    utc_day = F.date_from_unix_date(F.floor(F.col("first_landed_at").cast("long") / 86400).cast("int"))
+    days = lines.select("user_id", utc_day.alias("day")).distinct()
     # a listener has at most one row per landing day, so this window stays small
     joined = days.withColumn("first_day", F.min("day").over(Window.partitionBy("user_id")))
     return joined.groupBy("day").agg(
