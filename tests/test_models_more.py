@@ -73,3 +73,18 @@ def test_threshold_sweep_is_monotone(spark, root):
         assert predicted == sorted(predicted, reverse=True)
         assert len({r.tp + r.fn for r in model_rows}) == 1
         assert len({round(r.auroc, 12) for r in model_rows}) == 1
+
+
+def test_read_all_feature_families_from_csv_files(spark, root, tmp_path):
+    import gzip
+
+    # made-up values for one family, in its declared column order (20 numbers, then the id)
+    folder = tmp_path / "area_moments"
+    folder.mkdir()
+    with gzip.open(folder / "part-0.csv.gz", "wt") as f:
+        f.write(",".join(["1.5"] * 20) + ",'TRAAAAAAAAAAAAAAAA'\n")
+        f.write(",".join(["2.5"] * 20) + ",'TRBBBBBBBBBBBBBBBB'\n")
+    rows = {r.family: r for r in attributes.read_all_feature_families(spark, root, files_root=str(tmp_path)).collect()}
+    assert rows["area_moments"].columns == 21
+    assert rows["area_moments"].rows == 2
+    assert rows["linear_prediction"].rows is None

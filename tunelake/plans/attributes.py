@@ -2,10 +2,19 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunelake.sources.features import NUMERIC_TYPES, TEXT_TYPES, conform_to_family, family_columns, family_schema, stripped
+from tunelake.sources.features import (
+    NUMERIC_TYPES,
+    TEXT_TYPES,
+    conform_to_family,
+    family_columns,
+    family_schema,
+    read_feature_files,
+    stripped,
+)
 from tunelake.sources.tables import read_table
 
 #: Families whose feature values are landed as a table in the data folder.
@@ -62,13 +71,17 @@ def feature_schema_from_attributes(spark: SparkSession, root: str) -> DataFrame:
     return family_columns(read_table(spark, root, "feature_attributes"))
 
 
-def read_all_feature_families(spark: SparkSession, root: str, generic_names: bool = False) -> DataFrame:
+def read_all_feature_families(
+    spark: SparkSession, root: str, generic_names: bool = False, files_root: str | None = None
+) -> DataFrame:
     """Read every feature family under the schema its attribute list declares.
 
-    Families whose values are landed in the data folder are read, checked against their
-    declared columns (optionally renamed to generic names) and counted; the others report
-    their declared shape with ``rows`` null. One row per family: ``family``, ``columns``,
-    ``numeric_columns``, ``id_column``, ``first_column``, ``rows``.
+    Families whose values are landed as a table in the data folder are read, checked against
+    their declared columns (optionally renamed to generic names) and counted. With
+    ``files_root``, a family whose headerless CSV files sit in ``<files_root>/<family>`` is read
+    from them under its declared schema and counted. Other families report their declared shape
+    with ``rows`` null. One row per family: ``family``, ``columns``, ``numeric_columns``,
+    ``id_column``, ``first_column``, ``rows``.
     """
     attrs = read_table(spark, root, "feature_attributes").cache()
     families = [r["family"] for r in attrs.select("family").distinct().orderBy("family").collect()]
@@ -83,9 +96,17 @@ def read_all_feature_families(spark: SparkSession, root: str, generic_names: boo
             F.lit(schema.fields[-1].name).alias("id_column"),
             F.lit(schema.fields[0].name).alias("first_column"),
         ]
+        values = None
         table = FAMILY_TABLES.get(family)
         if table is not None:
             values = conform_to_family(read_table(spark, root, table), attrs, family, generic_names)
+        elif files_root is not None:
+            try:
+                values = read_feature_files(spark, f"{files_root.rstrip('/')}/{family}", attrs, family, generic_names)
+            except AnalysisException as err:
+                if "PATH_NOT_FOUND" not in str(err):
+                    raise
+        if values is not None:
             parts.append(values.agg(F.count(F.lit(1)).alias("rows")).select(*shape, "rows"))
         else:
             parts.append(spark.range(1).select(*shape, F.lit(None).cast("long").alias("rows")))
