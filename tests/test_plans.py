@@ -72,3 +72,23 @@ def test_clean_rerun_replaces_output(spark, root, tmp_path):
     stages = {r.stage: r.rows for r in spark.read.parquet(f"{out}/stage_counts").collect()}
     assert stages["cleaned"] == first
     assert stages["raw"] >= stages["distinct"] >= stages["valid"] >= stages["cleaned"] >= stages["active"]
+
+
+def test_copies_are_combined_before_the_shuffle(spark, root):
+    from tunelake.operators.cleaning import collapse_copies
+    from tunelake.sources.tables import read_table
+
+    plan = plan_of(collapse_copies(read_table(spark, root, "taste_plays")))
+    first_exchange = plan.index("Exchange")
+    # the physical plan string lists the final step first: a partial aggregate sits below the exchange
+    assert "Aggregate" in plan[first_exchange:], plan
+    assert "Aggregate" in plan[:first_exchange], plan
+
+
+def test_busy_listener_filter_broadcasts_keys(spark, root):
+    lines = plays.cleaned_plays(spark, root, materialize=True)
+    from tunelake.operators.activity import keep_keys_with_more_than
+
+    plan = plan_of(keep_keys_with_more_than(lines, "user_id", 5))
+    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
+    assert "SortMergeJoin" not in plan
