@@ -121,3 +121,22 @@ def test_merge_without_file_filter_still_finds_earlier_lines(spark, monkeypatch)
     run()
     keys = [(r.src_file, r.line_no) for r in read_line_table(spark, os.path.join(work, "plays")).collect()]
     assert sorted(keys) == [("f1", 1), ("f1", 2), ("f1", 3), ("f2", 1)]
+
+
+def test_activity_stream_with_resend_horizon(spark):
+    work = tempfile.mkdtemp(prefix="horizon-")
+    landing = os.path.join(work, "landing")
+    unresolved = spark.createDataFrame([(S3,)], "song_id string")
+
+    def run():
+        start_activity_stream(
+            landed_play_stream(spark, landing, max_files_per_trigger=1),
+            unresolved, os.path.join(work, "log"), os.path.join(work, "checkpoint"), resend_horizon="30 days",
+        ).awaitTermination()
+
+    _first(spark, landing)
+    run()
+    _second(spark, landing)
+    run()
+    got = {r.user_id: (r.song_count, r.play_count) for r in read_activity(spark, os.path.join(work, "log")).collect()}
+    assert got == {U1: (2, 4), U2: (1, 4)}

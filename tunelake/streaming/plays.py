@@ -153,6 +153,7 @@ def start_activity_stream(
     checkpoint_dir: str,
     available_now: bool = True,
     query_name: str | None = None,
+    resend_horizon: str | None = None,
 ) -> StreamingQuery:
     """Keep per-listener ``song_count`` and ``play_count`` of cleaned lines up to date.
 
@@ -161,17 +162,20 @@ def start_activity_stream(
     restarts too), then counted per listener in streaming state. Each micro-batch appends the
     changed listeners with its batch id to ``changelog_dir``. State lives in the checkpoint; the
     RocksDB state store keeps it on disk rather than in executor memory.
+
+    By default every line key is kept in state, which is exact whatever the delay of a re-send.
+    With ``resend_horizon`` (such as ``"30 days"``) keys are kept only that long past the latest
+    landing time seen, which bounds the state; a copy landing later than that would count again.
     """
     spark = stream.sparkSession
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB_PROVIDER:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     flagged = broadcast_if_small(unresolved_songs.select("song_id").distinct().withColumn("_unresolved", F.lit(True)))
-    cleaned = (
-        stream.where(valid_play_line())
-        .join(flagged, "song_id", "left")
-        .where(F.col("_unresolved").isNull())
-        .dropDuplicates(["src_file", "line_no"])
-    )
+    cleaned = stream.where(valid_play_line()).join(flagged, "song_id", "left").where(F.col("_unresolved").isNull())
+    if resend_horizon:
+        cleaned = cleaned.withWatermark("landed_at", resend_horizon).dropDuplicatesWithinWatermark(["src_file", "line_no"])
+    else:
+        cleaned = cleaned.dropDuplicates(["src_file", "line_no"])
     activity = cleaned.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("song_count"), F.sum("plays").cast("long").alias("play_count")
     )
