@@ -16,6 +16,7 @@ CASES = [
     (recommend.repair_cold_start, recommend.REPAIR_COLD_START_SQL),
     (recommend.cold_start_line_counts, recommend.COLD_START_LINE_COUNTS_SQL),
     (recommend.relevant_items, recommend.RELEVANT_ITEMS_SQL),
+    (recommend.cold_song_counts, recommend.COLD_SONG_COUNTS_SQL),
     (recommend.popularity_top_songs, recommend.POPULARITY_TOP_SONGS_SQL),
     (recommend.popularity_ranking_metrics, recommend.POPULARITY_RANKING_METRICS_SQL),
 ]

@@ -81,6 +81,13 @@ FROM stages s JOIN users u ON s.stage = u.stage AND s.user_id = u.user_id
 GROUP BY s.stage
 """
 
+COLD_SONG_COUNTS_SQL = SPLIT_PLAYS_CTE + """
+SELECT count(*) AS test_rows,
+       count(*) FILTER (WHERE song_id NOT IN (SELECT song_id FROM repaired WHERE is_train)) AS cold_song_rows,
+       count(DISTINCT song_id) FILTER (WHERE song_id NOT IN (SELECT song_id FROM repaired WHERE is_train)) AS cold_songs
+FROM repaired WHERE NOT is_train
+"""
+
 RELEVANT_ITEMS_SQL = SPLIT_PLAYS_CTE + """
 SELECT user_id, list(song_id ORDER BY p DESC, song_id) AS songs FROM (
     SELECT user_id, song_id, sum(plays) AS p FROM repaired WHERE NOT is_train GROUP BY user_id, song_id
@@ -227,3 +234,22 @@ def popularity_ranking_metrics(spark: SparkSession, root: str, seed: int = SEED,
     rel = split.where(~F.col("is_train")).select("user_id", "song_id").distinct()
     hits = rel.join(F.broadcast(top.select("song_id", "rank")), "song_id").select("user_id", "rank")
     return ranking_metrics(hits, rel, k)
+
+
+def cold_song_counts(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
+    """Held-out lines whose song has no training line after the cold-start repair (the
+    factorisation scores them NaN), and the number of such songs, next to all test lines.
+
+    Per-song training and test counts come from one aggregation, so a hit song costs no more
+    than any other.
+    """
+    split = repair_cold_start(spark, root, seed)
+    per_song = split.groupBy("song_id").agg(
+        F.count_if(F.col("is_train")).alias("tr"), F.count_if(~F.col("is_train")).alias("te")
+    )
+    cold = F.col("tr") == 0
+    return per_song.agg(
+        F.sum("te").cast("long").alias("test_rows"),
+        F.coalesce(F.sum(F.when(cold, F.col("te"))), F.lit(0)).cast("long").alias("cold_song_rows"),
+        F.count_if(cold & (F.col("te") > 0)).alias("cold_songs"),
+    )
