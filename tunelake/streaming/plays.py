@@ -78,28 +78,33 @@ def _merge_new(batch: DataFrame, table_dir: str, buckets: int) -> None:
     min/max statistics let the scan skip row groups of other files.
     """
     spark = batch.sparkSession
-    batch = batch.withColumn("file_bucket", _file_bucket(buckets))
-    # buckets present in the batch: at most ``buckets`` values
-    present = sorted(r["file_bucket"] for r in batch.select("file_bucket").distinct().collect())
-    if not present:
-        return
-    # the distinct file names of one micro-batch (bounded by the batch), when there are few
-    files = [r["src_file"] for r in batch.select("src_file").distinct().limit(MAX_LOOKUP_FILES + 1).collect()]
+    # read four times below (two small collects, the lookup join and the write), so it is
+    # computed once per micro-batch
+    batch = batch.withColumn("file_bucket", _file_bucket(buckets)).persist()
     try:
-        seen = spark.read.parquet(table_dir).where(F.col("file_bucket").isin(present))
-        if len(files) <= MAX_LOOKUP_FILES:
-            seen = seen.where(F.col("src_file").isin(sorted(files)))
-        fresh = batch.join(seen.select("file_bucket", *LINE_KEY), ["file_bucket", *LINE_KEY], "left_anti")
-    except AnalysisException as err:  # the table does not exist before the first batch
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-            raise
-        fresh = batch
-    (
-        fresh.sortWithinPartitions("file_bucket", *LINE_KEY)
-        .write.mode("append")
-        .partitionBy("file_bucket")
-        .parquet(table_dir)
-    )
+        # buckets present in the batch: at most ``buckets`` values
+        present = sorted(r["file_bucket"] for r in batch.select("file_bucket").distinct().collect())
+        if not present:
+            return
+        # the distinct file names of one micro-batch (bounded by the batch), when there are few
+        files = [r["src_file"] for r in batch.select("src_file").distinct().limit(MAX_LOOKUP_FILES + 1).collect()]
+        try:
+            seen = spark.read.parquet(table_dir).where(F.col("file_bucket").isin(present))
+            if len(files) <= MAX_LOOKUP_FILES:
+                seen = seen.where(F.col("src_file").isin(sorted(files)))
+            fresh = batch.join(seen.select("file_bucket", *LINE_KEY), ["file_bucket", *LINE_KEY], "left_anti")
+        except AnalysisException as err:  # the table does not exist before the first batch
+            if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+                raise
+            fresh = batch
+        (
+            fresh.sortWithinPartitions("file_bucket", *LINE_KEY)
+            .write.mode("append")
+            .partitionBy("file_bucket")
+            .parquet(table_dir)
+        )
+    finally:
+        batch.unpersist()
 
 
 def start_line_ingest(
