@@ -63,6 +63,7 @@ def landed_play_stream(spark: SparkSession, landing_dir: str, max_files_per_trig
 
 
 def _file_bucket(buckets: int):
+    """Hash bucket of the line's file: the partition column of the line tables."""
     return F.pmod(F.xxhash64("src_file"), F.lit(buckets)).cast("int")
 
 
