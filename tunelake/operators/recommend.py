@@ -66,9 +66,24 @@ def decode(lists: DataFrame, users: DataFrame, songs: DataFrame) -> DataFrame:
 
 def recommend(model, users: DataFrame | None, k: int, user_ids: DataFrame, song_ids: DataFrame) -> DataFrame:
     """The k best songs for the given users (``user_code`` column), or for every user with
-    training data when ``users`` is None: ``user_id, rank, song_id, score``."""
-    recs = model.recommendForAllUsers(k) if users is None else model.recommendForUserSubset(users, k)
-    return rank_lists(decode(_explode_lists(recs), user_ids, song_ids), k)
+    training data when ``users`` is None: ``user_id, rank, song_id, score``.
+
+    Equal scores are ordered by ascending song id, also at the k-th place: the model is asked
+    for k + 1 songs, and only for users whose k-th and (k + 1)-th scores are equal (so more
+    songs may share the k-th score) is every song scored.
+    """
+    n_songs = model.itemFactors.count()
+    want = min(k + 1, n_songs)
+    recs = model.recommendForAllUsers(want) if users is None else model.recommendForUserSubset(users, want)
+    # lists come sorted by descending score
+    tied = F.coalesce(
+        F.get("recommendations", k - 1)["rating"] == F.get("recommendations", k)["rating"], F.lit(False)
+    )
+    recs = recs.withColumn("_tied", tied)
+    settled = recs.where(~F.col("_tied")).drop("_tied")
+    full = model.recommendForUserSubset(recs.where(F.col("_tied")).select("user_code"), n_songs)
+    candidates = _explode_lists(settled).unionByName(_explode_lists(full))
+    return rank_lists(decode(candidates, user_ids, song_ids), k)
 
 
 def recommend_unplayed(model, played: DataFrame, k: int, user_ids: DataFrame, song_ids: DataFrame, n_songs: int) -> DataFrame:
