@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunelake.operators.joins import broadcast_if_small
+from tunelake.session import materialized
 
 
 def fit_als(
@@ -88,24 +89,47 @@ def recommend(model, users: DataFrame | None, k: int, user_ids: DataFrame, song_
 
 def recommend_unplayed(model, played: DataFrame, k: int, user_ids: DataFrame, song_ids: DataFrame, n_songs: int) -> DataFrame:
     """The k best songs per user among songs it has not played (``played``: distinct
-    ``user_code, song_code``), exactly.
+    ``user_code, song_code``), exactly, equal scores ordered by ascending song id.
 
     Users are grouped by b, the bit length of their played-song count n; each group asks the
-    model for ``k + 2**b`` (> k + n) songs, so at least k unplayed songs survive the exclusion
-    whenever the catalogue has them. Groups number at most the bit length of the largest count.
+    model for ``k + 2**b`` (> k + n) songs, so at least k + 1 unplayed songs survive the
+    exclusion whenever the catalogue has them. Groups number at most the bit length of the
+    largest count. Where the k-th unplayed score equals the lowest score of the model's list,
+    songs beyond the list may share it; only those users get every song scored.
     """
     per_user = played.groupBy("user_code").agg(F.count(F.lit(1)).alias("_n"))
     per_user = per_user.withColumn("_b", F.length(F.bin("_n")))
     buckets = sorted(r["_b"] for r in per_user.select("_b").distinct().collect())
+    if not buckets:
+        return rank_lists(decode(_explode_lists(model.recommendForUserSubset(per_user.select("user_code"), k)), user_ids, song_ids), k)
     parts = []
     for b in buckets:
         users = per_user.where(F.col("_b") == b).select("user_code")
         want = min(k + (1 << b), n_songs)
-        recs = _explode_lists(model.recommendForUserSubset(users, want))
-        parts.append(recs.join(played, ["user_code", "song_code"], "left_anti"))
-    if not parts:
-        return rank_lists(decode(_explode_lists(model.recommendForUserSubset(per_user.select("user_code"), k)), user_ids, song_ids), k)
+        recs = model.recommendForUserSubset(users, want)
+        # lowest listed score; no song lies beyond a list that holds the whole catalogue
+        floor = F.element_at("recommendations", -1)["rating"] if want < n_songs else F.lit(None).cast("float")
+        recs = recs.withColumn("_floor", floor)
+        exploded = recs.select("user_code", "_floor", F.explode("recommendations").alias("_r")).select(
+            "user_code", F.col("_r.song_code").alias("song_code"), F.col("_r.rating").alias("score"), "_floor"
+        )
+        parts.append(exploded.join(played, ["user_code", "song_code"], "left_anti"))
     candidates = parts[0]
     for p in parts[1:]:
         candidates = candidates.unionByName(p)
-    return rank_lists(decode(candidates, user_ids, song_ids), k)
+    # the k-th unplayed score does not depend on how equal scores are ordered
+    by_score = Window.partitionBy("user_code").orderBy(F.col("score").desc())
+    per_list = Window.partitionBy("user_code")
+    candidates = (
+        candidates.withColumn("_pos", F.row_number().over(by_score))
+        .withColumn("_kth", F.max(F.when(F.col("_pos") == k, F.col("score"))).over(per_list))
+        .withColumn("_tied", F.coalesce(F.col("_kth") == F.col("_floor"), F.lit(False)))
+        .drop("_pos", "_kth", "_floor")
+    )
+    candidates = materialized(candidates)
+    settled = candidates.where(~F.col("_tied")).drop("_tied")
+    tied_users = candidates.where(F.col("_tied")).select("user_code").distinct()
+    full = _explode_lists(model.recommendForUserSubset(tied_users, n_songs)).join(
+        played, ["user_code", "song_code"], "left_anti"
+    )
+    return rank_lists(decode(settled.unionByName(full), user_ids, song_ids), k)
