@@ -58,3 +58,11 @@ def test_listener_retention_days_are_utc_in_any_session_time_zone(spark, root):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert sorted(before) == sorted(after)
+
+
+@pytest.mark.parametrize("scale", ["sf0.1", "odd"])
+def test_activity_core_matches_recursive_sql(spark, scale):
+    import os
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    assert_same_rows(plays.activity_core_fixed_point(spark, root), root, plays.ACTIVITY_CORE_FIXED_POINT_SQL)

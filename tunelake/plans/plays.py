@@ -174,6 +174,30 @@ GROUP BY d.day
 
 ACTIVITY_FILTER_SQL = CLEANED_PLAYS_CTE + "SELECT src_file, line_no, user_id, song_id, plays FROM active"
 
+#: The fixed-point activity core as a recursive statement: each round keeps the pairs of
+#: listeners with more than 5 lines, then of songs with more than 34 lines among those, and the
+#: rounds stop at the first one that removes nothing (``size = prev_size``).
+ACTIVITY_CORE_FIXED_POINT_SQL = CLEANED_PLAYS_CTE.replace("WITH", "WITH RECURSIVE", 1) + """,
+pair_counts AS (
+    SELECT user_id, song_id, count(*) AS n FROM cleaned GROUP BY user_id, song_id
+),
+core_rounds(user_id, song_id, n, size, prev_size) AS (
+    SELECT user_id, song_id, n, count(*) OVER (), NULL::BIGINT FROM pair_counts
+    UNION ALL
+    SELECT user_id, song_id, n, count(*) OVER (), size FROM (
+        SELECT *, sum(n) OVER (PARTITION BY song_id) AS song_lines FROM (
+            SELECT *, sum(n) OVER (PARTITION BY user_id) AS user_lines FROM core_rounds
+            WHERE prev_size IS NULL OR size < prev_size
+        ) WHERE user_lines > 5
+    ) WHERE song_lines > 34
+)
+SELECT c.src_file, c.line_no, c.user_id, c.song_id, c.plays FROM cleaned c
+WHERE EXISTS (
+    SELECT 1 FROM core_rounds r
+    WHERE r.size = r.prev_size AND r.user_id = c.user_id AND r.song_id = c.song_id
+)
+"""
+
 # ---------------------------------------------------------------------------------------------
 
 
