@@ -13,12 +13,14 @@ def shared_dir(spark: SparkSession) -> str:
     Jobs that cut lineage or write result tables put them here, because on a cluster this folder
     lives on shared storage that survives the loss of an executor. It is the folder named by
     ``spark.checkpoint.dir``; when the session names none, a ``_checkpoints`` folder under the
-    session's warehouse folder (also shared storage on a cluster) is registered as the
-    checkpoint folder.
+    session's warehouse folder is registered as the checkpoint folder. That default serves local
+    sessions; on a cluster the setting is required, since the warehouse may be a local folder.
     """
     sc = spark.sparkContext
     path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         path = f"{warehouse}/_checkpoints"
     if not sc.getCheckpointDir():
@@ -31,12 +33,14 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/tunelake/{name}/{uuid.uuid4().hex}"
 
 
-def materialized(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and read it from there.
+def materialized(df: DataFrame, name: str = "tables") -> DataFrame:
+    """Write ``df`` once as Parquet to the shared checkpoint folder and read it from there.
 
     Used where a job reads the same expensive intermediate (such as the de-duplicated log)
-    several times: the plan branches would otherwise each recompute it, since filters inferred
-    per branch keep Spark from reusing the shuffle.
+    several times, and to cut the lineage of iterative work. Later reads prune columns and push
+    filters down to the files, and a lost executor costs no recomputation.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = run_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
