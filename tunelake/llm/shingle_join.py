@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tunelake.llm.components import connected_components
+from tunelake.llm.key_filter import maybe_among
 from tunelake.session import materialized
 from tunelake.sources.tables import read_table
 
@@ -35,9 +36,6 @@ SIMILARITY = 75
 COUNTERS = 1 << 20
 _COUNTER_BLOCKS = 16
 
-#: Slots of the fixed-size filter that keeps texts of documents without candidates from moving.
-_FILTER_SLOTS = 1 << 23
-
 
 def shingles(text: str | None) -> np.ndarray:
     """Sorted distinct 64-bit hashes of a whole text's shingles.
@@ -116,30 +114,8 @@ def _similar(first: pd.Series, second: pd.Series) -> pd.Series:
 
 def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs (a, b) whose documents are linked. Only texts of documents in pairs move."""
-    slot = lambda c: F.pmod(F.xxhash64(c), F.lit(_FILTER_SLOTS))
     used = pairs.select(F.explode(F.array("a", "b")).alias("id"))
-    block = 1 << 16
-
-    def marks(rows: pd.DataFrame) -> pd.DataFrame:
-        marked = np.zeros(block, np.uint8)
-        marked[rows["slot"].to_numpy() % block] = 1
-        return pd.DataFrame({"part": rows["part"][:1], "marks": [marked.tobytes()]})
-
-    parts = (
-        used.select(slot("id").alias("slot"))
-        .distinct()
-        .withColumn("part", F.floor(F.col("slot") / block))
-        .groupBy("part")
-        .applyInPandas(marks, "part long, marks binary")
-        .toPandas()
-    )
-    if parts.empty:
-        return pairs.limit(0)
-    bits = bytearray(_FILTER_SLOTS)
-    for part, marked in zip(parts["part"], parts["marks"]):
-        bits[part * block : (part + 1) * block] = marked
-    seen = F.substring(F.lit(bytes(bits)), (slot("id") + 1).cast("int"), F.lit(1)) == F.lit(b"\x01")
-    texts = materialized(docs.filter(seen), "shingle_join")
+    texts = materialized(maybe_among(docs, ["id"], used), "shingle_join")
     first = texts.select(F.col("id").alias("a"), F.col("text").alias("_first"))
     second = texts.select(F.col("id").alias("b"), F.col("text").alias("_second"))
     return pairs.join(first, "a").join(second, "b").filter(_similar("_first", "_second")).select("a", "b")
