@@ -32,6 +32,9 @@ from tunelake.sources.tables import read_table
 SHINGLE_WORDS = 5
 SIMILARITY = 75
 
+#: Rounds in which random neighbours are compared before all remaining pairs are.
+MIXED_ROUNDS = 2
+
 #: Counters of the shingle frequencies. Shingles that share a counter are ordered by hash.
 COUNTERS = 1 << 20
 _COUNTER_BLOCKS = 16
@@ -121,6 +124,31 @@ def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     return pairs.join(first, "a").join(second, "b").filter(_similar("_first", "_second")).select("a", "b")
 
 
+def _between_classes(shared: DataFrame, classes: DataFrame) -> DataFrame:
+    """Postings of the shingles that documents of different classes share."""
+    known = shared.select("shingle", "id", "n", "place").join(classes, "id", "left")
+    known = known.withColumn("component", F.coalesce("component", "id"))
+    mixed = known.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high")
+    return materialized(known.join(mixed.select("shingle"), "shingle"), "shingle_join")
+
+
+def _neighbours(rows: DataFrame, seed: int) -> DataFrame:
+    """Pairs (a, b) of different classes that follow each other in a random order of a shingle."""
+    order = Window.partitionBy("shingle").orderBy(F.xxhash64("id", "shingle", F.lit(seed)), "id")
+    own = F.struct("n", "id", "place", "component")
+    met = rows.select(own.alias("own"), F.lag(own).over(order).alias("previous")).filter("own.component <> previous.component")
+    met = met.select(F.least("own", "previous").alias("x"), F.greatest("own", "previous").alias("y")).filter(_may_link("x", "y"))
+    return met.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+
+
+def _all_pairs(rows: DataFrame) -> DataFrame:
+    """All pairs (a, b) of different classes that share a shingle and may be linked."""
+    smaller = (F.col("x.n") < F.col("y.n")) | ((F.col("x.n") == F.col("y.n")) & (F.col("x.id") < F.col("y.id")))
+    apart = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component"))
+    met = rows.alias("x").join(rows.alias("y"), apart & smaller & _may_link("x", "y"))
+    return met.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+
+
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Class of every document: id, n_shingles, component (the smallest id of the class).
 
@@ -136,19 +164,21 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     def prefixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = []
+            found, sizes = [], []
             for text in batch["text"]:
                 s = shingles(text)
                 rare_first = s[np.lexsort((s, counts[(s % np.uint64(COUNTERS)).astype(np.int64)]))]
                 length = len(s) + (-len(s) * SIMILARITY // 100) + (len(s) > 0)
                 found.append((rare_first[:length] >> np.uint64(20)).astype(np.int64))
-            yield pd.DataFrame({"id": batch["id"], "prefix": found})
+                sizes.append(len(s))
+            yield pd.DataFrame({"id": batch["id"], "n": sizes, "prefix": found})
 
     nodes = sets.filter("n > 0").groupBy("digest").agg(F.min("id").alias("node"), F.first("n").alias("n"))
     nodes = materialized(nodes, "shingle_join")
+    # a copy that slips through this filter is linked to its node like any similar document
     postings = (
-        docs.mapInPandas(prefixes, "id long, prefix array<long>")
-        .join(nodes.select(F.col("node").alias("id"), "n"), "id")
+        maybe_among(docs, ["id"], nodes.select(F.col("node").alias("id")))
+        .mapInPandas(prefixes, "id long, n int, prefix array<long>")
         .select("id", "n", F.posexplode("prefix").alias("place", "shingle"))
     )
     # within a shingle, smaller sets first; each meets the first and the previous one
@@ -174,21 +204,18 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     links = materialized(_verified(docs, first_pairs), "shingle_join")
     classes = connected_components(links)
 
-    # pairs of different classes that no comparison has settled yet
-    known = shared.select("shingle", "id", "n", "place").join(classes, "id", "left")
-    known = known.withColumn("component", F.coalesce("component", "id"))
-    mixed = known.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high")
-    open_rows = materialized(known.join(mixed.select("shingle"), "shingle"), "shingle_join")
-    x, y = open_rows.alias("x"), open_rows.alias("y")
-    smaller = (F.col("x.n") < F.col("y.n")) | ((F.col("x.n") == F.col("y.n")) & (F.col("x.id") < F.col("y.id")))
-    rest = x.join(
-        y,
-        (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component")) & smaller & _may_link("x", "y"),
-    )
-    rest = rest.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
-    late = materialized(_verified(docs, materialized(rest.join(first_pairs, ["a", "b"], "left_anti"), "shingle_join")), "shingle_join")
-    if not late.isEmpty():
-        classes = connected_components(links.unionByName(late))
+    tried = first_pairs
+    for attempt in range(MIXED_ROUNDS + 1):
+        # what is left are pairs of different classes. Neighbours in a random order, another one for
+        # each shingle, join what is left of large groups; then all remaining pairs are compared
+        rows = _between_classes(shared, classes)
+        pairs = _all_pairs(rows) if attempt == MIXED_ROUNDS else _neighbours(rows, attempt)
+        pairs = materialized(pairs.join(tried, ["a", "b"], "left_anti"), "shingle_join")
+        found = materialized(_verified(docs, pairs), "shingle_join")
+        tried = tried.unionByName(pairs)
+        if not found.isEmpty():
+            links = links.unionByName(found)
+            classes = connected_components(links)
 
     by_node = nodes.join(classes, F.col("node") == F.col("id"), "left").select(
         F.col("digest").alias("_digest"), F.coalesce("component", "node").alias("component")
