@@ -93,8 +93,9 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Lines are in order of id, then place. Blank lines never repeat. Lines are compared by their
     words, so white space does not matter.
     """
-    lines = docs.select(F.col(f"`{id_col}`").alias("id"), F.posexplode(F.split(F.col(f"`{text_col}`"), "\n")).alias("place", "line"))
-    lines = lines.select(F.struct("id", "place").alias("at"), _words(F.col("line")).alias("words")).filter(F.size("words") > 0)
+    raw = docs.select(F.col(f"`{id_col}`").alias("id"), F.posexplode(F.split(F.col(f"`{text_col}`"), "\n")).alias("place", "line"))
+    split = lambda some: some.select(F.struct("id", "place").alias("at"), _words(F.col("line")).alias("words"))
+    lines = split(raw).filter(F.size("words") > 0)
     long_enough = F.size("words") >= MIN_WORDS
     keyed = materialized(
         lines.select("at", F.xxhash64("words").alias("line"), F.hash("words").alias("check"), F.when(long_enough, _halves(F.col("words"))).alias("halves")),
@@ -109,9 +110,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     shared = halves.groupBy("half").agg(F.count("*").alias("n")).filter("n > 1").select("half")
     near_lines = halves.join(shared, "half").select("first.id", "first.place").distinct()
     candidates = materialized(
-        maybe_among(lines.filter(long_enough).select("at.id", "at.place", "words"), ["id", "place"], near_lines).select(
-            F.struct("id", "place").alias("at"), "words"
-        ),
+        split(maybe_among(raw, ["id", "place"], near_lines)).filter(long_enough),
         "lines",
     )
 
