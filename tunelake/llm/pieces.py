@@ -27,6 +27,9 @@ BLANK = "▁"
 #: without a blank, and of over 16 blanks, are encoded in parts of that length.
 WORD = f"{BLANK}{{0,16}}[^{BLANK}\\n]{{1,256}}|{BLANK}{{1,16}}|\\n"
 
+#: Text of one bucket, on average. The lattices of its words must fit into a task's memory.
+BUCKET_BYTES = 4 << 20
+
 
 @dataclass
 class PieceTable:
@@ -132,11 +135,12 @@ def encode(docs: DataFrame, pieces: PieceTable, id_col: str = "doc_id", text_col
     The segmentation is that of a unigram model with the scores of the piece table. Rows that
     repeat are encoded each for itself. Other columns are not read.
     """
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     id_col, text_col = F.col(f"`{id_col}`"), F.col(f"`{text_col}`")
+    size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    buckets = size // BUCKET_BYTES + 1
     dealt = docs.select(
         F.pmod(F.xxhash64(id_col, text_col), F.lit(buckets)).cast("int").alias("bucket"), id_col.alias("id"), text_col.alias("text")
-    ).repartition(buckets, "bucket")
+    ).repartitionById(buckets, F.col("bucket"))
     marked = F.concat(F.lit(BLANK), F.translate("text", " ", BLANK))
     # words keep the id of a text they are in: both uses of the dealt texts so read the same
     # columns, and Spark shuffles the texts once
