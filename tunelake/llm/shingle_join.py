@@ -21,6 +21,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 from pyspark.sql.window import Window
 
 from tunelake.llm.components import connected_components
@@ -101,7 +102,7 @@ def _linked(x: np.ndarray, y: np.ndarray) -> bool:
     return len(np.intersect1d(x, y, assume_unique=True)) >= need
 
 
-@F.pandas_udf("boolean")
+@F.pandas_udf(BooleanType())
 def _similar(first: pd.Series, second: pd.Series) -> pd.Series:
     known: dict[str, np.ndarray] = {}
 
