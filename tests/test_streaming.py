@@ -102,10 +102,7 @@ def test_line_ingest_does_not_depend_on_batch_sizes(spark):
     assert results[0] == results[1]
 
 
-def test_merge_without_file_filter_still_finds_earlier_lines(spark, monkeypatch):
-    import tunelake.streaming.plays as plays_stream
-
-    monkeypatch.setattr(plays_stream, "MAX_LOOKUP_FILES", 0)  # force the bucket-only lookup
+def test_merge_finds_earlier_lines(spark):
     work = tempfile.mkdtemp(prefix="nofilter-")
     landing = os.path.join(work, "landing")
 

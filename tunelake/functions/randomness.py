@@ -75,9 +75,9 @@ def poisson_cdf(mean: Column, terms: Column) -> Column:
             total.alias("total"),
         )
 
-    return F.aggregate(F.sequence(F.lit(0), terms - 1), init, step, lambda acc: acc["cdf"])
+    return F.aggregate(F.sequence(F.lit(0), terms - 1), init, step, lambda acc: F.transform(acc["cdf"], lambda c: c / acc["total"]))
 
 
 def poisson_terms(mean: Column) -> Column:
-    """Enough CDF terms that the CDF reaches 1 up to rounding (about 1e-11) for the given mean."""
+    """CDF terms for the given mean; what lies beyond them (about 1e-11) is shared among them."""
     return (F.ceil(mean + F.lit(12.0) * F.sqrt(mean) + F.lit(40.0))).cast("int")

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunelake.operators.joins import broadcast_if_small, fits_broadcast
-from tunelake.session import shared_dir
+from tunelake.session import materialized
 
 
 def user_activity(lines: DataFrame) -> DataFrame:
@@ -45,13 +44,11 @@ def first_keys(df: DataFrame, key: str, n: int = 3) -> DataFrame:
 def keep_keys_with_more_than(lines: DataFrame, key: str, more_than: int) -> DataFrame:
     """Lines whose ``key`` has more than ``more_than`` lines (strict).
 
-    Counts are partial on the map side. The kept keys are broadcast when their number is
-    within the broadcast bound, so the lines are filtered where they are instead of being
-    shuffled by a key that a few hot listeners or songs dominate; past the bound the planner
-    joins by shuffle (adaptive execution splits skewed partitions).
+    Counts are partial on the map side. Adaptive execution broadcasts the kept keys if their
+    measured size allows it, and otherwise joins by shuffle and splits skewed partitions.
     """
     busy = lines.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > more_than)
-    return lines.join(broadcast_if_small(busy.select(key), 1_000_000), key, "left_semi")
+    return lines.join(busy.select(key), key, "left_semi")
 
 
 def activity_filter(lines: DataFrame, user_more_than: int = 5, song_more_than: int = 34) -> DataFrame:
@@ -69,29 +66,19 @@ def activity_core(lines: DataFrame, user_more_than: int = 5, song_more_than: int
     Offending listeners and songs are removed in rounds until a round removes nothing; the
     result does not depend on the order of removal. Rounds run on the table of distinct
     ``(user_id, song_id)`` pairs with their line counts, which is no larger than the log, and
-    each round's table is checkpointed to the shared checkpoint folder so the plan stays short
+    each round's table is written to the shared checkpoint folder so the plan stays short
     and a lost executor only recomputes the current round. Within a round only the two degree
-    aggregations shuffle; the pairs are filtered against broadcast key sets (size-checked).
+    aggregations must shuffle; adaptive execution picks the joins by measured size.
     """
-    shared_dir(lines.sparkSession)
     pairs = lines.groupBy("user_id", "song_id").agg(F.count(F.lit(1)).alias("n"))
-    pairs = pairs.checkpoint(eager=True)
+    pairs = materialized(pairs, "activity")
     size = pairs.count()
-    # Kept listeners and songs only shrink from round to round, so a size check in the first
-    # round bounds every later round: the broadcast decision is made once.
-    broadcast_users = broadcast_songs = None
     while True:
         users = pairs.groupBy("user_id").agg(F.sum("n").alias("_t")).where(F.col("_t") > user_more_than)
-        users = users.select("user_id")
-        if broadcast_users is None:
-            broadcast_users = fits_broadcast(users, 1_000_000)
-        kept = pairs.join(F.broadcast(users) if broadcast_users else users, "user_id", "left_semi")
+        kept = pairs.join(users.select("user_id"), "user_id", "left_semi")
         songs = kept.groupBy("song_id").agg(F.sum("n").alias("_t")).where(F.col("_t") > song_more_than)
-        songs = songs.select("song_id")
-        if broadcast_songs is None:
-            broadcast_songs = fits_broadcast(songs, 1_000_000)
-        kept = kept.join(F.broadcast(songs) if broadcast_songs else songs, "song_id", "left_semi")
-        kept = kept.checkpoint(eager=True)
+        kept = kept.join(songs.select("song_id"), "song_id", "left_semi")
+        kept = materialized(kept, "activity")
         kept_size = kept.count()
         pairs = kept
         if kept_size == size:

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 def fit_std_scaler(train: DataFrame, cols: Sequence[str]) -> dict[str, float | None]:
     """Sample standard deviation of each column's non-null training values (one aggregation;
-    only one number per column reaches the driver)."""
-    row = train.agg(*[F.stddev_samp(c).alias(c) for c in cols]).head()
+    only one number per column reaches the driver). A constant column has exactly 0.0, which a
+    rounded sum of squares may miss."""
+    spread = lambda c: F.when(F.min(c) == F.max(c), F.lit(0.0)).otherwise(F.stddev_samp(c))
+    row = train.agg(*[spread(c).alias(c) for c in cols]).head()
     return {c: row[c] for c in cols}
 
 

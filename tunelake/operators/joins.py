@@ -1,29 +1,8 @@
-"""Join helpers that keep broadcasts behind a size check."""
+"""Joins by key that keep, drop or append rows."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-#: Largest number of rows a side may have to be broadcast without a measured size.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
-
-    The count runs one small job over ``df``; past the bound the side is left unmarked so the
-    planner picks a shuffled join (and adaptive execution may still broadcast it at run time).
-    Use it for sides that are usually small but whose size is not fixed, such as lists of
-    flagged songs or per-class tables.
-    """
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (counts at most ``max_rows + 1``)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
 
 def filter_keys(df: DataFrame, keys: DataFrame, on: str | list[str]) -> DataFrame:
     """Rows of ``df`` whose key appears in ``keys`` (a semi join; ``keys`` may repeat)."""

@@ -36,7 +36,8 @@ def auroc(
     + n_s / 2) / (P * N)``, computed as the Mann-Whitney rank sum: rows are ranked by score
     (``key`` breaks ties so ranks are a permutation), the ranks of a tied score are averaged,
     and positives' average ranks are summed. Returns ``groups..., positives, negatives, auroc``
-    with auroc null when either class is empty. Rows with a null score or label are skipped.
+    with auroc null when either class is empty. Rows with a null score or label are skipped; a
+    group that has no others keeps its row, with no positives or negatives.
     """
     groups = list(groups)
     rows = df.where(F.col(score).isNotNull() & F.col(label).isNotNull())
@@ -54,12 +55,17 @@ def auroc(
     p = F.col("positives").cast("double")
     n = F.col("negatives").cast("double")
     value = (F.col("_s") - p * (p + 1) / 2) / (p * n)
-    return totals.select(
+    result = totals.select(
         *groups,
         F.col("positives").cast("long").alias("positives"),
         F.col("negatives").cast("long").alias("negatives"),
         F.when((p > 0) & (n > 0), value).alias("auroc"),
     )
+    if not groups:
+        return result
+    usable = F.count_if(F.col(score).isNotNull() & F.col(label).isNotNull())
+    skipped = df.groupBy(*groups).agg(usable.alias("positives")).where("positives = 0")
+    return result.unionByName(skipped.withColumns({"negatives": F.lit(0).cast("long"), "auroc": F.lit(None).cast("double")}))
 
 
 def probability_of_one(probability: str = "probability") -> Column:

@@ -142,7 +142,8 @@ def correlation_pairs(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     pairs = list(combinations(range(len(cols)), 2))
     # r = cov(a, b) / (sd(a) * sd(b)); a constant column has sd 0, and try_divide turns that
     # into null where corr would raise under ANSI mode.
-    sds = [F.stddev_samp(c) for c in cols]
+    # The extremes tell whether it is constant; the rounded deviation may not.
+    sds = [F.when(F.min(c) < F.max(c), F.stddev_samp(c)) for c in cols]
     wide = complete.agg(
         *[
             F.try_divide(F.covar_samp(cols[i], cols[j]), sds[i] * sds[j]).alias(f"r{i}_{j}")

@@ -16,7 +16,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunelake.operators.joins import broadcast_if_small
 from tunelake.session import shared_dir
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
@@ -91,9 +90,7 @@ def rank_within_groups(
     starts = per_part.select(
         *groups, "_part", F.min("_pmin").over(whole).alias("_start"), F.sum("_pn").over(whole).alias("_size")
     )
-    renamed = broadcast_if_small(
-        starts.select(*[F.col(g).alias(f"_g{i}") for i, g in enumerate(groups)], F.col("_part").alias("_p"), "_start", "_size")
-    )
+    renamed = starts.select(*[F.col(g).alias(f"_g{i}") for i, g in enumerate(groups)], F.col("_part").alias("_p"), "_start", "_size")
     cond = [keyed[g].eqNullSafe(renamed[f"_g{i}"]) for i, g in enumerate(groups)] + [keyed["_part"] == renamed["_p"]]
     out = keyed.join(renamed, cond).drop(*[f"_g{i}" for i in range(len(groups))], "_p")
     out = out.withColumn(rank_col, F.col("_pos") - F.col("_start") + 1).drop("_pos", "_start", "_part")

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunelake.operators.joins import broadcast_if_small
 from tunelake.session import materialized
 
 
@@ -62,7 +61,7 @@ def rank_lists(candidates: DataFrame, k: int, user: str = "user_id") -> DataFram
 
 def decode(lists: DataFrame, users: DataFrame, songs: DataFrame) -> DataFrame:
     """Replace ``user_code``/``song_code`` with ``user_id``/``song_id`` via the id tables."""
-    return lists.join(broadcast_if_small(songs), "song_code").join(users, "user_code").drop("user_code", "song_code")
+    return lists.join(songs, "song_code").join(users, "user_code").drop("user_code", "song_code")
 
 
 def recommend(model, users: DataFrame | None, k: int, user_ids: DataFrame, song_ids: DataFrame) -> DataFrame:

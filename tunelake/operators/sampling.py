@@ -23,7 +23,6 @@ from tunelake.functions.randomness import (
     poisson_terms,
     uniform,
 )
-from tunelake.operators.joins import broadcast_if_small
 from tunelake.operators.ranking import rank_within_groups
 
 
@@ -86,12 +85,12 @@ def repair_cold_start(
     the split is not shuffled by user (``split`` should be materialised, e.g. checkpointed,
     since it is read for the check and again for the joins).
     """
-    cold = split.join(broadcast_if_small(cold_users(split, user)), user, "left_semi")
+    cold = split.join(cold_users(split, user), user, "left_semi")
     cold = cold.withColumn("_key", key).withColumn("_u", uniform(seed, purpose, "_key"))
     ranked = rank_within_groups(cold, [user], [F.col("_u").asc(), F.col("_key").asc()], "_rank", "_n")
     moves = F.greatest(F.lit(min_train), (F.ceil(F.col("_n").cast("decimal(20,0)") * _dec(fraction)) - 1).cast("long"))
     moved = ranked.where(F.col("_rank") <= moves).select(*line_key).withColumn("_moved", F.lit(True))
-    out = split.join(broadcast_if_small(moved), list(line_key), "left")
+    out = split.join(moved, list(line_key), "left")
     return out.withColumn("is_train", F.col("is_train") | F.coalesce(F.col("_moved"), F.lit(False))).drop("_moved").select(*split.columns)
 
 
@@ -172,7 +171,7 @@ def band_copies(
         "_cdf", F.when(F.col("_c") < lower, poisson_cdf(mean, poisson_terms(mean)))
     )
     u = uniform(seed, purpose, key)
-    sized = broadcast_if_small(sizes.withColumnRenamed(label, "_class"), 100_000)
+    sized = sizes.withColumnRenamed(label, "_class")
     # null-safe, so rows of a null class keep their class size too
     joined = train.join(sized, train[label].eqNullSafe(sized["_class"])).drop("_class")
     copies = (

@@ -12,7 +12,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunelake.operators.joins import broadcast_if_small
 from tunelake.operators.metrics import ranking_metrics
 from tunelake.operators.activity import first_keys
 from tunelake.operators.recommend import fit_als, recommend, recommend_unplayed, score_pairs
@@ -38,7 +37,7 @@ def fit_recommender(spark: SparkSession, root: str, seed: int = SEED) -> FittedR
     song_ids = index.where(F.col("kind") == "song").select(F.col("code").alias("song_code"), F.col("id").alias("song_id"))
     # Code tables have one row per id; broadcast after a size check, so lines are not
     # shuffled by a key a hot listener dominates.
-    coded = split.join(broadcast_if_small(user_ids), "user_id").join(broadcast_if_small(song_ids), "song_id")
+    coded = split.join(user_ids, "user_id").join(song_ids, "song_id")
     shared_dir(spark)
     coded = coded.checkpoint(eager=True)
     train = coded.where(F.col("is_train"))

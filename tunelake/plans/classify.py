@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tunelake.functions.randomness import uniform
 from tunelake.operators.features import assemble, fit_feature_scaling
-from tunelake.operators.joins import broadcast_if_small
 from tunelake.operators.metrics import (
     apply_threshold,
     auroc,
@@ -165,7 +164,7 @@ def multiclass_data(spark: SparkSession, root: str, seed: int = SEED) -> DataFra
     # genre codes come from every exported track; the split and the models use complete rows
     codes = genre_index(export).select("GENRE_LABEL", "code")
     split = stratified_split(export.dropna(subset=MODEL_FEATURES), "GENRE_LABEL", "TRACK_ID", seed)
-    coded = split.join(broadcast_if_small(codes, 100_000), "GENRE_LABEL")
+    coded = split.join(codes, "GENRE_LABEL")
     scaler = fit_feature_scaling(coded.where(F.col("is_train")), MODEL_FEATURES)
     return scaler.transform(coded).select("TRACK_ID", "GENRE_LABEL", "is_train", "code", "features")
 
@@ -183,7 +182,7 @@ def multiclass_predictions(spark: SparkSession, root: str, seed: int = SEED, ban
     shared_dir(spark)
     scored = scored.checkpoint(eager=True)
     codes = data.select(F.col("code").alias("prediction"), F.col("GENRE_LABEL").alias("predicted")).distinct()
-    return scored.join(broadcast_if_small(codes, 100_000), "prediction").select(
+    return scored.join(codes, "prediction").select(
         "model", "TRACK_ID", F.col("GENRE_LABEL").alias("actual"), "predicted"
     )
 

@@ -240,9 +240,9 @@ def load_stage_counts(
     else:
         keyed = keyed.select("copies", F.col("_valid").isNotNull().cast("int").alias("any_valid"))
     early = keyed.agg(
-        F.sum("copies").cast("long").alias("raw"),
+        F.coalesce(F.sum("copies"), F.lit(0)).cast("long").alias("raw"),
         F.count(F.lit(1)).alias("distinct"),
-        F.sum("any_valid").cast("long").alias("valid"),
+        F.coalesce(F.sum("any_valid"), F.lit(0)).cast("long").alias("valid"),
     ).select(F.inline(F.array(
         F.struct(F.lit("raw").alias("stage"), F.col("raw").alias("rows")),
         F.struct(F.lit("distinct").alias("stage"), F.col("distinct").alias("rows")),

@@ -176,8 +176,8 @@ def split_line_counts(split: DataFrame, stage: str) -> DataFrame:
     )
     cold = F.col("tr") == 0
     return per_user.agg(
-        F.sum("tr").cast("long").alias("train_rows"),
-        F.sum("te").cast("long").alias("test_rows"),
+        F.coalesce(F.sum("tr"), F.lit(0)).cast("long").alias("train_rows"),
+        F.coalesce(F.sum("te"), F.lit(0)).cast("long").alias("test_rows"),
         F.coalesce(F.sum(F.when(cold, F.col("te"))), F.lit(0)).cast("long").alias("cold_rows"),
         F.count_if(cold & (F.col("te") > 0)).alias("cold_users"),
     ).select(F.lit(stage).alias("stage"), "*")
@@ -249,7 +249,7 @@ def cold_song_counts(spark: SparkSession, root: str, seed: int = SEED) -> DataFr
     )
     cold = F.col("tr") == 0
     return per_song.agg(
-        F.sum("te").cast("long").alias("test_rows"),
+        F.coalesce(F.sum("te"), F.lit(0)).cast("long").alias("test_rows"),
         F.coalesce(F.sum(F.when(cold, F.col("te"))), F.lit(0)).cast("long").alias("cold_song_rows"),
         F.count_if(cold & (F.col("te") > 0)).alias("cold_songs"),
     )

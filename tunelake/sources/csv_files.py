@@ -52,11 +52,14 @@ def read_label_files(spark: SparkSession, path: str) -> DataFrame:
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as a CSV folder with a header line, replacing what was there.
 
-    Leading and trailing blanks are written as they are (Spark trims them by default).
+    Leading and trailing blanks are written as they are (Spark trims them by default). Quotes
+    are doubled, a null is an empty field and an empty text a quoted one, so that
+    :func:`read_csv_with_header` gives back every value.
     """
     (
         df.write.mode("overwrite")
         .option("header", True)
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
@@ -70,6 +73,9 @@ def read_csv_with_header(
     otherwise they are inferred from the data (one extra pass)."""
     reader = (
         spark.read.option("header", True)
+        .option("multiLine", True)
+        .option("escape", '"')
+        .option("nullValue", "\0")  # only an empty field is null, no text is
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
     )

@@ -60,8 +60,8 @@ def spark_type_name(attr_type: str = "attr_type") -> Column:
 
 def family_columns(attributes: DataFrame) -> DataFrame:
     """``family, position, attr_name, spark_type`` for every attribute, failing on an unknown
-    type name."""
-    return attributes.select(
+    type name, also where the type is not read: a filter is never pruned."""
+    return attributes.where(spark_type_name("attr_type").isNotNull()).select(
         "family", "position", "attr_name", spark_type_name("attr_type").cast("string").alias("spark_type")
     )
 

@@ -32,7 +32,6 @@ from pyspark.sql.types import (
 
 from tunelake.functions.validation import valid_play_line
 from tunelake.operators.cleaning import LINE_KEY, quarantined_lines, valid_lines
-from tunelake.operators.joins import broadcast_if_small
 
 #: Columns of a landed listening line.
 LANDED_PLAY_SCHEMA = StructType(
@@ -67,39 +66,31 @@ def _file_bucket(buckets: int):
     return F.pmod(F.xxhash64("src_file"), F.lit(buckets)).cast("int")
 
 
-#: Above this many distinct files in one micro-batch, lines seen before are looked up by bucket only.
-MAX_LOOKUP_FILES = 10_000
-
-
 def _merge_new(batch: DataFrame, table_dir: str, buckets: int) -> None:
     """Append the rows of ``batch`` whose key is not yet in the table at ``table_dir``.
 
-    Lines seen before are read only from the file buckets of this batch, and, when the batch
-    names few files, only for those files: rows are written sorted by file and line, so Parquet
-    min/max statistics let the scan skip row groups of other files.
+    Lines seen before are read only from the file buckets of this batch. New lines are dealt by
+    bucket before they are written, so a batch adds few files per bucket.
     """
     spark = batch.sparkSession
-    # read four times below (two small collects, the lookup join and the write), so it is
-    # computed once per micro-batch
+    # read three times below (the buckets, the lookup join and the write), so it is computed once
+    # per micro-batch
     batch = batch.withColumn("file_bucket", _file_bucket(buckets)).persist()
     try:
         # buckets present in the batch: at most ``buckets`` values
         present = sorted(r["file_bucket"] for r in batch.select("file_bucket").distinct().collect())
         if not present:
             return
-        # the distinct file names of one micro-batch (bounded by the batch), when there are few
-        files = [r["src_file"] for r in batch.select("src_file").distinct().limit(MAX_LOOKUP_FILES + 1).collect()]
         try:
             seen = spark.read.parquet(table_dir).where(F.col("file_bucket").isin(present))
-            if len(files) <= MAX_LOOKUP_FILES:
-                seen = seen.where(F.col("src_file").isin(sorted(files)))
             fresh = batch.join(seen.select("file_bucket", *LINE_KEY), ["file_bucket", *LINE_KEY], "left_anti")
         except AnalysisException as err:  # the table does not exist before the first batch
             if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
                 raise
             fresh = batch
         (
-            fresh.sortWithinPartitions("file_bucket", *LINE_KEY)
+            fresh.repartition("file_bucket")
+            .sortWithinPartitions("file_bucket", *LINE_KEY)
             .write.mode("append")
             .partitionBy("file_bucket")
             .parquet(table_dir)
@@ -126,8 +117,7 @@ def start_line_ingest(
     of those songs are left out of the table, which then holds the cleaned lines.
     """
 
-    # the flagged-song list is static: its size is checked once, when the stream starts
-    flagged = broadcast_if_small(unresolved_songs.select("song_id")) if unresolved_songs is not None else None
+    flagged = unresolved_songs.select("song_id") if unresolved_songs is not None else None
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
         batch = batch.persist()
@@ -176,7 +166,7 @@ def start_activity_stream(
     spark = stream.sparkSession
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB_PROVIDER:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    flagged = broadcast_if_small(unresolved_songs.select("song_id").distinct().withColumn("_unresolved", F.lit(True)))
+    flagged = unresolved_songs.select("song_id").distinct().withColumn("_unresolved", F.lit(True))
     cleaned = stream.where(valid_play_line()).join(flagged, "song_id", "left").where(F.col("_unresolved").isNull())
     if resend_horizon:
         cleaned = cleaned.withWatermark("landed_at", resend_horizon).dropDuplicatesWithinWatermark(["src_file", "line_no"])
