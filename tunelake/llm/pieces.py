@@ -1,10 +1,10 @@
 """SentencePiece encoding and decoding with a relational lattice.
 
-Texts are dealt into buckets, and every distinct word of a bucket is encoded once. The substrings of a
-word are joined with the piece table; the matches are the edges of the word's lattice, and a fold over
-them finds the path with the highest sum of piece scores (Viterbi). The words of a bucket and its
-texts then meet again, without another shuffle. Characters without a piece become byte pieces, so
-decoding gives back every text; only the mark for blanks itself, U+2581, comes back as a blank.
+Every distinct word of the corpus is encoded once. The substrings of a word are joined with the piece
+table; the matches are the edges of the word's lattice, and a fold over them finds the path with the
+highest sum of piece scores (Viterbi). Texts are dealt into buckets, and each bucket gets the encoded
+words that occur in it. Characters without a piece become byte pieces, so decoding gives back every
+text; only the mark for blanks itself, U+2581, comes back as a blank.
 """
 
 from __future__ import annotations
@@ -23,12 +23,15 @@ from tunelake.sources.tables import read_table
 #: The mark that stands for a blank.
 BLANK = "▁"
 
-#: A word with the blanks before it. No piece reaches over such a border. Runs of over 256 characters
-#: without a blank, and of over 16 blanks, are encoded in parts of that length.
-WORD = f"{BLANK}{{0,16}}[^{BLANK}\\n]{{1,256}}|{BLANK}{{1,16}}|\\n"
+#: Characters up to U+00BF that are no ASCII letters, and dashes, quotes and dots. Others count as letters.
+_SIGNS = "\\x00-\\x09\\x0b-@\\[-`{-\u00bf\u2010-\u2027"
 
-#: Text of one bucket, on average. The lattices of its words must fit into a task's memory.
-BUCKET_BYTES = 4 << 20
+#: A run of letters or of signs, with the blanks before it. No piece reaches over such a border. Runs of
+#: over 256 characters, and of over 16 blanks, are encoded in parts of that length.
+WORD = f"{BLANK}{{0,16}}(?:[^{BLANK}\\n{_SIGNS}]{{1,256}}|[{_SIGNS}]{{1,256}})|{BLANK}{{1,16}}|\\n"
+
+#: Text of one bucket, on average. It must fit into a task's memory with the ids of its distinct words.
+BUCKET_BYTES = 16 << 20
 
 
 @dataclass
@@ -52,7 +55,7 @@ class PieceTable:
             raise ValueError(f"{path} rewrites texts before encoding; that is not supported")
         texts = [p.piece for p in model.pieces]
         scores = {i: p.score for i, p in enumerate(model.pieces) if p.type == p.NORMAL}
-        if any(re.search(f"[^{BLANK}]{BLANK}|\\n", texts[i]) for i in scores):
+        if any("\n" in texts[i] or not re.fullmatch(WORD, texts[i]) for i in scores):
             raise ValueError(f"{path} has pieces that reach over words")
         return cls(texts, scores, [processor.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
 
@@ -71,7 +74,7 @@ class PieceTable:
 
 
 def _lattice_edges(words: DataFrame, pieces: PieceTable) -> DataFrame:
-    """(bucket, word, first_id, start, end, id, score) of every piece found in a word.
+    """(word, first_bucket, start, end, id, score) of every piece found in a word.
 
     A character without a piece has an edge of its own, whose id is -1 less its code point.
     """
@@ -87,9 +90,8 @@ def _lattice_edges(words: DataFrame, pieces: PieceTable) -> DataFrame:
         spans.join(table, F.col("span") == F.col("piece"), "left")
         .filter("id is not null or length = 1")
         .select(
-            "bucket",
             "word",
-            "first_id",
+            "first_bucket",
             "start",
             (F.col("start") + F.col("length")).alias("end"),
             F.coalesce("id", -1 - F.ascii("span")).alias("id"),
@@ -138,43 +140,48 @@ def encode(docs: DataFrame, pieces: PieceTable, id_col: str = "doc_id", text_col
     id_col, text_col = F.col(f"`{id_col}`"), F.col(f"`{text_col}`")
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     buckets = size // BUCKET_BYTES + 1
-    dealt = docs.select(
-        F.pmod(F.xxhash64(id_col, text_col), F.lit(buckets)).cast("int").alias("bucket"), id_col.alias("id"), text_col.alias("text")
-    ).repartitionById(buckets, F.col("bucket"))
+    bucket = F.coalesce(F.pmod(F.xxhash64(id_col, text_col), F.lit(buckets)).cast("int"), F.lit(0))  # never null
+    dealt = docs.select(bucket.alias("bucket"), id_col.alias("id"), text_col.alias("text")).repartitionById(buckets, F.col("bucket"))
     marked = F.concat(F.lit(BLANK), F.translate("text", " ", BLANK))
-    # words keep the id of a text they are in: both uses of the dealt texts so read the same
-    # columns, and Spark shuffles the texts once
+    # The two filters drop nothing. They keep a column in use, so that both readers of the dealt texts,
+    # and both of the words, ask for the same columns and Spark shuffles each of them once.
     words = (
         dealt.select("bucket", "id", F.explode(F.regexp_extract_all(marked, F.lit(WORD), F.lit(0))).alias("word"))
         .groupBy("bucket", "word")
         .agg(F.min("id").alias("first_id"))
+        .filter("first_id is null or bucket >= 0")
+        .select("bucket", "word")
+        .repartition(2 * buckets, "word")  # a fixed number: few words make many edges
     )
     edge = F.struct("end", "start", "id", "score")
     encoded = (
-        _lattice_edges(words, pieces)
-        .groupBy("bucket", "word", "first_id")
+        _lattice_edges(words.groupBy("word").agg(F.min("bucket").alias("first_bucket")), pieces)
+        .groupBy("word", "first_bucket")
         .agg(F.sort_array(F.collect_list(edge)).alias("edges"))
-        .select(F.col("bucket").alias("words_bucket"), "word", "first_id", _best_path(F.col("edges")).alias("ids"))
+        .select("word", "first_bucket", _best_path(F.col("edges")).alias("ids"))
     )
+    found = words.join(encoded, "word").filter("bucket >= first_bucket").select(F.col("bucket").alias("words_bucket"), "word", "ids")
+    known_words = found.repartitionById(buckets, F.col("words_bucket"))
     byte_ids, word = pieces.byte_ids, re.compile(WORD)
 
-    def spelled(ids: np.ndarray) -> list[int]:
-        return [j for i in ids for j in ([i] if i >= 0 else [byte_ids[b] for b in chr(-1 - i).encode()])]
+    def packed(ids: np.ndarray) -> bytes:
+        if ids.min() < 0:
+            ids = np.array([j for i in ids for j in ([i] if i >= 0 else [byte_ids[b] for b in chr(-1 - i).encode()])], np.int32)
+        return ids.tobytes()
 
     def assemble(texts: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
-        known = {w: i if i.min() >= 0 else np.array(spelled(i), np.int32) for w, i in zip(words["word"], words["ids"])}
-        none = np.empty(0, np.int32)
+        known = {w: packed(i) for w, i in zip(words["word"], words["ids"])}
 
         def ids(text: str | None) -> np.ndarray | None:
             if text is None:
                 return None
             parts = word.findall(BLANK + text.replace(" ", BLANK)) if text else []
-            return np.concatenate([known[p] for p in parts]) if parts else none
+            return np.frombuffer(b"".join(map(known.__getitem__, parts)), np.int32)
 
         return pd.DataFrame({"id": texts["id"], "ids": [ids(t) for t in texts["text"]]})
 
     kind = dealt.schema["id"].dataType.simpleString()
-    return dealt.groupBy("bucket").cogroup(encoded.groupBy("words_bucket")).applyInPandas(assemble, f"id {kind}, ids array<int>")
+    return dealt.groupBy("bucket").cogroup(known_words.groupBy("words_bucket")).applyInPandas(assemble, f"id {kind}, ids array<int>")
 
 
 def decoded(ids: Column, pieces: PieceTable) -> Column:
@@ -183,7 +190,7 @@ def decoded(ids: Column, pieces: PieceTable) -> Column:
 
     @F.pandas_udf("string")
     def text(all_ids: pd.Series) -> pd.Series:
-        join = lambda ids: b"".join([meaning[i] for i in ids]).decode("utf-8", "replace").removeprefix(" ")
+        join = lambda ids: b"".join(map(meaning.__getitem__, ids.tolist())).decode("utf-8", "replace").removeprefix(" ")
         return all_ids.map(lambda ids: None if ids is None else join(ids))
 
     return text(ids)
