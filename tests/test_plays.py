@@ -17,6 +17,7 @@ CASES = [
     (plays.top_songs, plays.TOP_SONGS_SQL),
     (plays.activity_summary, plays.ACTIVITY_SUMMARY_SQL),
     (plays.activity_quantiles_exact, plays.ACTIVITY_QUANTILES_EXACT_SQL),
+    (plays.activity_quantiles_filtered, plays.ACTIVITY_QUANTILES_FILTERED_SQL),
     (plays.distinct_listeners_songs, plays.DISTINCT_LISTENERS_SONGS_SQL),
     (plays.activity_exports, plays.ACTIVITY_EXPORTS_SQL),
     (plays.activity_filter, plays.ACTIVITY_FILTER_SQL),

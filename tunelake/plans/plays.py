@@ -135,6 +135,21 @@ FROM ranked JOIN (VALUES (0.0), (0.25), (0.5), (0.75), (1.0)) ps(p)
   ON r = greatest(1, ceil(ps.p * n))
 """
 
+ACTIVITY_QUANTILES_FILTERED_SQL = CLEANED_PLAYS_CTE + """,
+measures AS (
+    SELECT 'user' AS entity, 'song_count' AS measure, count(*) AS value FROM active GROUP BY user_id
+    UNION ALL
+    SELECT 'song', 'user_count', count(*) FROM active GROUP BY song_id
+),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY entity ORDER BY value) AS r, count(*) OVER (PARTITION BY entity) AS n
+    FROM measures
+)
+SELECT entity, measure, ps.p::DOUBLE AS p, value::BIGINT AS value
+FROM ranked JOIN (VALUES (0.0), (0.25), (0.5), (0.75), (1.0)) ps(p)
+  ON r = greatest(1, ceil(ps.p * n))
+"""
+
 DISTINCT_LISTENERS_SONGS_SQL = CLEANED_PLAYS_CTE + """
 SELECT 'cleaned' AS stage, count(*) AS rows, count(DISTINCT user_id) AS users, count(DISTINCT song_id) AS songs FROM cleaned
 UNION ALL
@@ -353,6 +368,13 @@ def activity_quantiles_exact(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def activity_quantiles_filtered(spark: SparkSession, root: str) -> DataFrame:
+    """Exact five-number summary of lines per listener and per song after the activity filter."""
+    active = act.activity_filter(cleaned_plays(spark, root, materialize=True))
+    lines = activity_measures(active).filter("measure in ('song_count', 'user_count')")
+    return exact_quantiles(lines, ["entity", "measure"], "value", "id")
+
+
 def activity_quantiles_approx(spark: SparkSession, root: str, relative_error: float = 0.05) -> DataFrame:
     """Approximate five-number summary with at most ``relative_error`` rank error."""
     return approx_quantiles(
