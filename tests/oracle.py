@@ -13,7 +13,7 @@ import pandas as pd
 
 TABLES = (
     "taste_plays", "mismatch_log", "accepted_log", "track_features",
-    "genre_labels", "feature_attributes", "file_listing",
+    "genre_labels", "feature_attributes", "file_listing", "feature_lines",
 )
 
 

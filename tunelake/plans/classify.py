@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunelake.functions.randomness import uniform
-from tunelake.operators.features import assemble, fit_feature_scaling
+from tunelake.operators.features import apply_std_scaler, assemble, fit_feature_scaling, fit_std_scaler
 from tunelake.operators.metrics import (
     apply_threshold,
     auroc,
@@ -31,8 +31,11 @@ from tunelake.operators.models import (
 from tunelake.operators.sampling import band_copies, downsample, expand_copies, stratified_split, upsample_copies
 from tunelake.plans.genres import genre_index, labelled_features_export
 from tunelake.plans.splits import scaled_binary_split
-from tunelake.session import run_dir, shared_dir
+from tunelake.plans.tracks import track_features
+from tunelake.session import materialized, run_dir, shared_dir
 from tunelake.sources.features import MODEL_FEATURES
+from tunelake.sources.labels import single_labels
+from tunelake.sources.tables import read_table
 
 THRESHOLDS = (0.1, 0.5)
 
@@ -213,3 +216,29 @@ def multiclass_per_class_metrics(spark: SparkSession, root: str, seed: int = SEE
     """Support, precision, recall and F1 of each genre for each multiclass model."""
     per_class = per_class_metrics(multiclass_predictions(spark, root, seed), "actual", "predicted", ["model"])
     return per_class.select("model", F.col("cls").alias("genre"), "support", "precision", "recall", "f1")
+
+
+def missing_genre_predictions(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
+    """Genre and its probability for every track with features but without a single genre label.
+
+    A random forest learns from the labelled tracks; features are divided by their deviation over
+    those. Both results are null for a track with a missing model feature.
+    """
+    from pyspark.ml.functions import vector_to_array
+
+    tracks = track_features(spark, root).select("track_id", *MODEL_FEATURES)
+    labels = single_labels(read_table(spark, root, "genre_labels")).select(F.col("TRACK_ID").alias("track_id"), "GENRE_LABEL")
+    known = materialized(tracks.join(labels, "track_id", "left"))
+    training = known.filter("GENRE_LABEL is not null").dropna(subset=MODEL_FEATURES)
+    stds = fit_std_scaler(training, MODEL_FEATURES)
+    codes = materialized(genre_index(training).select("GENRE_LABEL", "code"))
+    train = assemble(apply_std_scaler(training.join(F.broadcast(codes), "GENRE_LABEL"), stds), MODEL_FEATURES)
+    model = fit_all({"forest": multiclass_classifiers(seed=seed)["forest"]}, train)["forest"]
+
+    unlabelled = known.filter("GENRE_LABEL is null").drop("GENRE_LABEL")
+    complete = assemble(apply_std_scaler(unlabelled.dropna(subset=MODEL_FEATURES), stds), MODEL_FEATURES)
+    best = model.transform(complete).select(
+        "track_id", F.col("prediction").cast("int").alias("code"), F.array_max(vector_to_array("probability")).alias("probability")
+    )
+    named = best.join(F.broadcast(codes), "code").select("track_id", F.col("GENRE_LABEL").alias("genre"), "probability")
+    return unlabelled.select("track_id").join(named, "track_id", "left").select("track_id", "genre", "probability")

@@ -18,6 +18,7 @@ from tunelake.operators.cleaning import (
     valid_lines,
 )
 from tunelake.operators.profile import approx_quantiles, describe_columns, distinct_counts, exact_quantiles
+from tunelake.plans.matches import unresolved_mismatches
 from tunelake.session import materialized, run_dir
 from tunelake.sources.csv_files import read_csv_with_header, write_csv
 from tunelake.sources.tables import read_table
@@ -448,3 +449,31 @@ def listener_retention(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(F.col("day") == F.col("first_day")).alias("new_listeners"),
         F.count_if(F.col("day") > F.col("first_day")).alias("returning_listeners"),
     )
+
+
+MISMATCH_PLAY_LOSS_SQL = CLEANED_PLAYS_CTE + """,
+flagged AS (
+    SELECT substring(line, 9, 18) AS song_id, count(DISTINCT substring(line, 28, 18)) AS tracks
+    FROM mismatch_log WHERE starts_with(line, 'ERROR: ') GROUP BY 1
+)
+SELECT f.song_id, f.tracks, count(v.line_no) AS lines, count(DISTINCT v.user_id) AS listeners,
+       coalesce(sum(v.plays), 0)::BIGINT AS plays
+FROM flagged f JOIN unresolved USING (song_id) LEFT JOIN valid v ON v.song_id = f.song_id
+GROUP BY f.song_id, f.tracks
+"""
+
+
+def mismatch_play_loss(spark: SparkSession, root: str) -> DataFrame:
+    """Listening that each unresolved track mismatch removes from the cleaned log: ``song_id``, its
+    flagged ``tracks``, and the ``lines``, ``listeners`` and ``plays`` lost (0 if nobody played it)."""
+    songs = unresolved_mismatches(spark, root).groupBy("song_id").agg(F.countDistinct("track_id").alias("tracks"))
+    lines = valid_lines(read_table(spark, root, "taste_plays"))
+    per_listener = (
+        lines.join(songs.select("song_id"), "song_id", "left_semi")
+        .groupBy("song_id", "user_id")
+        .agg(F.count("*").alias("lines"), F.sum("plays").alias("plays"))
+    )
+    lost = per_listener.groupBy("song_id").agg(
+        F.sum("lines").alias("lines"), F.count("*").alias("listeners"), F.sum("plays").alias("plays")
+    )
+    return songs.join(lost, "song_id", "left").na.fill(0)

@@ -25,13 +25,18 @@ def read_delimited(
 ) -> DataFrame:
     """Read delimited text (gzip is detected from the file names) under a fixed schema.
 
-    Values are kept exactly: no blanks are trimmed. Gzipped files cannot be split, so each is
-    one task; repartition after the scan when files are few and large.
+    Values are kept exactly: no blanks are trimmed, an empty field is null and a quoted one may
+    be empty or hold separators, doubled quotes and line breaks. Lines end with a line feed. Each file is one task;
+    repartition after the scan when files are few and large.
     """
     return (
         spark.read.schema(schema)
         .option("sep", sep)
         .option("header", header)
+        .option("multiLine", True)
+        .option("lineSep", "\n")  # otherwise guessed from the first line breaks, also those inside values
+        .option("escape", '"')
+        .option("nullValue", "\0")  # only an empty field is null, no text is
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "PERMISSIVE")
@@ -39,6 +44,20 @@ def read_delimited(
     )
 
 
+def write_delimited(df: DataFrame, path: str, sep: str = "\t") -> None:
+    """Write ``df`` to the new folder ``path`` as gzipped text without a header, in the form that
+    :func:`read_delimited` reads back exactly."""
+    (
+        df.write.option("sep", sep)
+        .option("header", False)
+        .option("compression", "gzip")
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
+
+
 def read_play_files(spark: SparkSession, path: str) -> DataFrame:
     """Landed play files as ``user_id, song_id, plays``."""
     return read_delimited(spark, path, PLAY_FILE_SCHEMA)
@@ -74,6 +93,7 @@ def read_csv_with_header(
     reader = (
         spark.read.option("header", True)
         .option("multiLine", True)
+        .option("lineSep", "\n")  # otherwise guessed from the first line breaks, also those inside values
         .option("escape", '"')
         .option("nullValue", "\0")  # only an empty field is null, no text is
         .option("ignoreLeadingWhiteSpace", False)

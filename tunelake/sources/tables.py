@@ -13,6 +13,7 @@ MUSIC_TABLES = (
     "genre_labels",
     "feature_attributes",
     "file_listing",
+    "feature_lines",
 )
 
 
