@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,7 +21,14 @@ def frame(spark, rows):
 def near_lines(a, b):
     if a == b:
         return True
-    if min(len(a), len(b)) < lines.MIN_WORDS or abs(len(a) - len(b)) > 1:
+    if min(len(a), len(b)) >= lines.MIN_WORDS:
+        return one_edit_apart(a, b)
+    a, b = " ".join(a), " ".join(b)
+    return min(len(a), len(b)) >= lines.MIN_CHARACTERS and re.findall(r"\d+", a) == re.findall(r"\d+", b) and one_edit_apart(a, b)
+
+
+def one_edit_apart(a, b):
+    if abs(len(a) - len(b)) > 1:
         return False
     if len(a) == len(b):
         return sum(x != y for x, y in zip(a, b)) <= 1
@@ -59,6 +67,26 @@ def test_repeated_lines_equal_brute_force(spark):
     assert lines.without_repeated_lines(df.limit(0)).count() == 0
 
 
+def test_short_lines_repeat_if_one_character_differs(spark):
+    again = [
+        ("The thertion.", "The, thertion."),
+        ("one two three four five six seven", "one two three four five six sev en"),
+        ("今天的天气非常好我们去公园散步吧", "今天的天气非常好我们去公园散步"),
+        ("𝒜𝒷𝒸 is a script", "𝒜𝒷𝒹 is a script"),
+        ("Page 12 of it", "Page 12 of it."),
+    ]
+    other = [
+        ("The red house", "The old house"),
+        ("Signed 2021-01-03", "Signed 2021-01-04"),
+        ("It cost 12.5", "It cost 125"),
+        ("Yes.", "Yet."),
+        ("{", "}"),
+        ("a b c d e f g h", "abcdefgh"),
+    ]
+    df = frame(spark, [(i, "\n".join(pair)) for i, pair in enumerate(again + other)])
+    assert {tuple(r) for r in lines.repeated_lines(df).collect()} == {(i, 1) for i in range(len(again))}
+
+
 def test_near_duplicate_classes_equal_brute_force(spark):
     rng = random.Random(5)
     base = [[f"w{rng.randrange(400)}" for _ in range(rng.choice([4, 40, 80]))] for _ in range(8)]
