@@ -23,13 +23,18 @@ Search = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], list[tuple[n
 
 def usable_vectors(df: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     """(id, vec) of the rows whose vector is neither null nor empty and has finite parts only."""
-    finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
     vec = F.col(f"`{vector_col}`").cast("array<double>")
     return df.select(F.col(f"`{id_col}`").cast("long").alias("id"), vec.alias("vec")).filter(
-        F.col("id").isNotNull() & (F.size("vec") > 0) & F.forall("vec", finite)
+        F.col("id").isNotNull() & is_usable("vec")
     )
 
 
+def is_usable(vector_col: str) -> Column:
+    """Whether a vector is neither null nor empty and has finite parts only."""
+    finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
+    return (F.size(vector_col) > 0) & F.forall(vector_col, finite)
+
+
 def best_first(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
     """Positions of the ``k`` highest scores, equal scores by ascending id."""
     if len(scores) > k:
