@@ -10,6 +10,7 @@ of the ids.
 from __future__ import annotations
 
 import base64
+import hashlib
 import heapq
 import os
 from array import array
@@ -27,11 +28,11 @@ from tunelake.sources.tables import read_table
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Characters of the texts whose new words are merged together.
-BLOCK_CHARS = 8 << 20
+BLOCK_CHARS = 4 << 20
 
 #: Characters of words in one replay, and words that a task remembers from one block to the next.
-REPLAY_CHARS = 4 << 20
-REMEMBERED = 500_000
+REPLAY_CHARS = 1 << 20
+REMEMBERED = 250_000
 
 #: From so many places on, a merge is applied to all of them at once.
 MANY_PLACES = 32
@@ -59,9 +60,9 @@ class MergeReplay:
 
     def __init__(self, ranks: dict[bytes, int], pairs: dict[int, int]):
         self.ranks, self.pairs = ranks, pairs
-        self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)])
+        self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         first = [[pairs.get(int(a) << 32 | int(b), -1) for b in self.byte_ids] for a in self.byte_ids]
-        self.byte_pairs = np.array(first).ravel()
+        self.byte_pairs = np.array(first, np.int32).ravel()
         keys, merged = np.fromiter(pairs, np.int64, len(pairs)), np.fromiter(pairs.values(), np.int64, len(pairs))
         left, right = keys >> 32, keys & 0xFFFFFFFF
         self.splits = _grouped(merged, left, right)
@@ -89,7 +90,7 @@ class MergeReplay:
             return []
         raw = [word.encode() for word in words]
         ends = np.cumsum([len(word) + 1 for word in raw]) - 1  # each word is followed by a border
-        text = np.frombuffer(b"\0".join(raw) + b"\0", np.uint8).astype(np.int64)
+        text = np.frombuffer(b"\0".join(raw) + b"\0", np.uint8).astype(np.int32)
         tokens = self.byte_ids[text]
         tokens[ends] = -1
         pairs = self.byte_pairs[text * 256 + np.roll(text, -1)]
@@ -202,7 +203,7 @@ class TextEncoder:
     def __init__(self, replay: MergeReplay):
         self.replay, self.split = replay, regex.compile(SPLIT)
         self.words: dict[str, bytes] = {}
-        self.parts: dict[str, bytes | None] = {}
+        self.parts: dict[str, bytes | None] = {}  # what may follow a blank, encoded with the blank
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of every text as little-endian 32-bit numbers.
@@ -213,20 +214,31 @@ class TextEncoder:
         """
         if len(self.words) + len(self.parts) > REMEMBERED:
             self.words, self.parts = {}, {}
-        divided = [text.split(" ") for text in texts]
-        new = {part for parts in divided for part in parts[1:]} - self.parts.keys()
-        split = {part: self.split.findall(" " + part) for part in new if part and part == part.strip()}
-        self._learn(split.values())
-        self.parts.update((part, self._joined(split[part]) if part in split else None) for part in new)
+        self._learn_parts({part for text in texts for part in text.split(" ")[1:]} - self.parts.keys())
         heads, tails = [], []
-        for text, parts in zip(texts, divided):
-            tail = [self.parts[part] for part in parts[1:]]
-            whole = None in tail or parts[0] != parts[0].rstrip()
-            heads.append(self.split.findall(text if whole else parts[0]))
+        for text in texts:
+            head, *parts = text.split(" ")
+            tail = [self.parts[part] for part in parts]
+            whole = None in tail or head != head.rstrip()
+            heads.append(self.split.findall(text if whole else head))
             tails.append(b"" if whole else b"".join(tail))
         self._learn(heads)
         return [self._joined(head) + tail for head, tail in zip(heads, tails)]
 
+    def _learn_parts(self, new: set[str]) -> None:
+        several = {}
+        for part in new:
+            if not part or part != part.strip():
+                self.parts[part] = None
+            elif not part.isalpha():
+                first, *rest = self.split.findall(" " + part)
+                several[part] = first[1:], rest
+        words = {part for part in new if part.isalpha()} | {first for first, _ in several.values()}
+        encoded = self.replay.encode(" " + word for word in words - self.parts.keys())
+        self.parts.update((word[1:], ids) for word, ids in encoded.items())
+        self._learn(rest for _, rest in several.values())
+        self.parts.update((part, self.parts[first] + self._joined(rest)) for part, (first, rest) in several.items())
+
     def _learn(self, lists: Iterable[list[str]]) -> None:
         self.words.update(self.replay.encode({word for words in lists for word in words} - self.words.keys()))
 
@@ -268,14 +280,17 @@ def decoded(ids: Column, ranks: dict[bytes, int]) -> Column:
     return join(ids)
 
 
-def packed(ids: Column) -> Column:
-    """Token ids as little-endian unsigned 32-bit numbers in a row; null for null."""
+def digests(ids: Column, ranks: dict[bytes, int]) -> Column:
+    """SHA-256 of the ids as little-endian unsigned 32-bit numbers (``ids``) and of their bytes (``text``)."""
+    tokens = {rank: token for token, rank in ranks.items()}
 
-    @F.pandas_udf("binary")
-    def pack(all_ids: pd.Series) -> pd.Series:
-        return all_ids.map(lambda ids: None if ids is None else ids.astype("<u4").tobytes())
+    @F.pandas_udf("ids string, text string")
+    def hashed(all_ids: pd.Series) -> pd.DataFrame:
+        text = lambda ids: hashlib.sha256(b"".join(map(tokens.__getitem__, ids.tolist()))).hexdigest()
+        packed = lambda ids: hashlib.sha256(ids.astype("<u4").tobytes()).hexdigest()
+        return pd.DataFrame({"ids": all_ids.map(packed), "text": all_ids.map(text)})
 
-    return pack(ids)
+    return hashed(ids)
 
 
 def document_tokens(spark: SparkSession, root: str, ranks_path: str | None = None) -> DataFrame:
@@ -286,9 +301,6 @@ def document_tokens(spark: SparkSession, root: str, ranks_path: str | None = Non
     """
     ranks = read_ranks(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     tokens = encode(read_table(spark, root, "documents"), ranks)
-    return tokens.select(
-        F.col("id").alias("doc_id"),
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(packed(F.col("ids")), 256).alias("ids_sha256"),
-        F.sha2(decoded(F.col("ids"), ranks), 256).alias("decoded_sha256"),
+    return tokens.select("id", F.size("ids").cast("long").alias("n_tokens"), digests(F.col("ids"), ranks).alias("sha256")).select(
+        F.col("id").alias("doc_id"), "n_tokens", F.col("sha256.ids").alias("ids_sha256"), F.col("sha256.text").alias("decoded_sha256")
     )
