@@ -218,7 +218,7 @@ class TextEncoder:
         heads, tails = [], []
         for text in texts:
             head, *parts = text.split(" ")
-            tail = [self.parts[part] for part in parts]
+            tail = list(map(self.parts.__getitem__, parts))
             whole = None in tail or head != head.rstrip()
             heads.append(self.split.findall(text if whole else head))
             tails.append(b"" if whole else b"".join(tail))
