@@ -55,7 +55,7 @@ def test_activity_filter_thresholds_are_strict_and_run_once(spark):
 def test_exact_quantiles_smallest_value_covering_share(spark):
     values = [5, 1, 1, 9, 3, 3, 3, 7]
     df = spark.createDataFrame([("g", f"k{i}", v) for i, v in enumerate(values)], "g string, key string, v long")
-    got = {r.p: r.value for r in exact_quantiles(df, ["g"], "v", "key").collect()}
+    got = {r.p: r.value for r in exact_quantiles(df, ["g"], "v").collect()}
     ordered = sorted(values)
     for p, v in got.items():
         want = ordered[max(1, math.ceil(p * len(values))) - 1]

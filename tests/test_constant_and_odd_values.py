@@ -46,5 +46,5 @@ def test_empty_split_counts_zero(spark):
 def test_feature_without_values_keeps_its_auroc_row(spark):
     rows = [("f", 1, 0.9, "a"), ("f", 0, 0.1, "b"), ("g", 1, None, "a"), ("g", 0, None, "b")]
     df = spark.createDataFrame(rows, "feature string, y int, s double, k string")
-    found = {r.feature: (r.positives, r.negatives, r.auroc) for r in auroc(df, "y", "s", "k", ["feature"]).collect()}
+    found = {r.feature: (r.positives, r.negatives, r.auroc) for r in auroc(df, "y", "s", ["feature"]).collect()}
     assert found == {"f": (1, 1, 1.0), "g": (0, 0, None)}

@@ -53,7 +53,7 @@ def test_auroc_matches_brute_force_with_ties(spark, seed):
     rnd = random.Random(seed)
     rows = [(rnd.random() < 0.3 and 1 or 0, float(rnd.randint(0, 6))) for _ in range(300)]
     df = spark.createDataFrame([(f"k{i:04d}", y, s) for i, (y, s) in enumerate(rows)], "key string, label int, score double")
-    got = auroc(df, "label", "score", "key").head()
+    got = auroc(df, "label", "score").head()
     assert got.auroc == pytest.approx(brute_auroc(rows), abs=1e-12)
 
 
@@ -68,12 +68,12 @@ def test_auroc_matches_spark_evaluator(spark):
     df = spark.createDataFrame(rows, "key string, label double, score double")
     vec = spark.createDataFrame([(y, Vectors.dense([1 - s, s])) for _, y, s in rows], ["label", "raw"])
     expected = BinaryClassificationEvaluator(rawPredictionCol="raw", numBins=0).evaluate(vec)
-    assert auroc(df, "label", "score", "key").head().auroc == pytest.approx(expected, abs=1e-12)
+    assert auroc(df, "label", "score").head().auroc == pytest.approx(expected, abs=1e-12)
 
 
 def test_auroc_single_class_is_null(spark):
     df = spark.createDataFrame([("a", 1, 0.2), ("b", 1, 0.4)], "key string, label int, score double")
-    assert auroc(df, "label", "score", "key").head().auroc is None
+    assert auroc(df, "label", "score").head().auroc is None
 
 
 def test_multiclass_never_predicted_class_and_zero_cells(spark):

@@ -1,7 +1,7 @@
 """Classification and ranking quality, computed as distributed aggregations.
 
-Nothing here collects predictions: confusion counts are one aggregation, AUROC is a rank sum
-over a range-partitioned sort, and ranking metrics join recommendations with relevant items.
+Nothing here collects predictions: confusion counts are one aggregation, AUROC is a sum
+over distinct scores, and ranking metrics join recommendations with relevant items.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunelake.operators.ranking import rank_within_groups
+from tunelake.operators.ranking import with_running_total
 
 
 def safe_ratio(num: Column, den: Column) -> Column:
@@ -23,49 +23,28 @@ def harmonic_mean(a: Column, b: Column) -> Column:
     return safe_ratio(F.lit(2.0) * a * b, a + b)
 
 
-def auroc(
-    df: DataFrame,
-    label: str,
-    score: str,
-    key: str,
-    groups: Sequence[str] = (),
-) -> DataFrame:
+def auroc(df: DataFrame, label: str, score: str, groups: Sequence[str] = ()) -> DataFrame:
     """Area under the ROC curve per group, with tied scores counting half.
 
     With P positives and N negatives it equals ``sum over scores s of p_s * (negatives below s
-    + n_s / 2) / (P * N)``, computed as the Mann-Whitney rank sum: rows are ranked by score
-    (``key`` breaks ties so ranks are a permutation), the ranks of a tied score are averaged,
-    and positives' average ranks are summed. Returns ``groups..., positives, negatives, auroc``
+    + n_s / 2) / (P * N)``. Rows are counted per score first; only the distinct scores are put in
+    order, for a running total of the negatives. Returns ``groups..., positives, negatives, auroc``
     with auroc null when either class is empty. Rows with a null score or label are skipped; a
     group that has no others keeps its row, with no positives or negatives.
     """
     groups = list(groups)
-    rows = df.where(F.col(score).isNotNull() & F.col(label).isNotNull())
-    ranked = rank_within_groups(rows, groups, [F.col(score).asc(), F.col(key).asc()], rank_col="_r")
-    per_score = ranked.groupBy(*groups, score).agg(
-        F.avg("_r").alias("_mid"),
-        F.sum(F.col(label).cast("long")).alias("_p"),
-        F.count(F.lit(1)).alias("_c"),
+    usable = F.col(score).isNotNull() & F.col(label).isNotNull()
+    positive = F.col(label).cast("long")
+    per_score = df.groupBy(*groups, F.when(usable, F.col(score)).alias("_score")).agg(
+        F.coalesce(F.sum(F.when(usable, positive)), F.lit(0)).alias("_p"),
+        F.coalesce(F.sum(F.when(usable, 1 - positive)), F.lit(0)).alias("_n"),
     )
-    totals = per_score.groupBy(*groups).agg(
-        F.sum(F.col("_p") * F.col("_mid")).alias("_s"),
-        F.sum("_p").alias("positives"),
-        (F.sum("_c") - F.sum("_p")).alias("negatives"),
-    )
-    p = F.col("positives").cast("double")
-    n = F.col("negatives").cast("double")
-    value = (F.col("_s") - p * (p + 1) / 2) / (p * n)
-    result = totals.select(
-        *groups,
-        F.col("positives").cast("long").alias("positives"),
-        F.col("negatives").cast("long").alias("negatives"),
-        F.when((p > 0) & (n > 0), value).alias("auroc"),
-    )
-    if not groups:
-        return result
-    usable = F.count_if(F.col(score).isNotNull() & F.col(label).isNotNull())
-    skipped = df.groupBy(*groups).agg(usable.alias("positives")).where("positives = 0")
-    return result.unionByName(skipped.withColumns({"negatives": F.lit(0).cast("long"), "auroc": F.lit(None).cast("double")}))
+    ordered = with_running_total(per_score, groups, [F.col("_score")], "_n", "_below")
+    # twice the number of pairs in which the positive wins; exact whatever the order of summing
+    wins = F.col("_p").cast("decimal(18,0)") * (2 * F.col("_below") + F.col("_n")).cast("decimal(19,0)")
+    p, n = F.sum("_p"), F.sum("_n")
+    area = F.try_divide(F.sum(wins).cast("double"), 2.0 * p * n)
+    return ordered.groupBy(*groups).agg(p.alias("positives"), n.alias("negatives"), area.alias("auroc"))
 
 
 def probability_of_one(probability: str = "probability") -> Column:

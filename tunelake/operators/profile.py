@@ -13,7 +13,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunelake.operators.ranking import rank_within_groups
+from tunelake.operators.selection import values_at_ranks
+from tunelake.session import materialized
 
 FIVE_NUMBER_PROBS = (0.0, 0.25, 0.5, 0.75, 1.0)
 
@@ -91,26 +92,20 @@ def _target_rank(p: float, n: Column) -> Column:
 
 
 def exact_quantiles(
-    df: DataFrame,
-    groups: Sequence[str],
-    value: str,
-    key: str,
-    probs: Sequence[float] = FIVE_NUMBER_PROBS,
+    df: DataFrame, groups: Sequence[str], value: str, probs: Sequence[float] = FIVE_NUMBER_PROBS
 ) -> DataFrame:
     """Per group and p, the smallest value v such that at least ``p*n`` of the n values are at
-    most v (p = 0 gives the minimum). Values come from the data and are never interpolated.
+    most v (p = 0 gives the minimum). Values come from the data and are never interpolated; nulls
+    don't count.
 
-    ``key`` must identify a row within its group. Rows are ranked with a range-partitioned sort,
-    so a large group is sorted by many tasks; only the rows at the target ranks are kept.
+    Equal values are counted first, and the counts are searched by histograms, so no rows are sorted.
     """
-    ranked = rank_within_groups(
-        df, groups, [F.col(value).asc(), F.col(key).asc()], rank_col="_r", size_col="_n"
-    )
-    targets = F.array(*[F.struct(F.lit(float(p)).alias("p"), _target_rank(p, F.col("_n")).alias("r")) for p in probs])
-    hits = F.filter(targets, lambda t: t["r"] == F.col("_r"))
-    return ranked.select(*groups, F.col(value).alias("value"), F.explode(hits).alias("_t")).select(
-        *groups, F.col("_t.p").alias("p"), "value"
-    )
+    counts = materialized(df.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_rows")), "quantiles/counts")
+    targets = lambda n: F.array_distinct(F.array(*(_target_rank(p, n) for p in probs)))
+    found = values_at_ranks(counts, groups, value, targets, rows="_rows")
+    wanted = F.array(*(F.struct(F.lit(float(p)).alias("p"), _target_rank(p, F.col("size")).alias("r")) for p in probs))
+    hits = F.explode(F.filter(wanted, lambda t: t["r"] == F.col("rank"))).alias("_t")
+    return found.select(*groups, "value", hits).select(*groups, F.col("_t.p").alias("p"), "value")
 
 
 def approx_quantiles(

@@ -5,7 +5,7 @@ values (a class label, a hot listener), sorts that whole group in a single task.
 range-partitioned on the full sort order instead, so the sort is spread evenly over tasks even
 when one group holds most rows. Each range partition is numbered locally, and the sizes of the
 partitions, a table with one row per partition, give the offsets that turn local numbers into
-global positions. The numbered rows are checkpointed, so positions stay fixed if a task or an
+global positions. The numbered rows are written once, so positions stay fixed if a task or an
 executor is lost and part of the plan is recomputed.
 """
 
@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunelake.session import shared_dir
+from tunelake.session import materialized
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
@@ -46,8 +46,7 @@ def ordered_positions(
     # Range bounds come from a sample of the shuffled input, whose order is not fixed, so a
     # recomputation could draw other bounds. The numbered rows are therefore written once to
     # the shared checkpoint folder; sizes and positions are both read from that copy.
-    shared_dir(df.sparkSession)
-    tagged = tagged.checkpoint(eager=True)
+    tagged = materialized(tagged, "positions")
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     # One row per range partition: a bounded table, so a single ordered window is cheap.
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
@@ -97,3 +96,25 @@ def rank_within_groups(
     if size_col:
         return out.withColumnRenamed("_size", size_col)
     return out.drop("_size")
+
+
+def with_running_total(df: DataFrame, groups: Sequence[str], order: Sequence[Column], amount: str, total: str) -> DataFrame:
+    """Add ``total``: the sum of ``amount`` over the rows of the group that come earlier in ``order``.
+
+    ``order`` must tell a group's rows apart. Rows are range-partitioned by group and order and summed
+    within each part; the sums of whole parts, a table of at most groups + partitions rows, are added.
+    """
+    ranged = df.repartitionByRange(*(F.col(g) for g in groups), *order).withColumn("_part", F.spark_partition_id())
+    # written once, since a recomputation could draw other range bounds
+    placed = materialized(ranged, "running_totals")
+    earlier = lambda window: window.rowsBetween(Window.unboundedPreceding, -1)
+    sums = placed.groupBy(*groups, "_part").agg(F.sum(amount).alias("_sum"))
+    offsets = sums.select(
+        *(F.col(g).alias(f"_of_{g}") for g in groups),
+        F.col("_part").alias("_of_part"),
+        F.sum("_sum").over(earlier(Window.partitionBy(*groups).orderBy("_part"))).alias("_offset"),
+    )
+    same = [F.col(g).eqNullSafe(F.col(f"_of_{g}")) for g in groups] + [F.col("_part") == F.col("_of_part")]
+    local = F.sum(amount).over(earlier(Window.partitionBy(*groups, "_part").orderBy(*order)))
+    summed = placed.withColumn("_local", local).join(offsets, same)
+    return summed.select(*df.columns, (F.coalesce("_offset", F.lit(0)) + F.coalesce("_local", F.lit(0))).alias(total))

@@ -1,9 +1,8 @@
 """Reproducible splits and resampling.
 
 Every random choice uses :func:`tunelake.functions.randomness.uniform` on a row key, so results
-do not depend on partitioning, row order or retries. Per-group ranks use the range-partitioned
-ranking of :mod:`tunelake.operators.ranking`, so a class holding most rows is still sorted by
-many tasks. Sizes that steer a draw (class sizes) are small per-class tables or, where a
+do not depend on partitioning, row order or retries. Class sizes are met exactly by selecting the
+draw at the cut (:mod:`tunelake.operators.selection`), without sorting a class. Sizes that steer a draw (class sizes) are small per-class tables or, where a
 single ratio is needed, numbers computed by one aggregation.
 """
 
@@ -24,6 +23,7 @@ from tunelake.functions.randomness import (
     uniform,
 )
 from tunelake.operators.ranking import rank_within_groups
+from tunelake.operators.selection import values_at_ranks
 
 
 def _dec(x: float | str | Decimal) -> Column:
@@ -40,13 +40,32 @@ def stratified_split(
 ) -> DataFrame:
     """Add ``is_train``: within each class of n rows, rows ordered by ``u(purpose, key)`` then
     ``key`` and numbered 1..n are training rows when their number is below ``n * fraction``
-    (exact decimal arithmetic), so a class gets ``ceil(n * fraction) - 1`` training rows."""
-    u = uniform(seed, purpose, key)
-    ranked = rank_within_groups(
-        df.withColumn("_u", u), [label], [F.col("_u").asc(), F.col(key).asc()], "_rank", "_n"
+    (exact decimal arithmetic), so a class gets ``ceil(n * fraction) - 1`` training rows.
+
+    No rows are ordered for that: the draw of each class's last training row is selected by
+    histograms, and every row is compared with it. ``key`` identifies a row in its class; rows that
+    repeat one go to the same side.
+    """
+    drawn = df.withColumn("_u", uniform(seed, purpose, key))
+    last = lambda n: F.array((F.ceil(n.cast("decimal(20,0)") * _dec(fraction)) - 1).cast("long"))
+    cuts = values_at_ranks(drawn, [label], "_u", last, bounds=(0.0, 1.0)).select(
+        F.col(label).alias("_class"), F.col("value").alias("_cut"), (F.col("rank") - F.col("below")).alias("_take"), "rows"
+    )
+    in_class = F.col(label).eqNullSafe(F.col("_class"))
+    shared = cuts.where("_take < rows")  # the last training row shares its draw with rows after it
+    if shared.isEmpty():
+        cuts = cuts.withColumn("_last", F.lit(None).cast(df.schema[key].dataType))
+    else:
+        keys = drawn.join(shared, [in_class, F.col("_u") == F.col("_cut")]).groupBy("_class").agg(
+            F.get(F.sort_array(F.collect_set(key)), F.first("_take").cast("int") - 1).alias("_last")
+        )
+        cuts = cuts.join(keys.withColumnRenamed("_class", "_same"), F.col("_class").eqNullSafe(F.col("_same")), "left")
+    before = (F.col("_u") < F.col("_cut")) | (
+        (F.col("_u") == F.col("_cut")) & (F.col("_last").isNull() | (F.col(key) <= F.col("_last")))
+    )
+    return drawn.join(cuts.select("_class", "_cut", "_last"), in_class, "left").select(
+        *df.columns, F.coalesce(before, F.lit(False)).alias("is_train")
     )
-    is_train = F.col("_rank").cast("decimal(20,0)") < F.col("_n").cast("decimal(20,0)") * _dec(fraction)
-    return ranked.withColumn("is_train", is_train).drop("_u", "_rank", "_n")
 
 
 def random_split(df: DataFrame, key: Column, seed: int = 42, fraction: float = 0.75, purpose: str = "split") -> DataFrame:

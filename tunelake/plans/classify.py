@@ -52,7 +52,7 @@ def binary_report(scored: DataFrame, thresholds=THRESHOLDS, groups=("model",)) -
     at = scored.withColumn("threshold", F.explode(F.array(*[F.lit(float(t)) for t in thresholds])))
     at = at.withColumn("prediction", apply_threshold(F.col("score"), F.col("threshold")))
     counts = with_binary_metrics(binary_confusion(at, "label", "prediction", groups + ["threshold"]))
-    areas = auroc(scored, "label", "score", "track_id", groups).select(*groups, "auroc")
+    areas = auroc(scored, "label", "score", groups).select(*groups, "auroc")
     return counts.join(F.broadcast(areas), groups).select(
         *groups, "threshold", "tp", "fp", "fn", "tn", "precision", "recall", "accuracy", "f1", "auroc"
     )

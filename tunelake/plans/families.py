@@ -145,4 +145,4 @@ def genre_signal_by_family(spark: SparkSession, root: str, seed: int = SEED) ->
     tests = parts[0]
     for part in parts[1:]:
         tests = tests.unionByName(part)
-    return report.join(auroc(materialized(tests), "label", "score", "track_id", ["family"]).select("family", "auroc"), "family", "left")
+    return report.join(auroc(materialized(tests), "label", "score", ["family"]).select("family", "auroc"), "family", "left")

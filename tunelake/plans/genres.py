@@ -184,7 +184,7 @@ def electronic_feature_auroc(spark: SparkSession, root: str) -> DataFrame:
         "label",
         F.inline(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("value")) for c in MOMENT_FEATURES])),
     )
-    return auroc(long, "label", "value", "track_id", groups=["feature"])
+    return auroc(long, "label", "value", groups=["feature"])
 
 
 def genre_index(labelled: DataFrame) -> DataFrame:

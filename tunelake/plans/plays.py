@@ -365,7 +365,7 @@ def activity_summary(spark: SparkSession, root: str) -> DataFrame:
 def activity_quantiles_exact(spark: SparkSession, root: str) -> DataFrame:
     """Exact five-number summary of the four activity measures."""
     return exact_quantiles(
-        activity_measures(cleaned_plays(spark, root, materialize=True)), ["entity", "measure"], "value", "id"
+        activity_measures(cleaned_plays(spark, root, materialize=True)), ["entity", "measure"], "value"
     )
 
 
@@ -373,7 +373,7 @@ def activity_quantiles_filtered(spark: SparkSession, root: str) -> DataFrame:
     """Exact five-number summary of lines per listener and per song after the activity filter."""
     active = act.activity_filter(cleaned_plays(spark, root, materialize=True))
     lines = activity_measures(active).filter("measure in ('song_count', 'user_count')")
-    return exact_quantiles(lines, ["entity", "measure"], "value", "id")
+    return exact_quantiles(lines, ["entity", "measure"], "value")
 
 
 def activity_quantiles_approx(spark: SparkSession, root: str, relative_error: float = 0.05) -> DataFrame:
@@ -406,7 +406,7 @@ def export_activity(lines: DataFrame, out: str) -> None:
     write_csv(act.song_popularity(lines).select("song_id", "play_count"), f"{out}/song_play_counts")
     write_csv(activity_summary_of(lines), f"{out}/activity_summary")
     write_csv(
-        exact_quantiles(activity_measures(lines), ["entity", "measure"], "value", "id"),
+        exact_quantiles(activity_measures(lines), ["entity", "measure"], "value"),
         f"{out}/activity_quantiles",
     )
 
