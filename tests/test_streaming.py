@@ -6,6 +6,11 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+
+from tunelake.operators.activity import user_activity
+from tunelake.operators.cleaning import valid_lines
+from tunelake.streaming import plays as streamed_plays
 from tunelake.streaming.plays import (
     LANDED_PLAY_SCHEMA,
     landed_play_stream,
@@ -22,6 +27,7 @@ S2 = "SO" + "B" * 16
 S3 = "SO" + "C" * 16  # flagged as unresolved below
 DAY1 = dt.datetime(2026, 1, 1, 8, 0)
 DAY3 = dt.datetime(2026, 1, 3, 8, 0)
+DAY0, DAY2 = DAY1 - dt.timedelta(days=1), DAY1 + dt.timedelta(days=1)
 
 
 def _deliver(spark, landing, name, rows):
@@ -76,7 +82,7 @@ def test_activity_stream_counts_each_line_once(spark):
     def run():
         start_activity_stream(
             landed_play_stream(spark, landing, max_files_per_trigger=1),
-            unresolved, os.path.join(work, "log"), os.path.join(work, "checkpoint"),
+            unresolved, os.path.join(work, "plays"), os.path.join(work, "log"), os.path.join(work, "checkpoint"),
         ).awaitTermination()
 
     _first(spark, landing)
@@ -120,20 +126,56 @@ def test_merge_finds_earlier_lines(spark):
     assert sorted(keys) == [("f1", 1), ("f1", 2), ("f1", 3), ("f2", 1)]
 
 
-def test_activity_stream_with_resend_horizon(spark):
-    work = tempfile.mkdtemp(prefix="horizon-")
-    landing = os.path.join(work, "landing")
+def _landed_out_of_order(spark, landing):
+    """Copies of a line that differ and land out of order (made up)."""
+    rows = [
+        [(U1, S1, 9, "f1", 1, DAY3), (U1, S3, 1, "f1", 2, DAY1), (U1, S1, 7, "f1", 3, DAY3)],
+        [(U1, S2, 5, "f1", 1, DAY2), (U1, S1, 4, "f1", 2, DAY3), (U2, S3, 7, "f1", 3, DAY1)],
+        [(U2, S1, 3, "f1", 1, DAY1), ("bad", S1, 1, "f1", 2, DAY0)],
+        [(U2, S2, 2, "f2", 1, DAY2), (U1, S2, 1, "f1", 1, DAY3)],
+    ]
+    for number, part in enumerate(rows):
+        spark.createDataFrame(part, LANDED_PLAY_SCHEMA).coalesce(1).write.parquet(os.path.join(landing, f"d{number}"))
+    return spark.createDataFrame([row for part in rows for row in part], LANDED_PLAY_SCHEMA)
+
+
+@pytest.mark.parametrize("per_trigger", [1, 4])
+def test_earliest_valid_copy_counts_whatever_arrives_first(spark, per_trigger):
+    work = tempfile.mkdtemp(prefix="order-")
+    path = lambda name: os.path.join(work, name)
+    raw = _landed_out_of_order(spark, path("landing"))
     unresolved = spark.createDataFrame([(S3,)], "song_id string")
-
-    def run():
-        start_activity_stream(
-            landed_play_stream(spark, landing, max_files_per_trigger=1),
-            unresolved, os.path.join(work, "log"), os.path.join(work, "checkpoint"), resend_horizon="30 days",
-        ).awaitTermination()
-
-    _first(spark, landing)
-    run()
-    _second(spark, landing)
-    run()
-    got = {r.user_id: (r.song_count, r.play_count) for r in read_activity(spark, os.path.join(work, "log")).collect()}
-    assert got == {U1: (2, 4), U2: (1, 4)}
+    stream = lambda: landed_play_stream(spark, path("landing"), max_files_per_trigger=per_trigger)
+    start_line_ingest(stream(), path("plays"), path("quarantine"), path("c1")).awaitTermination()
+    start_activity_stream(stream(), unresolved, path("lines"), path("log"), path("c2")).awaitTermination()
+
+    columns = ["src_file", "line_no", "user_id", "song_id", "plays", "first_landed_at"]
+    found = read_line_table(spark, path("plays")).select(columns).collect()
+    assert sorted(found) == sorted(valid_lines(raw, with_landing=True).select(columns).collect())
+    cleaned = valid_lines(raw).join(unresolved, "song_id", "left_anti")
+    found = read_line_table(spark, path("plays"), unresolved).select(columns[:5]).collect()
+    assert sorted(found) == sorted(cleaned.select(columns[:5]).collect()) and len(found) == 2
+    activity = user_activity(cleaned).select("user_id", "song_count", "play_count").collect()
+    assert sorted(read_activity(spark, path("log")).collect()) == sorted(activity)
+    assert [r["reason"] for r in read_line_table(spark, path("quarantine")).collect()] == ["user_id"]
+
+
+def test_repeated_batch_counts_nothing_twice(spark, monkeypatch):
+    work = tempfile.mkdtemp(prefix="repeat-")
+    path = lambda name: os.path.join(work, name)
+    _first(spark, path("landing"))
+    batch = spark.read.parquet(path("landing/d1"))
+    merges = []
+    monkeypatch.setattr(streamed_plays, "_start", lambda stream, merge, *_: merges.append(merge))
+    start_activity_stream(batch, spark.createDataFrame([(S3,)], "song_id string"), path("lines"), path("log"), path("c"))
+    for _ in range(2):
+        merges[0](batch, 0)
+    assert [tuple(r) for r in read_activity(spark, path("log")).collect()] == [(U1, 2, 4)]
+
+
+def test_streams_without_lines_give_empty_tables(spark):
+    work = tempfile.mkdtemp(prefix="empty-")
+    path = lambda name: os.path.join(work, name)
+    spark.createDataFrame([], LANDED_PLAY_SCHEMA).write.parquet(path("landing"))
+    start_line_ingest(landed_play_stream(spark, path("landing")), path("plays"), path("quarantine"), path("c")).awaitTermination()
+    assert read_line_table(spark, path("plays")).count() == 0

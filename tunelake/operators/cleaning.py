@@ -43,19 +43,13 @@ def valid_lines(raw: DataFrame, with_landing: bool = False) -> DataFrame:
     return collapse_copies(raw.where(valid_play_line()), extra_first=with_landing)
 
 
-def quarantined_lines(raw: DataFrame) -> DataFrame:
+def quarantined_lines(raw: DataFrame, with_landing: bool = False) -> DataFrame:
     """Distinct lines that fail validation, with the first rule each one breaks (values of the
     earliest failing copy; copies are combined on the map side as in :func:`collapse_copies`)."""
     bad = raw.withColumn("reason", play_failure_reason()).where(F.col("reason").isNotNull())
     first = F.min(F.struct("landed_at", "user_id", "song_id", "plays", "reason")).alias("_first")
-    return bad.groupBy(*LINE_KEY).agg(first).select(
-        "src_file",
-        "line_no",
-        "_first.user_id",
-        "_first.song_id",
-        "_first.plays",
-        "_first.reason",
-    )
+    out = bad.groupBy(*LINE_KEY).agg(first).select("src_file", "line_no", "_first.*")
+    return out.withColumnRenamed("landed_at", "first_landed_at") if with_landing else out.drop("landed_at")
 
 
 def keyed_lines(raw: DataFrame) -> DataFrame:

@@ -1,23 +1,23 @@
 """Streams of landed listening lines.
 
-Landed play files arrive in a landing folder over time; a line can land again days later (a
-re-sent file tail). Two kinds of consumers are provided:
+Landed play files arrive in a landing folder over time. A line can land several times (repeats, file
+tails sent again), its copies may differ, and an earlier copy may arrive after a later one. The
+earliest valid copy counts, whatever the batches.
 
 * :func:`start_line_ingest` merges each micro-batch into a line table keyed by
-  ``(src_file, line_no)``: copies within the batch collapse to the earliest landing, lines
-  already in the table are skipped, invalid lines go to a quarantine table. The merge is
-  idempotent, so a micro-batch replayed after a failure adds nothing twice, and progress lives
-  in the query's checkpoint. The table is partitioned by a hash bucket of the file name; a
-  batch only reads the buckets of the files it holds to find lines seen before.
-* :func:`start_activity_stream` keeps per-listener counts in streaming state: lines are
-  de-duplicated by key in a state store, then counted per listener. Each micro-batch appends the
-  listeners whose counts changed to a change log; the current table is the latest row per
-  listener (:func:`read_activity`).
+  ``(src_file, line_no)``. A copy is appended if the table has no earlier one; with it goes the copy
+  that it replaces. :func:`read_line_table` gives the earliest copy of each line. Invalid lines go to
+  a quarantine table of the same kind.
+* :func:`start_activity_stream` does the same and keeps per-listener counts: each micro-batch adds
+  what its new copies count and takes away what the replaced ones did.
+
+Rows carry the number of their micro-batch. A batch that is repeated after a failure looks only at
+earlier ones, so it comes to the same changes and counts nothing twice. The tables are partitioned by
+a hash bucket of the file name; a batch reads only the buckets and the range of names that it holds.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -30,8 +30,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from tunelake.functions.validation import valid_play_line
 from tunelake.operators.cleaning import LINE_KEY, quarantined_lines, valid_lines
+from tunelake.session import materialized
 
 #: Columns of a landed listening line.
 LANDED_PLAY_SCHEMA = StructType(
@@ -45,7 +45,14 @@ LANDED_PLAY_SCHEMA = StructType(
     ]
 )
 
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: What a copy of a line says, in the order that decides between copies landed at the same time.
+COPY = "first_landed_at timestamp, user_id string, song_id string, plays int, reason string"
+
+#: Rows of the line tables; ``reason`` is null for valid lines.
+LINE_TABLE_SCHEMA = f"src_file string, line_no long, copy struct<{COPY}>, replaced struct<{COPY}>, batch_id long, file_bucket int"
+
+#: Changes of listeners' counts, per micro-batch.
+ACTIVITY_SCHEMA = "user_id string, song_count long, play_count long, batch_id long"
 
 
 def landed_play_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -66,37 +73,43 @@ def _file_bucket(buckets: int):
     return F.pmod(F.xxhash64("src_file"), F.lit(buckets)).cast("int")
 
 
-def _merge_new(batch: DataFrame, table_dir: str, buckets: int) -> None:
-    """Append the rows of ``batch`` whose key is not yet in the table at ``table_dir``.
-
-    Lines seen before are read only from the file buckets of this batch. New lines are dealt by
-    bucket before they are written, so a batch adds few files per bucket.
-    """
-    spark = batch.sparkSession
-    # read three times below (the buckets, the lookup join and the write), so it is computed once
-    # per micro-batch
-    batch = batch.withColumn("file_bucket", _file_bucket(buckets)).persist()
-    try:
-        # buckets present in the batch: at most ``buckets`` values
-        present = sorted(r["file_bucket"] for r in batch.select("file_bucket").distinct().collect())
-        if not present:
-            return
-        try:
-            seen = spark.read.parquet(table_dir).where(F.col("file_bucket").isin(present))
-            fresh = batch.join(seen.select("file_bucket", *LINE_KEY), ["file_bucket", *LINE_KEY], "left_anti")
-        except AnalysisException as err:  # the table does not exist before the first batch
-            if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-                raise
-            fresh = batch
-        (
-            fresh.repartition("file_bucket")
-            .sortWithinPartitions("file_bucket", *LINE_KEY)
-            .write.mode("append")
-            .partitionBy("file_bucket")
-            .parquet(table_dir)
-        )
-    finally:
-        batch.unpersist()
+def _create_table(spark: SparkSession, table_dir: str, schema: str, partition: str) -> None:
+    """Make sure that the table's folder is there, so that it can be read before the first rows."""
+    spark.createDataFrame([], schema).write.mode("append").partitionBy(partition).parquet(table_dir)
+
+
+def _merge(lines: DataFrame, table_dir: str, buckets: int, batch_id: int) -> DataFrame:
+    """Append the copies that the table has no earlier or equal one of; gives the appended rows."""
+    spark = lines.sparkSession
+    reason = F.col("reason") if "reason" in lines.columns else F.lit(None).cast("string").alias("reason")
+    copy = F.struct("first_landed_at", "user_id", "song_id", "plays", reason)
+    new = lines.select(*LINE_KEY, copy.alias("copy"), _file_bucket(buckets).alias("file_bucket")).persist()
+    # at most ``buckets`` numbers, and two names
+    held = new.agg(F.collect_set("file_bucket").alias("buckets"), F.min("src_file").alias("low"), F.max("src_file").alias("high")).first()
+    known = (
+        spark.read.schema(LINE_TABLE_SCHEMA).parquet(table_dir)
+        .where(F.col("file_bucket").isin(held["buckets"]) & F.col("src_file").between(held["low"], held["high"]))
+        .where(F.col("batch_id") < batch_id)
+        .groupBy("file_bucket", *LINE_KEY)
+        .agg(F.min("copy").alias("replaced"))
+    )
+    joined = new.join(known, ["file_bucket", *LINE_KEY], "left")
+    earlier = joined.where(F.col("replaced").isNull() | (F.col("copy") < F.col("replaced")))
+    fresh = earlier.select(*LINE_KEY, "copy", "replaced", F.lit(batch_id).cast("long").alias("batch_id"), "file_bucket")
+    fresh = materialized(fresh, "streams/fresh")  # it reads the table that it is appended to
+    # dealt by bucket first, so a batch adds few files per bucket
+    ordered = fresh.repartition("file_bucket").sortWithinPartitions("file_bucket", *LINE_KEY)
+    ordered.write.mode("append").partitionBy("file_bucket").parquet(table_dir)
+    new.unpersist()
+    return fresh
+
+
+def _start(stream: DataFrame, merge, checkpoint_dir: str, available_now: bool, query_name: str | None) -> StreamingQuery:
+    writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir)
+    if query_name:
+        writer = writer.queryName(query_name)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
 
 
 def start_line_ingest(
@@ -104,97 +117,77 @@ def start_line_ingest(
     table_dir: str,
     quarantine_dir: str,
     checkpoint_dir: str,
-    unresolved_songs: DataFrame | None = None,
     buckets: int = 64,
     available_now: bool = True,
     query_name: str | None = None,
 ) -> StreamingQuery:
     """Merge landed lines into a line table keyed by ``(src_file, line_no)``.
 
-    Valid lines (all rules pass) land in ``table_dir`` with ``first_landed_at``, invalid ones
-    in ``quarantine_dir`` with the first rule they break; each line once, whatever the batch
-    sizes, re-sends or restarts. With ``unresolved_songs`` (a static ``song_id`` table), lines
-    of those songs are left out of the table, which then holds the cleaned lines.
+    Valid lines (all rules pass) land in ``table_dir``, invalid ones in ``quarantine_dir`` with the
+    first rule they break. Read both with :func:`read_line_table`; they don't depend on batch sizes,
+    on the order of arrival, on lines sent again or on restarts.
     """
+    for path in (table_dir, quarantine_dir):
+        _create_table(stream.sparkSession, path, LINE_TABLE_SCHEMA, "file_bucket")
 
-    flagged = unresolved_songs.select("song_id") if unresolved_songs is not None else None
-
-    def merge(batch: DataFrame, epoch_id: int) -> None:
+    def merge(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            good = valid_lines(batch, with_landing=True)
-            if flagged is not None:
-                good = good.join(flagged, "song_id", "left_anti")
-            _merge_new(good.select(*LINE_KEY, "user_id", "song_id", "plays", "first_landed_at"), table_dir, buckets)
-            _merge_new(quarantined_lines(batch), quarantine_dir, buckets)
+            _merge(valid_lines(batch, with_landing=True), table_dir, buckets, batch_id)
+            _merge(quarantined_lines(batch, with_landing=True), quarantine_dir, buckets, batch_id)
         finally:
             batch.unpersist()
 
-    writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir)
-    if query_name:
-        writer = writer.queryName(query_name)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return _start(stream, merge, checkpoint_dir, available_now, query_name)
 
 
-def read_line_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The line table written by :func:`start_line_ingest`, without its bucket column."""
-    return spark.read.parquet(table_dir).drop("file_bucket")
+def read_line_table(spark: SparkSession, table_dir: str, unresolved_songs: DataFrame | None = None) -> DataFrame:
+    """Each line of a table written by :func:`start_line_ingest` once, as its earliest copy says.
+
+    With ``unresolved_songs`` (a ``song_id`` table), lines whose earliest copy names such a song are
+    left out; a later copy with another song doesn't bring them back.
+    """
+    table = spark.read.schema(LINE_TABLE_SCHEMA).parquet(table_dir)
+    # the bucket follows from the file name
+    lines = table.groupBy(*LINE_KEY).agg(F.min("copy").alias("copy")).select(*LINE_KEY, "copy.*")
+    return lines if unresolved_songs is None else lines.join(unresolved_songs.select("song_id"), "song_id", "left_anti")
 
 
 def start_activity_stream(
     stream: DataFrame,
     unresolved_songs: DataFrame,
+    table_dir: str,
     changelog_dir: str,
     checkpoint_dir: str,
+    buckets: int = 64,
     available_now: bool = True,
     query_name: str | None = None,
-    resend_horizon: str | None = None,
 ) -> StreamingQuery:
     """Keep per-listener ``song_count`` and ``play_count`` of cleaned lines up to date.
 
-    Valid lines of songs without an unresolved mismatch are de-duplicated by
-    ``(src_file, line_no)`` in streaming state (so a re-sent line is never counted twice, across
-    restarts too), then counted per listener in streaming state. Each micro-batch appends the
-    changed listeners with its batch id to ``changelog_dir``. State lives in the checkpoint; the
-    RocksDB state store keeps it on disk rather than in executor memory.
-
-    By default every line key is kept in state, which is exact whatever the delay of a re-send.
-    With ``resend_horizon`` (such as ``"30 days"``) keys are kept only that long past the latest
-    landing time seen, which bounds the state; a copy landing later than that would count again.
+    Lines are merged into a line table of their own at ``table_dir``. Each micro-batch writes how the
+    counts of its listeners change to ``changelog_dir``; lines of unresolved songs count nothing.
+    :func:`read_activity` adds the changes up.
     """
     spark = stream.sparkSession
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB_PROVIDER:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    flagged = unresolved_songs.select("song_id").distinct().withColumn("_unresolved", F.lit(True))
-    cleaned = stream.where(valid_play_line()).join(flagged, "song_id", "left").where(F.col("_unresolved").isNull())
-    if resend_horizon:
-        cleaned = cleaned.withWatermark("landed_at", resend_horizon).dropDuplicatesWithinWatermark(["src_file", "line_no"])
-    else:
-        cleaned = cleaned.dropDuplicates(["src_file", "line_no"])
-    activity = cleaned.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("song_count"), F.sum("plays").cast("long").alias("play_count")
-    )
-
-    def append_changes(batch: DataFrame, epoch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(epoch_id).cast("long")).write.mode("append").parquet(changelog_dir)
+    _create_table(spark, table_dir, LINE_TABLE_SCHEMA, "file_bucket")
+    _create_table(spark, changelog_dir, ACTIVITY_SCHEMA, "batch_id")
+    flagged = unresolved_songs.select("song_id").distinct()
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        fresh = _merge(valid_lines(batch, with_landing=True), table_dir, buckets, batch_id)
+        sides = F.array(F.struct(F.lit(1).alias("sign"), "copy.*"), F.struct(F.lit(-1).alias("sign"), "replaced.*"))
+        counted = fresh.select(F.inline(sides)).where("user_id is not null").join(flagged, "song_id", "left_anti")
+        changes = counted.groupBy("user_id").agg(
+            F.sum("sign").cast("long").alias("song_count"), F.sum(F.col("sign") * F.col("plays").cast("long")).alias("play_count")
+        )
+        changes.write.mode("overwrite").parquet(f"{changelog_dir}/batch_id={batch_id}")
 
-    writer = (
-        activity.writeStream.outputMode("update")
-        .foreachBatch(append_changes)
-        .option("checkpointLocation", checkpoint_dir)
-    )
-    if query_name:
-        writer = writer.queryName(query_name)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return _start(stream, merge, checkpoint_dir, available_now, query_name)
 
 
 def read_activity(spark: SparkSession, changelog_dir: str) -> DataFrame:
-    """Current per-listener activity: the latest change-log row of each listener.
-
-    A replayed batch writes the same counts again under the same batch id, so taking the
-    largest batch id per listener gives the same answer."""
-    log = spark.read.parquet(changelog_dir)
-    latest = log.groupBy("user_id").agg(F.max_by(F.struct("song_count", "play_count"), "batch_id").alias("_v"))
-    return latest.select("user_id", "_v.song_count", "_v.play_count")
+    """Current per-listener activity: the sum of all changes, for listeners with any line."""
+    changes = spark.read.schema(ACTIVITY_SCHEMA).parquet(changelog_dir)
+    totals = changes.groupBy("user_id").agg(F.sum("song_count").alias("song_count"), F.sum("play_count").alias("play_count"))
+    return totals.where("song_count > 0")
