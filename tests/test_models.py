@@ -64,11 +64,11 @@ def test_recommendation_laws(spark, root):
             assert a.score > b.score or (a.score == b.score and a.song_id < b.song_id)
 
     played = fitted.split.where("is_train").select("user_code", "song_code").distinct()
-    unplayed = als.recommend_unplayed(fitted.model, played, 10, fitted.user_ids, fitted.song_ids, fitted.n_songs)
+    unplayed = als.recommend(fitted.model, None, 10, fitted.user_ids, fitted.song_ids, played)
     train_pairs = fitted.split.where("is_train").select("user_id", "song_id").distinct()
     assert unplayed.join(train_pairs, ["user_id", "song_id"]).count() == 0
     per_user = unplayed.groupBy("user_id").count().collect()
-    n_songs = fitted.n_songs
+    n_songs = fitted.song_ids.count()
     played_counts = {r.user_id: r.n for r in train_pairs.groupBy("user_id").agg(F.count("*").alias("n")).collect()}
     for r in per_user:
         assert r["count"] == min(10, n_songs - played_counts[r.user_id])

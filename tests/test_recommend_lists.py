@@ -1,38 +1,27 @@
 """Top-k lists of unplayed songs are exact where many songs share a score.
 
-The model here is a table of scores that lists equal scores in the order least favourable to
-the rule (highest song code first), so a list cut at the model's length can only be right if
-ties across the cut are found and every song is then scored.
+The model here has one factor per user, so a song's factors are the scores that the users give it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Window
-from pyspark.sql import functions as F
+import numpy as np
+import pandas as pd
+import pytest
 
-from tunelake.operators.recommend import recommend, recommend_unplayed
+from tunelake.operators import factor_search
+from tunelake.operators.recommend import recommend
 
 
 class TableModel:
-    """Stands in for a fitted ALS model: recommendations come from a table of scores."""
+    """Stands in for a fitted ALS model whose scores come from a table."""
 
-    def __init__(self, scores):
-        self.scores = scores
-
-    @property
-    def itemFactors(self):
-        return self.scores.select(F.col("song_code").alias("id")).distinct()
-
-    def recommendForAllUsers(self, n):
-        return self.recommendForUserSubset(self.scores.select("user_code").distinct(), n)
-
-    def recommendForUserSubset(self, users, n):
-        order = Window.partitionBy("user_code").orderBy(F.col("rating").desc(), F.col("song_code").desc())
-        ranked = self.scores.join(users, "user_code").withColumn("_p", F.row_number().over(order)).where(F.col("_p") <= n)
-        lists = ranked.groupBy("user_code").agg(
-            F.sort_array(F.collect_list(F.struct("_p", "song_code", "rating"))).alias("_l")
-        )
-        return lists.select("user_code", F.transform("_l", lambda r: F.struct(r["song_code"], r["rating"])).alias("recommendations"))
+    def __init__(self, spark, scores):
+        table = {(u, s): r for u, s, r in scores}
+        users, songs = sorted({u for u, _ in table}), sorted({s for _, s in table})
+        factors = "id int, features array<float>"
+        self.userFactors = spark.createDataFrame([(u, [float(u == v) for v in users]) for u in users], factors)
+        self.itemFactors = spark.createDataFrame([(s, [table[u, s] for u in users]) for s in songs], factors)
 
 
 def brute_force(scores, played, k):
@@ -50,11 +39,10 @@ PLAYED = {(1, 2), (1, 5), (2, 1), (2, 7), (2, 13)} | {(3, s) for s in range(0, N
 
 
 def tables(spark):
-    scores = spark.createDataFrame(SCORES, "user_code int, song_code int, rating float")
     played = spark.createDataFrame(sorted(PLAYED), "user_code int, song_code int")
     user_ids = spark.createDataFrame([(u, f"u{u}") for u in (1, 2, 3)], "user_code int, user_id string")
     song_ids = spark.createDataFrame([(s, f"s{s:03d}") for s in range(N_SONGS)], "song_code int, song_id string")
-    return TableModel(scores), played, user_ids, song_ids
+    return TableModel(spark, SCORES), played, user_ids, song_ids
 
 
 def as_lists(rows):
@@ -64,13 +52,31 @@ def as_lists(rows):
     return {u: sorted(v) for u, v in got.items()}
 
 
-def test_unplayed_lists_order_ties_by_song_id(spark):
+@pytest.fixture(params=[500_000, 7])
+def slabs(request, monkeypatch):
+    monkeypatch.setattr(factor_search, "SLAB", request.param)
+    monkeypatch.setattr(factor_search, "BLOCK", 5)
+
+
+def test_unplayed_lists_order_ties_by_song_id(spark, slabs):
     model, played, user_ids, song_ids = tables(spark)
-    lists = recommend_unplayed(model, played, K, user_ids, song_ids, N_SONGS).collect()
+    lists = recommend(model, None, K, user_ids, song_ids, played).collect()
     assert as_lists(lists) == brute_force(SCORES, PLAYED, K)
 
 
-def test_lists_order_ties_by_song_id(spark):
+def test_lists_order_ties_by_song_id(spark, slabs):
     model, _, user_ids, song_ids = tables(spark)
     lists = recommend(model, None, K, user_ids, song_ids).collect()
     assert as_lists(lists) == brute_force(SCORES, set(), K)
+
+
+def test_short_songs_are_never_scored():
+    rng = np.random.default_rng(3)
+    songs = rng.normal(size=(20_000, 8)) * rng.pareto(2, size=(20_000, 1))
+    slab = factor_search.SongSlab(pd.DataFrame({"song_code": range(20_000), "song_id": range(20_000), "features": list(songs)}))
+    listeners, best = rng.normal(size=(50, 8)), np.full((50, 10), -np.inf, np.float32)
+    played = [np.argsort(-(songs @ u))[:3] for u in listeners]
+    row, place, score, scored = slab.search(listeners, played, best)
+    for i, u in enumerate(listeners):
+        assert set(slab.ids[place[row == i]]) == set(np.argsort(-(songs @ u))[3:13])
+    assert scored < 0.2 * 50 * 20_000

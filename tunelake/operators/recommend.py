@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunelake.session import materialized
+from tunelake.operators.factor_search import best_songs
 
 
 def fit_als(
@@ -42,15 +42,9 @@ def score_pairs(model, pairs: DataFrame, score: str = "score") -> DataFrame:
     return model.transform(pairs).withColumn(score, F.col("prediction").cast("float")).drop("prediction")
 
 
-def _explode_lists(recs: DataFrame, user: str = "user_code", item: str = "song_code") -> DataFrame:
-    return recs.select(user, F.explode("recommendations").alias("_r")).select(
-        user, F.col(f"_r.{item}").alias(item), F.col("_r.rating").alias("score")
-    )
-
-
 def rank_lists(candidates: DataFrame, k: int, user: str = "user_id") -> DataFrame:
     """Keep each user's k best candidates by score, ties by ascending ``song_id``, ranked 1..k.
-    Candidates per user are bounded by the list length asked of the model."""
+    Candidates are a user's k best songs and those that share the k-th score."""
     order = Window.partitionBy(user).orderBy(F.col("score").desc(), F.col("song_id").asc())
     return (
         candidates.withColumn("rank", F.row_number().over(order))
@@ -59,76 +53,25 @@ def rank_lists(candidates: DataFrame, k: int, user: str = "user_id") -> DataFram
     )
 
 
-def decode(lists: DataFrame, users: DataFrame, songs: DataFrame) -> DataFrame:
-    """Replace ``user_code``/``song_code`` with ``user_id``/``song_id`` via the id tables."""
-    return lists.join(songs, "song_code").join(users, "user_code").drop("user_code", "song_code")
-
-
-def recommend(model, users: DataFrame | None, k: int, user_ids: DataFrame, song_ids: DataFrame) -> DataFrame:
+def recommend(
+    model, users: DataFrame | None, k: int, user_ids: DataFrame, song_ids: DataFrame, played: DataFrame | None = None
+) -> DataFrame:
     """The k best songs for the given users (``user_code`` column), or for every user with
     training data when ``users`` is None: ``user_id, rank, song_id, score``.
 
-    Equal scores are ordered by ascending song id, also at the k-th place: the model is asked
-    for k + 1 songs, and only for users whose k-th and (k + 1)-th scores are equal (so more
-    songs may share the k-th score) is every song scored.
-    """
-    n_songs = model.itemFactors.count()
-    want = min(k + 1, n_songs)
-    recs = model.recommendForAllUsers(want) if users is None else model.recommendForUserSubset(users, want)
-    # lists come sorted by descending score
-    tied = F.coalesce(
-        F.get("recommendations", k - 1)["rating"] == F.get("recommendations", k)["rating"], F.lit(False)
-    )
-    recs = recs.withColumn("_tied", tied)
-    settled = recs.where(~F.col("_tied")).drop("_tied")
-    full = model.recommendForUserSubset(recs.where(F.col("_tied")).select("user_code"), n_songs)
-    candidates = _explode_lists(settled).unionByName(_explode_lists(full))
-    return rank_lists(decode(candidates, user_ids, song_ids), k)
-
-
-def recommend_unplayed(model, played: DataFrame, k: int, user_ids: DataFrame, song_ids: DataFrame, n_songs: int) -> DataFrame:
-    """The k best songs per user among songs it has not played (``played``: distinct
-    ``user_code, song_code``), exactly, equal scores ordered by ascending song id.
-
-    Users are grouped by b, the bit length of their played-song count n; each group asks the
-    model for ``k + 2**b`` (> k + n) songs, so at least k + 1 unplayed songs survive the
-    exclusion whenever the catalogue has them. Groups number at most the bit length of the
-    largest count. Where the k-th unplayed score equals the lowest score of the model's list,
-    songs beyond the list may share it; only those users get every song scored.
+    Songs in ``played`` (``user_code, song_code``) are left out of the user's list. Lists are exact, and
+    equal scores are ordered by ascending song id, also at the k-th place. Songs too short in their
+    factors to reach a list are never scored (:mod:`tunelake.operators.factor_search`).
     """
-    per_user = played.groupBy("user_code").agg(F.count(F.lit(1)).alias("_n"))
-    per_user = per_user.withColumn("_b", F.length(F.bin("_n")))
-    buckets = sorted(r["_b"] for r in per_user.select("_b").distinct().collect())
-    if not buckets:
-        return rank_lists(decode(_explode_lists(model.recommendForUserSubset(per_user.select("user_code"), k)), user_ids, song_ids), k)
-    parts = []
-    for b in buckets:
-        users = per_user.where(F.col("_b") == b).select("user_code")
-        want = min(k + (1 << b), n_songs)
-        recs = model.recommendForUserSubset(users, want)
-        # lowest listed score; no song lies beyond a list that holds the whole catalogue
-        floor = F.element_at("recommendations", -1)["rating"] if want < n_songs else F.lit(None).cast("float")
-        recs = recs.withColumn("_floor", floor)
-        exploded = recs.select("user_code", "_floor", F.explode("recommendations").alias("_r")).select(
-            "user_code", F.col("_r.song_code").alias("song_code"), F.col("_r.rating").alias("score"), "_floor"
-        )
-        parts.append(exploded.join(played, ["user_code", "song_code"], "left_anti"))
-    candidates = parts[0]
-    for p in parts[1:]:
-        candidates = candidates.unionByName(p)
-    # the k-th unplayed score does not depend on how equal scores are ordered
-    by_score = Window.partitionBy("user_code").orderBy(F.col("score").desc())
-    per_list = Window.partitionBy("user_code")
-    candidates = (
-        candidates.withColumn("_pos", F.row_number().over(by_score))
-        .withColumn("_kth", F.max(F.when(F.col("_pos") == k, F.col("score"))).over(per_list))
-        .withColumn("_tied", F.coalesce(F.col("_kth") == F.col("_floor"), F.lit(False)))
-        .drop("_pos", "_kth", "_floor")
-    )
-    candidates = materialized(candidates)
-    settled = candidates.where(~F.col("_tied")).drop("_tied")
-    tied_users = candidates.where(F.col("_tied")).select("user_code").distinct()
-    full = _explode_lists(model.recommendForUserSubset(tied_users, n_songs)).join(
-        played, ["user_code", "song_code"], "left_anti"
-    )
-    return rank_lists(decode(settled.unionByName(full), user_ids, song_ids), k)
+    factors = model.userFactors.select(F.col("id").alias("user_code"), "features")
+    if users is not None:
+        factors = factors.join(users.select("user_code"), "user_code", "left_semi")
+    none = F.array().cast("array<int>")
+    if played is None:
+        listeners = factors.withColumn("played", none)
+    else:
+        # at most the catalogue per user
+        codes = played.groupBy("user_code").agg(F.collect_set("song_code").alias("played"))
+        listeners = factors.join(codes, "user_code", "left").withColumn("played", F.coalesce("played", none))
+    songs = model.itemFactors.select(F.col("id").alias("song_code"), "features").join(song_ids, "song_code")
+    return rank_lists(best_songs(listeners, songs, k).join(user_ids, "user_code"), k)

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from tunelake.operators.metrics import ranking_metrics
 from tunelake.operators.activity import first_keys
-from tunelake.operators.recommend import fit_als, recommend, recommend_unplayed, score_pairs
+from tunelake.operators.recommend import fit_als, recommend, score_pairs
 from tunelake.plans.recommend import SEED, active_plays, id_index, relevant_songs, repaired_plays
-from tunelake.session import shared_dir
+from tunelake.session import materialized
 
 
 @dataclass
@@ -25,7 +25,6 @@ class FittedRecommender:
     user_ids: DataFrame  # user_code, user_id
     song_ids: DataFrame  # song_code, song_id
     model: object  # None when there are no training lines
-    n_songs: int
 
 
 def fit_recommender(spark: SparkSession, root: str, seed: int = SEED) -> FittedRecommender:
@@ -35,14 +34,11 @@ def fit_recommender(spark: SparkSession, root: str, seed: int = SEED) -> FittedR
     index = id_index(split)
     user_ids = index.where(F.col("kind") == "user").select(F.col("code").alias("user_code"), F.col("id").alias("user_id"))
     song_ids = index.where(F.col("kind") == "song").select(F.col("code").alias("song_code"), F.col("id").alias("song_id"))
-    # Code tables have one row per id; broadcast after a size check, so lines are not
-    # shuffled by a key a hot listener dominates.
     coded = split.join(user_ids, "user_id").join(song_ids, "song_id")
-    shared_dir(spark)
-    coded = coded.checkpoint(eager=True)
+    coded = materialized(coded, "coded_plays")
     train = coded.where(F.col("is_train"))
     model = fit_als(train, seed) if train.limit(1).count() else None
-    return FittedRecommender(coded, user_ids, song_ids, model, song_ids.count())
+    return FittedRecommender(coded, user_ids, song_ids, model)
 
 
 LIST_SCHEMA = "user_id string, rank int, song_id string, score float"
@@ -84,7 +80,7 @@ def als_recommendations_unplayed(spark: SparkSession, root: str, seed: int = SEE
     if fitted.model is None:
         return _lists(fitted, None, k)
     played = fitted.split.where(F.col("is_train")).select("user_code", "song_code").distinct()
-    return recommend_unplayed(fitted.model, played, k, fitted.user_ids, fitted.song_ids, fitted.n_songs)
+    return recommend(fitted.model, None, k, fitted.user_ids, fitted.song_ids, played)
 
 
 def als_heldout_scores(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
