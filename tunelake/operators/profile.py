@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from decimal import Decimal
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
@@ -49,11 +50,15 @@ def class_balance(df: DataFrame, label: str, group: str | None = None) -> DataFr
 
 
 def distinct_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Row count and exact distinct counts of each column, in one aggregation."""
-    return df.agg(
-        F.count(F.lit(1)).alias("rows"),
-        *[F.count_distinct(c).alias(c) for c in cols],
-    )
+    """Row count and exact distinct counts of each column; nulls don't count.
+
+    Each column is counted by an aggregation of its own that reads nothing else, so rows are neither
+    copied per column nor shuffled whole. ``df`` should be cheap to read, such as a written table.
+    """
+    names = ["rows", *cols]
+    parts = [df.agg(F.count(F.lit(1)).alias("n"))] + [df.select(c).distinct().agg(F.count(c).alias("n")) for c in cols]
+    counts = reduce(DataFrame.unionByName, [part.select(F.lit(name).alias("of"), "n") for name, part in zip(names, parts)])
+    return counts.agg(*(F.max(F.when(F.col("of") == name, F.col("n"))).alias(name) for name in names))
 
 
 def describe_columns(df: DataFrame, cols: Sequence[str], name_col: str = "feature") -> DataFrame:
