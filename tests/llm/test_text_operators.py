@@ -177,6 +177,8 @@ def test_pieces_decode_to_the_text_and_agree_with_the_library(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     table = pieces.PieceTable.load(path)
     texts = ["The quick brown fox, again.", "  a  b\n\n\tc", "x" * 1000 + " 日本語🙂 é", "Où est la bibliothèque"]
+    rng = random.Random(2)
+    texts += ["".join(rng.choices("etaoinshrdlu", k=1000)), " " * 40 + "the end" + " " * 300, "=" * 700 + "the" * 300]
     df = frame(spark, [*enumerate(texts), *ODD])
     rows = pieces.encode(df, table).withColumn("back", pieces.decoded(F.col("ids"), table)).collect()
     assert sorted((r.id, r.back or "") for r in rows) == sorted((i, t or "") for i, t in [*enumerate(texts), *ODD])
@@ -188,4 +190,13 @@ def test_pieces_decode_to_the_text_and_agree_with_the_library(spark):
     model.trainer_spec.model_type = model.trainer_spec.UNIGRAM
     library = SentencePieceProcessor(model_proto=model.SerializeToString())
     by_id = {r.id: list(r.ids) for r in rows if r.ids is not None}
-    assert [by_id[i] for i in (0, 3)] == [library.encode(texts[i]) for i in (0, 3)]
+    assert [by_id[i] for i in (0, 3, 4)] == [library.encode(texts[i]) for i in (0, 3, 4)]
+
+
+def test_long_words_take_the_same_path(spark, monkeypatch):
+    table = pieces.PieceTable.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    rng = random.Random(4)
+    df = frame(spark, [(i, "".join(rng.choices("aeinst é=", k=200))) for i in range(60)])
+    joined = sorted(tuple(r) for r in pieces.encode(df, table).collect())
+    monkeypatch.setattr(pieces, "LATTICE_CHARS", 3)
+    assert sorted(tuple(r) for r in pieces.encode(df, table).collect()) == joined

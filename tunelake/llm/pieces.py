@@ -26,12 +26,15 @@ BLANK = "▁"
 #: Characters up to U+00BF that are no ASCII letters, and dashes, quotes and dots. Others count as letters.
 _SIGNS = "\\x00-\\x09\\x0b-@\\[-`{-\u00bf\u2010-\u2027"
 
-#: A run of letters or of signs, with the blanks before it. No piece reaches over such a border. Runs of
-#: over 256 characters, and of over 16 blanks, are encoded in parts of that length.
-WORD = f"{BLANK}{{0,16}}(?:[^{BLANK}\\n{_SIGNS}]{{1,256}}|[{_SIGNS}]{{1,256}})|{BLANK}{{1,16}}|\\n"
+#: A run of letters or of signs, with the blanks before it. No piece reaches over such a border.
+WORD = f"{BLANK}*(?:[^{BLANK}\\n{_SIGNS}]+|[{_SIGNS}]+)|{BLANK}+|\\n"
+
+#: Characters of a word that goes through the joined lattice. The few longer ones, such as encoded files,
+#: would make one row with a very long fold; their lattice is walked where the text is put together.
+LATTICE_CHARS = 256
 
 #: Text of one bucket, on average. It must fit into a task's memory with the ids of its distinct words.
-BUCKET_BYTES = 16 << 20
+BUCKET_BYTES = 8 << 20
 
 
 @dataclass
@@ -100,6 +103,35 @@ def _lattice_edges(words: DataFrame, pieces: PieceTable) -> DataFrame:
     )
 
 
+def long_path(word: str, pieces: PieceTable) -> list[int]:
+    """What :func:`_best_path` gives, for a word of any length."""
+    known = {pieces.texts[i]: (i, score) for i, score in pieces.scores.items()}
+    unknown, longest = min(pieces.scores.values()) - 10, pieces.longest
+    best = [(0.0, 0, 0)]
+    for end in range(1, len(word) + 1):
+        reached = None
+        for start in range(max(0, end - longest), end):
+            i, score = known.get(word[start:end], (None, unknown))
+            if i is None:
+                if end - start > 1:
+                    continue
+                i = -1 - ord(word[start])
+            if reached is None or best[start][0] + score > reached[0]:
+                reached = best[start][0] + score, start, i
+        best.append(reached)
+    ids, at = [], len(word)
+    while at:
+        _, at, i = best[at]
+        ids.append(i)
+    return ids[::-1]
+
+
+def _packed(ids: Column) -> Column:
+    """Ids as 32-bit numbers in a row, which take much less room than an array."""
+    number = lambda i: F.lpad(F.hex(i.cast("long").bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0")
+    return F.unhex(F.array_join(F.transform(ids, number), ""))
+
+
 def _best_path(edges: Column) -> Column:
     """Ids on the path with the highest score; of equal ones, that with the longest last piece.
 
@@ -149,6 +181,7 @@ def encode(docs: DataFrame, pieces: PieceTable, id_col: str = "doc_id", text_col
         dealt.select("bucket", "id", F.explode(F.regexp_extract_all(marked, F.lit(WORD), F.lit(0))).alias("word"))
         .groupBy("bucket", "word")
         .agg(F.min("id").alias("first_id"))
+        .filter(F.length("word") <= LATTICE_CHARS)
         .filter("first_id is null or bucket >= 0")
         .select("bucket", "word")
         .repartition(2 * buckets, "word")  # a fixed number: few words make many edges
@@ -158,25 +191,27 @@ def encode(docs: DataFrame, pieces: PieceTable, id_col: str = "doc_id", text_col
         _lattice_edges(words.groupBy("word").agg(F.min("bucket").alias("first_bucket")), pieces)
         .groupBy("word", "first_bucket")
         .agg(F.sort_array(F.collect_list(edge)).alias("edges"))
-        .select("word", "first_bucket", _best_path(F.col("edges")).alias("ids"))
+        .select("word", "first_bucket", _packed(_best_path(F.col("edges"))).alias("ids"))
     )
     found = words.join(encoded, "word").filter("bucket >= first_bucket").select(F.col("bucket").alias("words_bucket"), "word", "ids")
     known_words = found.repartitionById(buckets, F.col("words_bucket"))
     byte_ids, word = pieces.byte_ids, re.compile(WORD)
 
-    def packed(ids: np.ndarray) -> bytes:
-        if ids.min() < 0:
-            ids = np.array([j for i in ids for j in ([i] if i >= 0 else [byte_ids[b] for b in chr(-1 - i).encode()])], np.int32)
-        return ids.tobytes()
-
     def assemble(texts: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
-        known = {w: packed(i) for w, i in zip(words["word"], words["ids"])}
+        known = dict(zip(words["word"], words["ids"]))
 
         def ids(text: str | None) -> np.ndarray | None:
             if text is None:
                 return None
             parts = word.findall(BLANK + text.replace(" ", BLANK)) if text else []
-            return np.frombuffer(b"".join(map(known.__getitem__, parts)), np.int32)
+            for part in parts:
+                if len(part) > LATTICE_CHARS and part not in known:
+                    known[part] = np.array(long_path(part, pieces), ">i4").tobytes()
+            found = np.frombuffer(b"".join(map(known.__getitem__, parts)), ">i4").astype(np.int32)
+            if not (found < 0).any():
+                return found
+            spelled = ([i] if i >= 0 else [byte_ids[b] for b in chr(-1 - i).encode()] for i in found.tolist())
+            return np.array([i for some in spelled for i in some], np.int32)
 
         return pd.DataFrame({"id": texts["id"], "ids": [ids(t) for t in texts["text"]]})
 
