@@ -14,7 +14,7 @@ import hashlib
 import heapq
 import os
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -32,7 +32,7 @@ BLOCK_CHARS = 4 << 20
 
 #: Characters of words in one replay, and words that a task remembers from one block to the next.
 REPLAY_CHARS = 1 << 20
-REMEMBERED = 250_000
+REMEMBERED = 200_000
 
 #: From so many places on, a merge is applied to all of them at once.
 MANY_PLACES = 32
@@ -246,14 +246,10 @@ class TextEncoder:
         return b"".join(map(self.words.__getitem__, words))
 
 
-def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Token ids of every text: id, ids.
-
-    The ids are those of the usual greedy rule: in each word, join the neighbouring tokens whose joint
-    bytes rank first until no neighbours make a token. ``ranks`` must hold all single bytes. Null and
-    empty texts have no ids. Rows that repeat are encoded each for itself, in as many rows as came.
-    Other columns are not read. A text is held whole in memory, so a task needs room for the longest.
-    """
+def _encoded(
+    docs: DataFrame, ranks: dict[bytes, int], id_col: str, text_col: str, columns: dict[str, str], made: Callable[[list[bytes]], list]
+) -> DataFrame:
+    """The id of every row, with the columns that ``made`` makes of the packed ids of a block of texts."""
     rows = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
     table = docs.sparkSession.sparkContext.broadcast((ranks, merge_pairs(ranks)))  # as large as the vocabulary
 
@@ -261,12 +257,24 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
         encoder = TextEncoder(MergeReplay(*table.value))
         for batch in batches:
             texts = batch["text"].fillna("")
-            block = texts.str.len().cumsum() // BLOCK_CHARS
-            for _, part in texts.groupby(block):
-                ids = [np.frombuffer(found, "<i4") for found in encoder.encode(part.tolist())]
-                yield pd.DataFrame({"id": batch["id"].loc[part.index], "ids": pd.Series(ids, part.index, object)})
+            for _, part in texts.groupby(texts.str.len().cumsum() // BLOCK_CHARS):
+                values = dict(zip(columns, made(encoder.encode(part.tolist()))))
+                yield pd.DataFrame({"id": batch["id"].loc[part.index].to_numpy(), **values})
+
+    kinds = {"id": rows.schema["id"].dataType.simpleString(), **columns}
+    return rows.mapInPandas(encode_blocks, ", ".join(f"{name} {kind}" for name, kind in kinds.items()))
+
+
+def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Token ids of every text: id, ids.
 
-    return rows.mapInPandas(encode_blocks, f"id {rows.schema['id'].dataType.simpleString()}, ids array<int>")
+    The ids are those of the usual greedy rule: in each word, join the neighbouring tokens whose joint
+    bytes rank first until no neighbours make a token. ``ranks`` must hold all single bytes. Null and
+    empty texts have no ids. Rows that repeat are encoded each for itself, in as many rows as came.
+    Other columns are not read. A text is held whole in memory, so a task needs room for the longest.
+    """
+    arrays = lambda packed: [[np.frombuffer(ids, "<i4") for ids in packed]]
+    return _encoded(docs, ranks, id_col, text_col, {"ids": "array<int>"}, arrays)
 
 
 def decoded(ids: Column, ranks: dict[bytes, int]) -> Column:
@@ -280,17 +288,19 @@ def decoded(ids: Column, ranks: dict[bytes, int]) -> Column:
     return join(ids)
 
 
-def digests(ids: Column, ranks: dict[bytes, int]) -> Column:
-    """SHA-256 of the ids as little-endian unsigned 32-bit numbers (``ids``) and of their bytes (``text``)."""
-    tokens = {rank: token for token, rank in ranks.items()}
-
-    @F.pandas_udf("ids string, text string")
-    def hashed(all_ids: pd.Series) -> pd.DataFrame:
-        text = lambda ids: hashlib.sha256(b"".join(map(tokens.__getitem__, ids.tolist()))).hexdigest()
-        packed = lambda ids: hashlib.sha256(ids.astype("<u4").tobytes()).hexdigest()
-        return pd.DataFrame({"ids": all_ids.map(packed), "text": all_ids.map(text)})
+def token_digests(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """What :func:`encode` gives for every text, in short: id, n_tokens, ids_sha256, decoded_sha256.
 
-    return hashed(ids)
+    The digests are of the ids as little-endian unsigned 32-bit numbers, and of the bytes that they
+    stand for. Two corpora encoded alike have equal digests, and a text whose own digest equals the
+    second one came back whole.
+    """
+    tokens = {rank: token for token, rank in ranks.items()}
+    decode = lambda ids: b"".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+    digest = lambda raw: hashlib.sha256(raw).hexdigest()
+    short = lambda packed: [[len(ids) // 4 for ids in packed], [digest(ids) for ids in packed], [digest(decode(ids)) for ids in packed]]
+    columns = {"n_tokens": "long", "ids_sha256": "string", "decoded_sha256": "string"}
+    return _encoded(docs, ranks, id_col, text_col, columns, short)
 
 
 def document_tokens(spark: SparkSession, root: str, ranks_path: str | None = None) -> DataFrame:
@@ -300,7 +310,4 @@ def document_tokens(spark: SparkSession, root: str, ranks_path: str | None = Non
     TOKENIZER_DIR names.
     """
     ranks = read_ranks(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    tokens = encode(read_table(spark, root, "documents"), ranks)
-    return tokens.select("id", F.size("ids").cast("long").alias("n_tokens"), digests(F.col("ids"), ranks).alias("sha256")).select(
-        F.col("id").alias("doc_id"), "n_tokens", F.col("sha256.ids").alias("ids_sha256"), F.col("sha256.text").alias("decoded_sha256")
-    )
+    return token_digests(read_table(spark, root, "documents"), ranks).withColumnRenamed("id", "doc_id")
