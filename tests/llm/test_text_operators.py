@@ -87,6 +87,20 @@ def test_short_lines_repeat_if_one_character_differs(spark):
     assert {tuple(r) for r in lines.repeated_lines(df).collect()} == {(i, 1) for i in range(len(again))}
 
 
+def test_sketches_never_differ_more_than_their_sets():
+    rng = random.Random(11)
+    words = [f"w{i}" for i in range(2000)]
+    for size in (5, 60, 400, 2000):
+        for changes in (0, 1, 5, 40):
+            other = list(words[:size])
+            for _ in range(changes):
+                other[rng.randrange(size)] = f"new{rng.random()}"
+            a, b = (shingle_join.shingles(" ".join(w)) for w in (words[:size], other))
+            bits = sum(int(x).bit_count() for x in (shingle_join._sketch(a) ^ shingle_join._sketch(b)).view("uint64"))
+            assert bits <= len(set(a.tolist()) ^ set(b.tolist()))
+            assert bits > 0 or changes == 0
+
+
 def test_near_duplicate_classes_equal_brute_force(spark):
     rng = random.Random(5)
     base = [[f"w{rng.randrange(400)}" for _ in range(rng.choice([4, 40, 80]))] for _ in range(8)]
@@ -96,6 +110,8 @@ def test_near_duplicate_classes_equal_brute_force(spark):
         for _ in range(rng.choice([0, 0, 1, 2, 3])):
             words[rng.randrange(len(words))] = rng.choice(["new", "other"])
         docs.append((i, " ".join(words)))
+    long = [f"v{rng.randrange(5000)}" for _ in range(6000)]
+    docs += [(200, " ".join(long)), (201, " ".join(long[:3000] + ["new"] + long[3000:])), (202, " ".join(long[:3000]))]
     docs += ODD[:5]
     sets = {}
     for i, text in docs:
