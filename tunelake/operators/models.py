@@ -52,10 +52,13 @@ def fit_all(estimators: dict, train: DataFrame, parallelism: int = 4) -> dict:
     """Fit each estimator on ``train`` (persisted for the duration of the fits).
 
     Fits are submitted from up to ``parallelism`` threads, so the many small jobs of one
-    learner (one per tree level or iteration) overlap with those of the others.
+    learner (one per tree level or iteration) overlap with those of the others. Without training
+    rows there are no models.
     """
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        if train.isEmpty():
+            return {}
         names = list(estimators)
         with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(names)))) as pool:
             models = list(pool.map(lambda n: estimators[n].fit(train), names))
@@ -66,8 +69,10 @@ def fit_all(estimators: dict, train: DataFrame, parallelism: int = 4) -> dict:
 
 def score_binary(models: dict, test: DataFrame, keep: Iterable[str], group: str = "model") -> DataFrame:
     """Union of each model's test predictions: ``group``, the ``keep`` columns and ``score``,
-    the probability of class 1."""
+    the probability of class 1. No models give no rows."""
     keep = list(keep)
+    if not models:
+        return test.select(F.lit("").alias(group), *keep, F.lit(0.0).alias("score")).limit(0)
     parts = [
         m.transform(test).select(F.lit(name).alias(group), *keep, probability_of_one().alias("score"))
         for name, m in models.items()
@@ -79,8 +84,11 @@ def score_binary(models: dict, test: DataFrame, keep: Iterable[str], group: str
 
 
 def score_multiclass(models: dict, test: DataFrame, keep: Iterable[str], group: str = "model") -> DataFrame:
-    """Union of each model's predicted class codes: ``group``, ``keep`` columns, ``prediction``."""
+    """Union of each model's predicted class codes: ``group``, ``keep`` columns, ``prediction``.
+    No models give no rows."""
     keep = list(keep)
+    if not models:
+        return test.select(F.lit("").alias(group), *keep, F.lit(0).alias("prediction")).limit(0)
     parts = [
         m.transform(test).select(F.lit(name).alias(group), *keep, F.col("prediction").cast("int").alias("prediction"))
         for name, m in models.items()

@@ -32,7 +32,7 @@ from tunelake.operators.sampling import band_copies, downsample, expand_copies,
 from tunelake.plans.genres import genre_index, labelled_features_export
 from tunelake.plans.splits import scaled_binary_split
 from tunelake.plans.tracks import track_features
-from tunelake.session import materialized, run_dir, shared_dir
+from tunelake.session import materialized, run_dir
 from tunelake.sources.features import MODEL_FEATURES
 from tunelake.sources.labels import single_labels
 from tunelake.sources.tables import read_table
@@ -47,8 +47,7 @@ def _binary_vectors(spark: SparkSession, root: str, seed: int) -> DataFrame:
 def binary_report(scored: DataFrame, thresholds=THRESHOLDS, groups=("model",)) -> DataFrame:
     """Confusion counts and metrics per group and threshold, with the threshold-free AUROC."""
     groups = list(groups)
-    shared_dir(scored.sparkSession)
-    scored = scored.checkpoint(eager=True)
+    scored = materialized(scored)
     at = scored.withColumn("threshold", F.explode(F.array(*[F.lit(float(t)) for t in thresholds])))
     at = at.withColumn("prediction", apply_threshold(F.col("score"), F.col("threshold")))
     counts = with_binary_metrics(binary_confusion(at, "label", "prediction", groups + ["threshold"]))
@@ -116,7 +115,7 @@ def tune_gbt_grid(
 
     Folds come from ``u('fold', track_id)``, so they are reproducible. Returns one row per grid
     point with ``cv_auroc`` and ``is_best``; the grid and the refitted model's test report
-    (threshold 0.5) are written under ``out``.
+    (threshold 0.5) are written under ``out``. Without training rows both are empty.
     """
     from pyspark.ml.classification import GBTClassifier
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -140,16 +139,16 @@ def tune_gbt_grid(
         estimator=gbt, estimatorParamMaps=grid, evaluator=evaluator, numFolds=folds,
         foldCol="fold", parallelism=parallelism, seed=seed,
     )
-    model = fit_all({"cv": cv}, train)["cv"]
+    models = fit_all({"gbt": cv}, train)
     rows = []
-    for params, metric in zip(grid, model.avgMetrics):
+    for params, metric in zip(grid, models["gbt"].avgMetrics if models else []):
         rows.append((params[gbt.maxDepth], params[gbt.maxBins], params[gbt.maxIter], float(metric)))
-    best = max(range(len(rows)), key=lambda i: (rows[i][3], -i))
+    best = max(range(len(rows)), key=lambda i: (rows[i][3], -i), default=None)
     table = spark.createDataFrame(
         [(d, b, r, m, i == best) for i, (d, b, r, m) in enumerate(rows)],
         "max_depth int, max_bins int, rounds int, cv_auroc double, is_best boolean",
     )
-    refit_scores = score_binary({"gbt": model.bestModel}, data.where(~F.col("is_train")), ["track_id", "label"])
+    refit_scores = score_binary({name: m.bestModel for name, m in models.items()}, data.where(~F.col("is_train")), ["track_id", "label"])
     out = out or run_dir(spark, "tune_gbt_grid")
     binary_report(refit_scores, thresholds=(0.5,)).write.mode("overwrite").parquet(f"{out}/refit_test_report")
     table.write.mode("overwrite").parquet(f"{out}/grid")
@@ -167,9 +166,11 @@ def multiclass_data(spark: SparkSession, root: str, seed: int = SEED) -> DataFra
     # genre codes come from every exported track; the split and the models use complete rows
     codes = genre_index(export).select("GENRE_LABEL", "code")
     split = stratified_split(export.dropna(subset=MODEL_FEATURES), "GENRE_LABEL", "TRACK_ID", seed)
-    coded = split.join(codes, "GENRE_LABEL")
-    scaler = fit_feature_scaling(coded.where(F.col("is_train")), MODEL_FEATURES)
-    return scaler.transform(coded).select("TRACK_ID", "GENRE_LABEL", "is_train", "code", "features")
+    coded = materialized(split.join(codes, "GENRE_LABEL"))
+    train = coded.where(F.col("is_train"))
+    # without training rows there is nothing to scale by
+    scaled = assemble(coded, MODEL_FEATURES) if train.isEmpty() else fit_feature_scaling(train, MODEL_FEATURES).transform(coded)
+    return scaled.select("TRACK_ID", "GENRE_LABEL", "is_train", "code", "features")
 
 
 def multiclass_predictions(spark: SparkSession, root: str, seed: int = SEED, band: tuple[int, int] | None = None) -> DataFrame:
@@ -181,9 +182,7 @@ def multiclass_predictions(spark: SparkSession, root: str, seed: int = SEED, ban
         train = expand_copies(band_copies(train, "GENRE_LABEL", "TRACK_ID", seed, band[0], band[1]))
     models = fit_all(multiclass_classifiers(seed=seed), train)
     test = data.where(~F.col("is_train"))
-    scored = score_multiclass(models, test, ["TRACK_ID", "GENRE_LABEL"])
-    shared_dir(spark)
-    scored = scored.checkpoint(eager=True)
+    scored = materialized(score_multiclass(models, test, ["TRACK_ID", "GENRE_LABEL"]))
     codes = data.select(F.col("code").alias("prediction"), F.col("GENRE_LABEL").alias("predicted")).distinct()
     return scored.join(codes, "prediction").select(
         "model", "TRACK_ID", F.col("GENRE_LABEL").alias("actual"), "predicted"
@@ -222,7 +221,8 @@ def missing_genre_predictions(spark: SparkSession, root: str, seed: int = SEED)
     """Genre and its probability for every track with features but without a single genre label.
 
     A random forest learns from the labelled tracks; features are divided by their deviation over
-    those. Both results are null for a track with a missing model feature.
+    those. Both results are null for a track with a missing model feature, and for all tracks if none
+    is labelled.
     """
     from pyspark.ml.functions import vector_to_array
 
@@ -233,11 +233,13 @@ def missing_genre_predictions(spark: SparkSession, root: str, seed: int = SEED)
     stds = fit_std_scaler(training, MODEL_FEATURES)
     codes = materialized(genre_index(training).select("GENRE_LABEL", "code"))
     train = assemble(apply_std_scaler(training.join(F.broadcast(codes), "GENRE_LABEL"), stds), MODEL_FEATURES)
-    model = fit_all({"forest": multiclass_classifiers(seed=seed)["forest"]}, train)["forest"]
+    models = fit_all({"forest": multiclass_classifiers(seed=seed)["forest"]}, train)
 
     unlabelled = known.filter("GENRE_LABEL is null").drop("GENRE_LABEL")
+    if not models:
+        return unlabelled.select("track_id", F.lit(None).cast("string").alias("genre"), F.lit(None).cast("double").alias("probability"))
     complete = assemble(apply_std_scaler(unlabelled.dropna(subset=MODEL_FEATURES), stds), MODEL_FEATURES)
-    best = model.transform(complete).select(
+    best = models["forest"].transform(complete).select(
         "track_id", F.col("prediction").cast("int").alias("code"), F.array_max(vector_to_array("probability")).alias("probability")
     )
     named = best.join(F.broadcast(codes), "code").select("track_id", F.col("GENRE_LABEL").alias("genre"), "probability")

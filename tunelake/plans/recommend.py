@@ -18,7 +18,7 @@ from tunelake.operators.ranking import rank_within_groups
 from tunelake.operators.sampling import cold_rows, random_split, repair_cold_start as repair
 from tunelake.plans.plays import CLEANED_PLAYS_CTE, cleaned_plays
 from tunelake.plans.splits import uniform_sql
-from tunelake.session import shared_dir
+from tunelake.session import materialized
 
 SEED = 42
 
@@ -156,11 +156,10 @@ def cold_start_users(spark: SparkSession, root: str, seed: int = SEED) -> DataFr
 def repaired_plays(lines: DataFrame, seed: int = SEED, min_train: int = 1) -> DataFrame:
     """Random split followed by the cold-start repair.
 
-    The split is checkpointed once: finding cold users, ranking their lines and merging the
+    The split is written once: finding cold users, ranking their lines and merging the
     moves all read it, instead of each re-running the cleaning and activity filter.
     """
-    shared_dir(lines.sparkSession)
-    split = split_plays(lines, seed).checkpoint(eager=True)
+    split = materialized(split_plays(lines, seed))
     return repair(split, line_key(), ["src_file", "line_no"], seed, "0.75", min_train)
 
 
