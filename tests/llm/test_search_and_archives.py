@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tunelake.llm import archives
-from tunelake.llm.exact_search import exact_top_k
+from tunelake.llm.exact_search import ImpactIndex, exact_top_k
 from tunelake.llm.near_search import near_neighbours
 from tunelake.llm.vectors import usable_vectors
 
@@ -59,3 +59,14 @@ def test_archives_give_back_every_page(spark, tmp_path):
     one = archives.find_captures(spark.createDataFrame([("http://a.org/x?y",), ("http://none.org/",)], "url string"), index)
     assert one.count() == 2  # pages 1 and 5 share a key
     assert archives.url_key("http://www.a.org:80/X?y#z") == "org,a)/x?y"
+
+
+def test_bounds_prove_out_all_but_the_best():
+    rows = np.floor(256 * np.random.default_rng(3).normal(size=(3000, 24)) / 5)
+    index = ImpactIndex(np.arange(3000), rows)
+    for query in (0, 50, 100):
+        scores = rows @ rows[query]
+        scores[query] = -np.inf
+        left = index.possible(query, rows[query], 5)
+        assert set(np.flatnonzero(scores >= np.sort(scores)[-5])) <= set(left)
+        assert len(left) <= 20
