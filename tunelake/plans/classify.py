@@ -39,6 +39,9 @@ from tunelake.sources.tables import read_table
 
 THRESHOLDS = (0.1, 0.5)
 
+#: Training rows of one task in a grid search, which starts several small jobs for each tree.
+GRID_ROWS = 50_000
+
 
 def _binary_vectors(spark: SparkSession, root: str, seed: int) -> DataFrame:
     return assemble(scaled_binary_split(spark, root, seed), MODEL_FEATURES)
@@ -107,8 +110,18 @@ def imbalance_remedy_comparison(spark: SparkSession, root: str, seed: int = SEED
     return report.drop("threshold")
 
 
+def in_few_partitions(rows: DataFrame, each: int) -> DataFrame:
+    """The same rows, written once and read in about ``each`` rows a partition.
+
+    Boosting runs thousands of short jobs over its rows. On a small table their time is that of
+    starting tasks, so it grows with the number of partitions and not with the rows.
+    """
+    rows = materialized(rows)
+    return rows.coalesce(max(1, -(-rows.count() // each)))
+
+
 def tune_gbt_grid(
-    spark: SparkSession, root: str, seed: int = SEED, folds: int = 5, parallelism: int = 4, out: str | None = None
+    spark: SparkSession, root: str, seed: int = SEED, folds: int = 5, parallelism: int = 12, out: str | None = None
 ) -> DataFrame:
     """Grid search of boosted-tree settings by cross-validated AUROC on downsampled training
     rows; the best setting is refitted on all of them and scored on the test set.
@@ -124,6 +137,7 @@ def tune_gbt_grid(
     data = _binary_vectors(spark, root, seed)
     train = downsample(data.where(F.col("is_train")), "label", "track_id", seed)
     train = train.withColumn("fold", F.floor(F.lit(float(folds)) * uniform(seed, "fold", "track_id")).cast("int"))
+    train = in_few_partitions(train, GRID_ROWS)
     gbt = GBTClassifier(featuresCol="features", labelCol="label", stepSize=0.1, seed=seed)
     grid = (
         ParamGridBuilder()
