@@ -20,16 +20,21 @@ from tunelake.session import materialized
 from tunelake.sources.tables import read_table
 
 
+#: Score from which a text is more likely in its predicted language than in any other, whatever its label.
+CERTAIN = 0.5
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Give documents without ``lang`` their predicted one, and leave out those in no language.
+    """Set ``lang`` to the language of each text, and leave out documents in no language.
 
-    In no language are null texts and texts without letters. Labels that are there stay. If no
-    document has one to learn from, ``lang`` stays null.
+    In no language are null texts and texts without letters. The classifier learns from the labels
+    that are there. A label stays unless the text is clearly in another language; missing ones are
+    predicted. If no document has a label to learn from, ``lang`` stays null.
     """
     model = fit_language_model(docs)
-    unlabelled = F.when(F.col("lang").isNull(), F.col("text"))
-    found = docs.filter(F.col("text").rlike(r"\p{L}")).withColumn("_found", predicted_language(model, unlabelled))
-    return found.withColumn("lang", F.coalesce("lang", F.nullif("_found.lang", F.lit(UNKNOWN)))).drop("_found")
+    found = docs.filter(F.col("text").rlike(r"\p{L}")).withColumn("_found", predicted_language(model, F.col("text")))
+    guess = F.nullif("_found.lang", F.lit(UNKNOWN))
+    return found.withColumn("lang", F.coalesce(F.when(F.col("_found.score") >= CERTAIN, guess), "lang", guess)).drop("_found")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -53,15 +58,18 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Take each document as often as its source's target weight asks for.
+    """Take each document as often as the target weight of its language and source asks for.
 
+    Each language of a source has a target of its own, so the main language doesn't crowd out others.
     Rows that repeat an id are taken together; each row without an id is a document of its own.
     """
+    part = F.concat_ws("/", F.coalesce("lang", F.lit(UNKNOWN)), "source")
+    parts = docs.withColumn("_part", part)
     if docs.filter("doc_id is null").isEmpty():
-        return mix_documents(docs)
+        return mix_documents(parts, source_col="_part").drop("_part")
     number = F.concat(F.lit("row "), F.monotonically_increasing_id().cast("string"))
-    rows = materialized(docs.withColumn("_row", F.coalesce(F.col("doc_id").cast("string"), number)), "corpus/rows")
-    return mix_documents(rows, id_col="_row").drop("_row")
+    rows = materialized(parts.withColumn("_row", F.coalesce(F.col("doc_id").cast("string"), number)), "corpus/rows")
+    return mix_documents(rows, id_col="_row", source_col="_part").drop("_row", "_part")
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

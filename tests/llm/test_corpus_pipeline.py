@@ -44,3 +44,19 @@ def test_mixing_keeps_rows_without_an_id(spark):
     mixed = corpus_pipeline.mix_sources(spark, docs, "").collect()
     assert len({r.text for r in mixed if r.doc_id is None}) > 90 and len({r.text for r in mixed if r.doc_id}) > 90
     assert abs(len(mixed) - 300) <= 2 and mixed[0].asDict().keys() == set(docs.columns)
+
+
+def test_wrong_labels_are_corrected(spark, root):
+    docs = read_table(spark, root, "documents").filter(F.col("text").rlike("[a-z]"))
+    # every fiftieth label is made wrong for this test
+    wrong = F.when(F.col("lang") == "en", "fr").otherwise("en")
+    mislabelled = docs.withColumn("lang", F.when(F.col("doc_id") % 50 == 0, wrong).otherwise(F.col("lang")))
+    found = corpus_pipeline.identify_language(spark, mislabelled, root).select("doc_id", F.col("lang").alias("found"))
+    right = [r.right for r in docs.join(found, "doc_id").filter("doc_id % 50 = 0").select((F.col("lang") == F.col("found")).alias("right")).collect()]
+    assert sum(right) >= 0.8 * len(right) > 0
+
+
+def test_languages_of_a_source_are_mixed_to_their_own_targets(spark):
+    docs = documents(spark, [(i, f"five words of text {i}", "de" if i % 2 else "en") for i in range(200)])
+    taken = dict(corpus_pipeline.mix_sources(spark, docs, "").groupBy("lang").count().collect())
+    assert abs(taken["de"] - 200) <= 2 and abs(taken["en"] - 100) <= 2
