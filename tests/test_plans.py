@@ -92,3 +92,11 @@ def test_busy_listener_filter_broadcasts_keys(spark, root):
     plan = plan_of(keep_keys_with_more_than(lines, "user_id", 5))
     assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
     assert "SortMergeJoin" not in plan
+
+
+def test_repair_leaves_the_split_where_it_is(spark, root):
+    from tunelake.plans import recommend
+
+    plan = plan_of(recommend.repair_cold_start(spark, root))
+    assert "BroadcastHashJoin" in plan
+    assert "SortMergeJoin" not in plan
