@@ -6,7 +6,7 @@ A landed line is identified by ``(src_file, line_no)``. The same line can land s
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunelake.functions.validation import play_failure_reason, valid_play_line
@@ -16,20 +16,31 @@ LINE_KEY = ["src_file", "line_no"]
 PLAY_COLUMNS = ["src_file", "line_no", "user_id", "song_id", "plays"]
 
 
+def packed_user() -> Column:
+    """``user``: the bytes that a valid ``user_id`` spells in hexadecimal, half as long to shuffle and
+    in the same order."""
+    return F.unhex("user_id").alias("user")
+
+
+def unpacked_user(user: str) -> Column:
+    """The ``user_id`` of :func:`packed_user`."""
+    return F.lower(F.hex(user))
+
+
 def collapse_copies(lines: DataFrame, extra_first: bool = False) -> DataFrame:
-    """One row per ``(src_file, line_no)``, with the values of its earliest copy.
+    """One row per ``(src_file, line_no)`` of valid lines, with the values of its earliest copy.
 
     The smallest ``(landed_at, values)`` struct per line is deterministic and picks the first
     landing. The aggregation is partial on the map side, so even a line copied millions of
     times is reduced to one row per map task before the shuffle, and no task receives a whole
     group of copies.
     """
-    first = F.min(F.struct("landed_at", "user_id", "song_id", "plays")).alias("_first")
+    first = F.min(F.struct("landed_at", packed_user(), "song_id", "plays")).alias("_first")
     out = lines.groupBy(*LINE_KEY).agg(first)
     cols = [
         "src_file",
         "line_no",
-        F.col("_first.user_id").alias("user_id"),
+        unpacked_user("_first.user").alias("user_id"),
         F.col("_first.song_id").alias("song_id"),
         F.col("_first.plays").alias("plays"),
     ]
@@ -62,7 +73,7 @@ def keyed_lines(raw: DataFrame) -> DataFrame:
     reason = play_failure_reason()
     return raw.withColumn("reason", reason).groupBy(*LINE_KEY).agg(
         F.count(F.lit(1)).alias("copies"),
-        F.min(F.when(F.col("reason").isNull(), F.struct("landed_at", "user_id", "song_id", "plays"))).alias("_valid"),
+        F.min(F.when(F.col("reason").isNull(), F.struct("landed_at", packed_user(), "song_id", "plays"))).alias("_valid"),
         F.min(
             F.when(F.col("reason").isNotNull(), F.struct("landed_at", "user_id", "song_id", "plays", "reason"))
         ).alias("_bad"),
@@ -72,7 +83,7 @@ def keyed_lines(raw: DataFrame) -> DataFrame:
 def valid_from_keyed(keyed: DataFrame) -> DataFrame:
     """Distinct valid lines from :func:`keyed_lines`."""
     return keyed.where(F.col("_valid").isNotNull()).select(
-        "src_file", "line_no", "_valid.user_id", "_valid.song_id", "_valid.plays"
+        "src_file", "line_no", unpacked_user("_valid.user").alias("user_id"), "_valid.song_id", "_valid.plays"
     )
 
 

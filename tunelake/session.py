@@ -42,5 +42,5 @@ def materialized(df: DataFrame, name: str = "tables") -> DataFrame:
     """
     spark = df.sparkSession
     path = run_dir(spark, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)  # ids hardly shrink otherwise
     return spark.read.schema(df.schema).parquet(path)
