@@ -41,22 +41,28 @@ def first_keys(df: DataFrame, key: str, n: int = 3) -> DataFrame:
     return df.select(key).distinct().orderBy(key).limit(n)
 
 
-def keep_keys_with_more_than(lines: DataFrame, key: str, more_than: int) -> DataFrame:
+def keep_keys_with_more_than(lines: DataFrame, key: str, more_than: int, materialize: bool = False) -> DataFrame:
     """Lines whose ``key`` has more than ``more_than`` lines (strict).
 
     Counts are partial on the map side. Adaptive execution broadcasts the kept keys if their
-    measured size allows it, and otherwise joins by shuffle and splits skewed partitions.
+    measured size allows it, and otherwise joins by shuffle and splits skewed partitions. With
+    ``materialize`` the keys are written first, so their size is known before ``lines`` are shuffled.
     """
-    busy = lines.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > more_than)
-    return lines.join(busy.select(key), key, "left_semi")
+    busy = lines.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > more_than).select(key)
+    return lines.join(materialized(busy, "activity") if materialize else busy, key, "left_semi")
 
 
-def activity_filter(lines: DataFrame, user_more_than: int = 5, song_more_than: int = 34) -> DataFrame:
+def activity_filter(
+    lines: DataFrame, user_more_than: int = 5, song_more_than: int = 34, materialize: bool = False
+) -> DataFrame:
     """Listeners with more than ``user_more_than`` lines, then songs with more than
     ``song_more_than`` lines among those. Each filter runs once, users first. ``lines`` is read
-    several times, so pass a materialised table when it is expensive to compute."""
-    by_user = keep_keys_with_more_than(lines, "user_id", user_more_than)
-    return keep_keys_with_more_than(by_user, "song_id", song_more_than)
+    several times, so pass a materialised table when it is expensive to compute. With ``materialize``
+    the lines of busy listeners are written once instead of being shuffled twice."""
+    by_user = keep_keys_with_more_than(lines, "user_id", user_more_than, materialize)
+    if materialize:
+        by_user = materialized(by_user, "activity")
+    return keep_keys_with_more_than(by_user, "song_id", song_more_than, materialize)
 
 
 def activity_core(lines: DataFrame, user_more_than: int = 5, song_more_than: int = 34) -> DataFrame:
@@ -65,23 +71,23 @@ def activity_core(lines: DataFrame, user_more_than: int = 5, song_more_than: int
 
     Offending listeners and songs are removed in rounds until a round removes nothing; the
     result does not depend on the order of removal. Rounds run on the table of distinct
-    ``(user_id, song_id)`` pairs with their line counts, which is no larger than the log, and
-    each round's table is written to the shared checkpoint folder so the plan stays short
-    and a lost executor only recomputes the current round. Within a round only the two degree
-    aggregations must shuffle; adaptive execution picks the joins by measured size.
+    ``(user_id, song_id)`` pairs with their line counts, which is no larger than the log. Each round
+    writes the pairs of its busy listeners and the list of busy songs to the shared checkpoint folder,
+    so the plan stays short and a lost executor only recomputes the current round. A line goes only
+    with its listener or its song, so the last lists of both select the lines.
     """
     pairs = lines.groupBy("user_id", "song_id").agg(F.count(F.lit(1)).alias("n"))
     pairs = materialized(pairs, "activity")
-    size = pairs.count()
+    size = pairs.agg(F.sum("n")).first()[0]
     while True:
         users = pairs.groupBy("user_id").agg(F.sum("n").alias("_t")).where(F.col("_t") > user_more_than)
-        kept = pairs.join(users.select("user_id"), "user_id", "left_semi")
-        songs = kept.groupBy("song_id").agg(F.sum("n").alias("_t")).where(F.col("_t") > song_more_than)
-        kept = kept.join(songs.select("song_id"), "song_id", "left_semi")
-        kept = materialized(kept, "activity")
-        kept_size = kept.count()
-        pairs = kept
-        if kept_size == size:
+        users = materialized(users.select("user_id"), "activity")
+        by_user = materialized(pairs.join(users, "user_id", "left_semi"), "activity")
+        songs = by_user.groupBy("song_id").agg(F.sum("n").alias("_t")).where(F.col("_t") > song_more_than)
+        songs = materialized(songs, "activity")
+        kept_size = songs.agg(F.sum("_t")).first()[0]
+        if kept_size is None or kept_size == size:
             break
+        pairs = by_user.join(songs.select("song_id"), "song_id", "left_semi")
         size = kept_size
-    return lines.join(pairs.select("user_id", "song_id"), ["user_id", "song_id"], "left_semi")
+    return lines.join(songs.select("song_id"), "song_id", "left_semi").join(users, "user_id", "left_semi")
