@@ -267,7 +267,7 @@ def load_stage_counts(
     if cleaned is None:
         cleaned = clean_plays(raw, mismatch_log, accepted_log)
     late = cleaned.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("cleaned").alias("stage"), "rows")
-    active = act.activity_filter(cleaned).agg(F.count(F.lit(1)).alias("rows")).select(
+    active = act.activity_filter(cleaned.select("user_id", "song_id"), materialize=True).agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit("active").alias("stage"), "rows"
     )
     return early.unionByName(late).unionByName(active)
@@ -309,6 +309,7 @@ def play_load_counts(spark: SparkSession, root: str) -> DataFrame:
     raw, mismatch_log, accepted_log = _inputs(spark, root)
     keyed = materialized(keyed_lines(raw))
     cleaned = drop_unresolved(valid_from_keyed(keyed), mismatch_log, accepted_log)
+    cleaned = cleaned.select("user_id", "song_id")
     return load_stage_counts(raw, mismatch_log, accepted_log, cleaned, keyed)
 
 
