@@ -121,7 +121,7 @@ FROM per
 
 def active_plays(spark: SparkSession, root: str) -> DataFrame:
     """Activity-filtered cleaned lines (users with > 5 lines, then songs with > 34)."""
-    return act.activity_filter(cleaned_plays(spark, root, materialize=True)).select(*PLAY_COLUMNS)
+    return act.activity_filter(cleaned_plays(spark, root, materialize=True), materialize=True).select(*PLAY_COLUMNS)
 
 
 def id_index(lines: DataFrame) -> DataFrame:
@@ -159,7 +159,11 @@ def repaired_plays(lines: DataFrame, seed: int = SEED, min_train: int = 1) -> Da
     The split is written once: finding cold users, ranking their lines and merging the
     moves all read it, instead of each re-running the cleaning and activity filter.
     """
-    split = materialized(split_plays(lines, seed))
+    return repaired_split(materialized(split_plays(lines, seed)), seed, min_train)
+
+
+def repaired_split(split: DataFrame, seed: int = SEED, min_train: int = 1) -> DataFrame:
+    """The cold-start repair of a split that is already written."""
     return repair(split, line_key(), ["src_file", "line_no"], seed, "0.75", min_train)
 
 
@@ -184,9 +188,9 @@ def split_line_counts(split: DataFrame, stage: str) -> DataFrame:
 
 def cold_start_line_counts(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
     """Training, test and test-only lines before and after the cold-start repair."""
-    lines = active_plays(spark, root)
-    before = split_line_counts(split_plays(lines, seed), "before")
-    after = split_line_counts(repaired_plays(lines, seed), "after")
+    split = materialized(random_split_plays(spark, root, seed))
+    before = split_line_counts(split, "before")
+    after = split_line_counts(repaired_split(split, seed), "after")
     return before.unionByName(after)
 
 
