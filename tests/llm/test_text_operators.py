@@ -169,6 +169,14 @@ def test_language_of_held_out_documents(spark):
     assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.97
 
 
+def test_language_profiles_stay_on_the_executors(spark, monkeypatch):
+    rows = [(i, f"{word} {i}", lang) for i in range(20) for word, lang in (("the house", "en"), ("das haus", "de"), ("la casa", "es"))]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    monkeypatch.setattr(type(labelled), "toPandas", lambda _: pytest.fail("profiles are collected"))
+    model = language.fit_language_model(labelled)
+    assert [model.predict(text)[0] for text in ("the house", "das haus", "la casa")] == ["en", "de", "es"]
+
+
 def test_language_of_texts_without_letters():
     model = language.LanguageModel({"x": ["aa"]})
     assert model.predict(None) == model.predict("") == model.predict("12 .") == ("und", 0.0)

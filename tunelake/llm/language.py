@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tunelake.session import materialized
 from tunelake.sources.tables import read_table
 
 #: Families by ISO 639-1 code; a language that is not listed is a family of its own.
@@ -137,28 +138,44 @@ def fit_language_model(
         .filter(F.col("n") <= each)
         .select("lang", "text")
         .mapInPandas(profiles, "lang string, x binary")
-        .toPandas()
-        .sort_values(["lang", "x"])
     )
-    if sample.empty:
-        return LanguageModel({})
-    x = np.frombuffer(b"".join(sample["x"]), np.float16).reshape(len(sample), FEATURES).astype(np.float32)
-    lang = sample["lang"].to_numpy()
+    sample = materialized(sample, "language/profiles")
     family_of = {code: family for family, codes in FAMILIES.items() for code in codes}
     families: dict[str, list[str]] = {}
-    for code in sorted(set(lang)):
+    for (code,) in sorted(sample.select("lang").distinct().collect()):  # one row per language
         families.setdefault(family_of.get(code, code), []).append(code)
     model = LanguageModel(families)
     if len(families) > 1:
-        for family, codes in families.items():
-            model.of_family[family] = fit_svm(x, np.isin(lang, codes))
-    for codes in families.values():
-        for a, b in combinations(codes, 2):
-            both = np.isin(lang, (a, b))
-            model.of_pair[a, b] = fit_svm(x[both], lang[both] == a)
+        model.of_family = fit_machines(sample, {family: (codes, sum(families.values(), [])) for family, codes in families.items()})
+    pairs = {(a, b): ([a], [a, b]) for codes in families.values() for a, b in combinations(codes, 2)}
+    model.of_pair = fit_machines(sample, pairs)
     return model
 
 
+def fit_machines(sample: DataFrame, machines: dict) -> dict:
+    """Weights of the machines, by their keys. Each has the languages to find, and all that it learns from.
+
+    A machine is fitted in a task of its own, and only weights come back; profiles take far more room.
+    """
+    if not machines:
+        return {}
+    keys = list(machines)
+    of_lang = F.array_compact(F.array(*(F.when(F.col("lang").isin(machines[key][1]), F.lit(i)) for i, key in enumerate(keys))))
+
+    def fit(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["lang", "x"])
+        x = np.empty((len(rows), FEATURES), np.float32)
+        for i, one in enumerate(rows["x"]):
+            x[i] = np.frombuffer(one, np.float16)
+        machine = rows["machine"].iloc[0]
+        weights = fit_svm(x, rows["lang"].isin(machines[keys[machine]][0]).to_numpy())
+        return pd.DataFrame({"machine": [machine], "weights": [weights.tobytes()]})
+
+    fitted = sample.withColumn("machine", F.explode(of_lang)).groupBy("machine").applyInPandas(fit, "machine int, weights binary")
+    weights = {row["machine"]: np.frombuffer(row["weights"], np.float32) for row in fitted.collect()}
+    return {key: weights[i] for i, key in enumerate(keys)}
+
+
 def predicted_language(model: LanguageModel, text: Column) -> Column:
     """Struct (lang, score) of each text, from the whole text and nothing else."""
     @F.pandas_udf("lang string, score double")
