@@ -74,3 +74,10 @@ def test_approx_quantiles_within_rank_error(spark, root):
         positions = [i + 1 for i, v in enumerate(data) if v == r.value]
         assert positions, r
         assert min(abs(pos - r.p * n) for pos in positions) <= 0.05 * n
+
+
+def test_written_activity_filter_keeps_the_same_lines(spark):
+    rnd = random.Random(5)
+    pairs = [(rnd.choice([None, *"abcdefgh"]), f"s{rnd.randint(0, 9)}") for _ in range(120)]
+    lines = _lines(spark, pairs)
+    assert sorted(activity_filter(lines, 12, 7, materialize=True).collect()) == sorted(activity_filter(lines, 12, 7).collect())

@@ -100,3 +100,28 @@ def test_repair_leaves_the_split_where_it_is(spark, root):
     plan = plan_of(recommend.repair_cold_start(spark, root))
     assert "BroadcastHashJoin" in plan
     assert "SortMergeJoin" not in plan
+
+
+@pytest.fixture
+def tiny_broadcasts(spark):
+    """Spark itself broadcasts nothing of more than a byte, as with large tables."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_lines_are_not_shuffled_by_song(spark, root, tiny_broadcasts):
+    for lines in (plays.cleaned_plays(spark, root), recommend.active_plays(spark, root), recommend.repair_cold_start(spark, root)):
+        plan = plan_of(lines)
+        assert "BroadcastHashJoin" in plan
+        assert "SortMergeJoin" not in plan
+
+
+def test_streamed_lines_are_not_shuffled_by_song(spark, tmp_path, tiny_broadcasts):
+    from tunelake.streaming.plays import LINE_TABLE_SCHEMA, read_line_table
+
+    spark.createDataFrame([], LINE_TABLE_SCHEMA).write.partitionBy("file_bucket").parquet(str(tmp_path / "lines"))
+    plan = plan_of(read_line_table(spark, str(tmp_path / "lines"), spark.createDataFrame([("SO1",)], "song_id string")))
+    assert "BroadcastHashJoin" in plan
+    assert "SortMergeJoin" not in plan

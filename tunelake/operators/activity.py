@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tunelake.operators.joins import sized_keys
 from tunelake.session import materialized
 
 
@@ -46,22 +47,34 @@ def keep_keys_with_more_than(lines: DataFrame, key: str, more_than: int, materia
 
     Counts are partial on the map side. Adaptive execution broadcasts the kept keys if their
     measured size allows it, and otherwise joins by shuffle and splits skewed partitions. With
-    ``materialize`` the keys are written first, so their size is known before ``lines`` are shuffled.
+    ``materialize`` the keys are written and counted first, so few keys never shuffle ``lines``.
     """
     busy = lines.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > more_than).select(key)
-    return lines.join(materialized(busy, "activity") if materialize else busy, key, "left_semi")
+    return lines.join(sized_keys(busy) if materialize else busy, key, "left_semi")
+
+
+def lines_of_busy_users(lines: DataFrame, more_than: int) -> DataFrame:
+    """Lines of listeners with more than ``more_than`` lines, ordered by listener in each partition.
+
+    There are about as many listeners as lines, so a list of the busy ones is no shorter to move. The
+    lines themselves are shuffled by listener, once, and counted there; ``lines`` is read only once.
+    """
+    count = F.count(F.lit(1)).over(Window.partitionBy("user_id"))
+    counted = lines.where("user_id is not null").withColumn("_n", count)
+    return counted.where(F.col("_n") > more_than).select("user_id", *(c for c in lines.columns if c != "user_id"))
 
 
 def activity_filter(
     lines: DataFrame, user_more_than: int = 5, song_more_than: int = 34, materialize: bool = False
 ) -> DataFrame:
     """Listeners with more than ``user_more_than`` lines, then songs with more than
-    ``song_more_than`` lines among those. Each filter runs once, users first. ``lines`` is read
-    several times, so pass a materialised table when it is expensive to compute. With ``materialize``
-    the lines of busy listeners are written once instead of being shuffled twice."""
-    by_user = keep_keys_with_more_than(lines, "user_id", user_more_than, materialize)
+    ``song_more_than`` lines among those. Each filter runs once, users first. With ``materialize``
+    ``lines`` is read once, and the lines of busy listeners are written. Without it ``lines`` is read
+    several times, so pass a materialised table when it is expensive to compute."""
     if materialize:
-        by_user = materialized(by_user, "activity")
+        by_user = materialized(lines_of_busy_users(lines, user_more_than), "activity")
+    else:
+        by_user = keep_keys_with_more_than(lines, "user_id", user_more_than)
     return keep_keys_with_more_than(by_user, "song_id", song_more_than, materialize)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunelake.functions.validation import play_failure_reason, valid_play_line
+from tunelake.operators.joins import sized_keys
 from tunelake.sources.match_logs import unresolved_song_ids
 
 LINE_KEY = ["src_file", "line_no"]
@@ -100,7 +101,7 @@ def drop_unresolved(lines: DataFrame, mismatch_log: DataFrame, accepted_log: Dat
     The unresolved list grows with the song catalogue, not with the plays, so it is broadcast
     after a size check; hit songs that appear in most lines then need no shuffle at all.
     """
-    unresolved = unresolved_song_ids(mismatch_log, accepted_log)
+    unresolved = sized_keys(unresolved_song_ids(mismatch_log, accepted_log))
     return lines.join(unresolved, "song_id", "left_anti").select(*lines.columns)
 
 

@@ -22,9 +22,9 @@ from tunelake.functions.randomness import (
     poisson_terms,
     uniform,
 )
+from tunelake.operators.joins import sized_keys
 from tunelake.operators.ranking import rank_within_groups
 from tunelake.operators.selection import values_at_ranks
-from tunelake.session import materialized
 
 
 def _dec(x: float | str | Decimal) -> Column:
@@ -105,12 +105,12 @@ def repair_cold_start(
     known and small ones are broadcast instead of shuffling the split (``split`` should be
     materialised, e.g. checkpointed, since it is read several times).
     """
-    cold = split.join(materialized(cold_users(split, user), "cold_start"), user, "left_semi")
+    cold = split.join(sized_keys(cold_users(split, user)), user, "left_semi")
     cold = cold.withColumn("_key", key).withColumn("_u", uniform(seed, purpose, "_key"))
     ranked = rank_within_groups(cold, [user], [F.col("_u").asc(), F.col("_key").asc()], "_rank", "_n")
     moves = F.greatest(F.lit(min_train), (F.ceil(F.col("_n").cast("decimal(20,0)") * _dec(fraction)) - 1).cast("long"))
     moved = ranked.where(F.col("_rank") <= moves).select(*line_key).withColumn("_moved", F.lit(True))
-    out = split.join(materialized(moved, "cold_start"), list(line_key), "left")
+    out = split.join(sized_keys(moved), list(line_key), "left")
     return out.withColumn("is_train", F.col("is_train") | F.coalesce(F.col("_moved"), F.lit(False))).drop("_moved").select(*split.columns)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tunelake.functions.randomness import line_key
 from tunelake.operators import activity as act
-from tunelake.operators.cleaning import PLAY_COLUMNS
+from tunelake.operators.cleaning import PLAY_COLUMNS, packed_user, unpacked_user
 from tunelake.operators.metrics import ranking_metrics
 from tunelake.operators.ranking import rank_within_groups
 from tunelake.operators.sampling import cold_rows, random_split, repair_cold_start as repair
@@ -120,8 +120,13 @@ FROM per
 
 
 def active_plays(spark: SparkSession, root: str) -> DataFrame:
-    """Activity-filtered cleaned lines (users with > 5 lines, then songs with > 34)."""
-    return act.activity_filter(cleaned_plays(spark, root, materialize=True), materialize=True).select(*PLAY_COLUMNS)
+    """Activity-filtered cleaned lines (users with > 5 lines, then songs with > 34).
+
+    Listener ids travel as bytes, half as long as their text.
+    """
+    packed = cleaned_plays(spark, root).withColumn("user", packed_user()).drop("user_id")
+    active = act.activity_filter(packed.withColumnRenamed("user", "user_id"), materialize=True)
+    return active.withColumn("user_id", unpacked_user("user_id")).select(*PLAY_COLUMNS)
 
 
 def id_index(lines: DataFrame) -> DataFrame:

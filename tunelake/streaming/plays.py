@@ -31,6 +31,7 @@ from pyspark.sql.types import (
 )
 
 from tunelake.operators.cleaning import LINE_KEY, quarantined_lines, valid_lines
+from tunelake.operators.joins import sized_keys
 from tunelake.session import materialized
 
 #: Columns of a landed listening line.
@@ -90,16 +91,17 @@ def _merge(lines: DataFrame, table_dir: str, buckets: int, batch_id: int) -> Dat
         spark.read.schema(LINE_TABLE_SCHEMA).parquet(table_dir)
         .where(F.col("file_bucket").isin(held["buckets"]) & F.col("src_file").between(held["low"], held["high"]))
         .where(F.col("batch_id") < batch_id)
-        .groupBy("file_bucket", *LINE_KEY)
+        .groupBy(*LINE_KEY)
         .agg(F.min("copy").alias("replaced"))
     )
-    joined = new.join(known, ["file_bucket", *LINE_KEY], "left")
+    # on the line key alone, by which the new lines are dealt already; the bucket follows from it
+    joined = new.join(known, LINE_KEY, "left")
     earlier = joined.where(F.col("replaced").isNull() | (F.col("copy") < F.col("replaced")))
     fresh = earlier.select(*LINE_KEY, "copy", "replaced", F.lit(batch_id).cast("long").alias("batch_id"), "file_bucket")
-    fresh = materialized(fresh, "streams/fresh")  # it reads the table that it is appended to
     # dealt by bucket first, so a batch adds few files per bucket
     ordered = fresh.repartition("file_bucket").sortWithinPartitions("file_bucket", *LINE_KEY)
-    ordered.write.mode("append").partitionBy("file_bucket").parquet(table_dir)
+    fresh = materialized(ordered, "streams/fresh")  # it reads the table that it is appended to
+    fresh.write.mode("append").partitionBy("file_bucket").parquet(table_dir)
     new.unpersist()
     return fresh
 
@@ -150,7 +152,7 @@ def read_line_table(spark: SparkSession, table_dir: str, unresolved_songs: DataF
     table = spark.read.schema(LINE_TABLE_SCHEMA).parquet(table_dir)
     # the bucket follows from the file name
     lines = table.groupBy(*LINE_KEY).agg(F.min("copy").alias("copy")).select(*LINE_KEY, "copy.*")
-    return lines if unresolved_songs is None else lines.join(unresolved_songs.select("song_id"), "song_id", "left_anti")
+    return lines if unresolved_songs is None else lines.join(sized_keys(unresolved_songs.select("song_id")), "song_id", "left_anti")
 
 
 def start_activity_stream(
@@ -172,7 +174,7 @@ def start_activity_stream(
     spark = stream.sparkSession
     _create_table(spark, table_dir, LINE_TABLE_SCHEMA, "file_bucket")
     _create_table(spark, changelog_dir, ACTIVITY_SCHEMA, "batch_id")
-    flagged = unresolved_songs.select("song_id").distinct()
+    flagged = sized_keys(unresolved_songs.select("song_id").distinct())
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         fresh = _merge(valid_lines(batch, with_landing=True), table_dir, buckets, batch_id)
