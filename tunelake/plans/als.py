@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tunelake.operators.metrics import ranking_metrics
 from tunelake.operators.activity import first_keys
+from tunelake.operators.joins import sized_keys
 from tunelake.operators.recommend import fit_als, recommend, score_pairs
 from tunelake.plans.recommend import SEED, active_plays, id_index, relevant_songs, repaired_plays
 from tunelake.session import materialized
@@ -34,7 +35,7 @@ def fit_recommender(spark: SparkSession, root: str, seed: int = SEED) -> FittedR
     index = id_index(split)
     user_ids = index.where(F.col("kind") == "user").select(F.col("code").alias("user_code"), F.col("id").alias("user_id"))
     song_ids = index.where(F.col("kind") == "song").select(F.col("code").alias("song_code"), F.col("id").alias("song_id"))
-    coded = split.join(user_ids, "user_id").join(song_ids, "song_id")
+    coded = split.join(user_ids, "user_id").join(sized_keys(song_ids), "song_id")
     coded = materialized(coded, "coded_plays")
     train = coded.where(F.col("is_train"))
     model = fit_als(train, seed) if train.limit(1).count() else None
