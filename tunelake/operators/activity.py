@@ -56,7 +56,7 @@ def keep_keys_with_more_than(lines: DataFrame, key: str, more_than: int, materia
 def lines_of_busy_users(lines: DataFrame, more_than: int) -> DataFrame:
     """Lines of listeners with more than ``more_than`` lines, ordered by listener in each partition.
 
-    There are about as many listeners as lines, so a list of the busy ones is no shorter to move. The
+    The list of busy listeners grows with the log, so it is too long to broadcast for a large one. The
     lines themselves are shuffled by listener, once, and counted there; ``lines`` is read only once.
     """
     count = F.count(F.lit(1)).over(Window.partitionBy("user_id"))
