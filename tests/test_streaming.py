@@ -179,3 +179,15 @@ def test_streams_without_lines_give_empty_tables(spark):
     spark.createDataFrame([], LANDED_PLAY_SCHEMA).write.parquet(path("landing"))
     start_line_ingest(landed_play_stream(spark, path("landing")), path("plays"), path("quarantine"), path("c")).awaitTermination()
     assert read_line_table(spark, path("plays")).count() == 0
+
+
+def test_a_batch_is_dealt_once_and_compared_only_with_its_own_lines(spark, tmp_path):
+    table = str(tmp_path / "plays")
+    streamed_plays._create_table(spark, table, streamed_plays.LINE_TABLE_SCHEMA, "file_bucket")
+    first = spark.createDataFrame([(U1, S1, 1, f"f{i % 3}", i, DAY1) for i in range(30)], LANDED_PLAY_SCHEMA)
+    streamed_plays._append(streamed_plays._merge(first, table, 4, 0), table)
+    again = spark.createDataFrame([(U1, S2, 2, "f1", 28, DAY0), (U1, S2, 2, "f1", 31, DAY2)], LANDED_PLAY_SCHEMA)
+    fresh = streamed_plays._merge(again, table, 4, 1)
+    plan = fresh._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RepartitionByExpression") == 1  # new and known lines together
+    assert {(r.line_no, r.copy.plays, r.replaced and r.replaced.plays) for r in fresh.collect()} == {(28, 2, 1), (31, 2, None)}

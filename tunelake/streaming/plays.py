@@ -13,7 +13,7 @@ earliest valid copy counts, whatever the batches.
 
 Rows carry the number of their micro-batch. A batch that is repeated after a failure looks only at
 earlier ones, so it comes to the same changes and counts nothing twice. The tables are partitioned by
-a hash bucket of the file name; a batch reads only the buckets and the range of names that it holds.
+a hash bucket of the file name; a batch compares its lines only with those of the same files and line numbers.
 """
 
 from __future__ import annotations
@@ -30,7 +30,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from tunelake.operators.cleaning import LINE_KEY, quarantined_lines, valid_lines
+from tunelake.functions.validation import play_failure_reason, valid_play_line
+from tunelake.operators.cleaning import LINE_KEY
 from tunelake.operators.joins import sized_keys
 from tunelake.session import materialized
 
@@ -55,6 +56,9 @@ LINE_TABLE_SCHEMA = f"src_file string, line_no long, copy struct<{COPY}>, replac
 #: Changes of listeners' counts, per micro-batch.
 ACTIVITY_SCHEMA = "user_id string, song_count long, play_count long, batch_id long"
 
+#: Lines of one file that are merged in the same task, at most.
+STRETCH = 1_000_000
+
 
 def landed_play_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream of landed listening lines from Parquet files anywhere under ``landing_dir``,
@@ -80,30 +84,35 @@ def _create_table(spark: SparkSession, table_dir: str, schema: str, partition: s
 
 
 def _merge(lines: DataFrame, table_dir: str, buckets: int, batch_id: int) -> DataFrame:
-    """Append the copies that the table has no earlier or equal one of; gives the appended rows."""
+    """The landed copies that the table has no earlier or equal one of, with those that they replace.
+
+    Of the table, only the lines that a file of the batch may have sent again are looked at. They and the
+    batch are dealt once, as the table is partitioned, so a batch adds few files per bucket.
+    """
     spark = lines.sparkSession
     reason = F.col("reason") if "reason" in lines.columns else F.lit(None).cast("string").alias("reason")
-    copy = F.struct("first_landed_at", "user_id", "song_id", "plays", reason)
-    new = lines.select(*LINE_KEY, copy.alias("copy"), _file_bucket(buckets).alias("file_bucket")).persist()
-    # at most ``buckets`` numbers, and two names
-    held = new.agg(F.collect_set("file_bucket").alias("buckets"), F.min("src_file").alias("low"), F.max("src_file").alias("high")).first()
+    copy = F.struct(F.col("landed_at").alias("first_landed_at"), "user_id", "song_id", "plays", reason)
+    landed = lines.select(*LINE_KEY, copy.alias("copy"), _file_bucket(buckets).alias("file_bucket"))
+    sent = landed.groupBy("src_file", "file_bucket").agg(F.min("line_no").alias("first_no"), F.max("line_no").alias("last_no"))
+    sent = sized_keys(sent)  # one row per file
+    held = sent.agg(F.collect_set("file_bucket").alias("buckets")).first()["buckets"]  # at most ``buckets`` numbers
     known = (
         spark.read.schema(LINE_TABLE_SCHEMA).parquet(table_dir)
-        .where(F.col("file_bucket").isin(held["buckets"]) & F.col("src_file").between(held["low"], held["high"]))
-        .where(F.col("batch_id") < batch_id)
-        .groupBy(*LINE_KEY)
-        .agg(F.min("copy").alias("replaced"))
+        .where(F.col("file_bucket").isin(held) & (F.col("batch_id") < batch_id))
+        .join(sent.drop("file_bucket"), "src_file")
+        .where(F.col("line_no").between(F.col("first_no"), F.col("last_no")))
+        .select(*LINE_KEY, F.col("copy").alias("replaced"), "file_bucket")
     )
-    # on the line key alone, by which the new lines are dealt already; the bucket follows from it
-    joined = new.join(known, LINE_KEY, "left")
-    earlier = joined.where(F.col("replaced").isNull() | (F.col("copy") < F.col("replaced")))
-    fresh = earlier.select(*LINE_KEY, "copy", "replaced", F.lit(batch_id).cast("long").alias("batch_id"), "file_bucket")
-    # dealt by bucket first, so a batch adds few files per bucket
-    ordered = fresh.repartition("file_bucket").sortWithinPartitions("file_bucket", *LINE_KEY)
-    fresh = materialized(ordered, "streams/fresh")  # it reads the table that it is appended to
+    place = ["file_bucket", "stretch"]
+    stretch = F.floor(F.col("line_no") / STRETCH).alias("stretch")
+    dealt = landed.unionByName(known, allowMissingColumns=True).select("*", stretch).repartition(*place)
+    merged = dealt.groupBy(*place, *LINE_KEY).agg(F.min("copy").alias("copy"), F.min("replaced").alias("replaced"))
+    earlier = merged.where("copy is not null and (replaced is null or copy < replaced)")
+    return earlier.select(*LINE_KEY, "copy", "replaced", F.lit(batch_id).cast("long").alias("batch_id"), "file_bucket")
+
+
+def _append(fresh: DataFrame, table_dir: str) -> None:
     fresh.write.mode("append").partitionBy("file_bucket").parquet(table_dir)
-    new.unpersist()
-    return fresh
 
 
 def _start(stream: DataFrame, merge, checkpoint_dir: str, available_now: bool, query_name: str | None) -> StreamingQuery:
@@ -133,12 +142,9 @@ def start_line_ingest(
         _create_table(stream.sparkSession, path, LINE_TABLE_SCHEMA, "file_bucket")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            _merge(valid_lines(batch, with_landing=True), table_dir, buckets, batch_id)
-            _merge(quarantined_lines(batch, with_landing=True), quarantine_dir, buckets, batch_id)
-        finally:
-            batch.unpersist()
+        failed = batch.withColumn("reason", play_failure_reason()).where("reason is not null")
+        _append(_merge(batch.where(valid_play_line()), table_dir, buckets, batch_id), table_dir)
+        _append(_merge(failed, quarantine_dir, buckets, batch_id), quarantine_dir)
 
     return _start(stream, merge, checkpoint_dir, available_now, query_name)
 
@@ -177,7 +183,9 @@ def start_activity_stream(
     flagged = sized_keys(unresolved_songs.select("song_id").distinct())
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        fresh = _merge(valid_lines(batch, with_landing=True), table_dir, buckets, batch_id)
+        # written first, since it reads the table that it is appended to
+        fresh = materialized(_merge(batch.where(valid_play_line()), table_dir, buckets, batch_id), "streams/fresh")
+        _append(fresh, table_dir)
         sides = F.array(F.struct(F.lit(1).alias("sign"), "copy.*"), F.struct(F.lit(-1).alias("sign"), "replaced.*"))
         counted = fresh.select(F.inline(sides)).where("user_id is not null").join(flagged, "song_id", "left_anti")
         changes = counted.groupBy("user_id").agg(
