@@ -67,3 +67,15 @@ def test_activity_core_matches_recursive_sql(spark, scale):
 
     root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     assert_same_rows(plays.activity_core_fixed_point(spark, root), root, plays.ACTIVITY_CORE_FIXED_POINT_SQL)
+
+
+def test_lines_are_dealt_before_copies_are_combined(spark):
+    from tunelake.operators.cleaning import valid_lines
+
+    song, at = "SO" + "A" * 16, "2026-01-0{} 08:00:00"
+    rows = [("a" * 40, song, 3, "f", 1, at.format(2)), ("b" * 40, song, 2, "f", 1, at.format(1)), ("b" * 40, song, 5, "f", 2, at.format(1))]
+    raw = spark.createDataFrame(rows, "user_id string, song_id string, plays int, src_file string, line_no long, landed_at string")
+    lines = valid_lines(raw)
+    before_shuffle = lines._jdf.queryExecution().sparkPlan().toString().split("REPARTITION_BY_COL")[1]
+    assert "Aggregate" not in before_shuffle and "Sort" not in before_shuffle
+    assert sorted((r.line_no, r.user_id, r.plays) for r in lines.collect()) == [(1, "b" * 40, 2), (2, "b" * 40, 5)]

@@ -32,12 +32,11 @@ def collapse_copies(lines: DataFrame, extra_first: bool = False) -> DataFrame:
     """One row per ``(src_file, line_no)`` of valid lines, with the values of its earliest copy.
 
     The smallest ``(landed_at, values)`` struct per line is deterministic and picks the first
-    landing. The aggregation is partial on the map side, so even a line copied millions of
-    times is reduced to one row per map task before the shuffle, and no task receives a whole
-    group of copies.
+    landing. Lines are dealt by their key before they are combined. Most land once, so combining them
+    before the shuffle would sort, and spill, the whole log to save little.
     """
-    first = F.min(F.struct("landed_at", packed_user(), "song_id", "plays")).alias("_first")
-    out = lines.groupBy(*LINE_KEY).agg(first)
+    copy = F.struct("landed_at", packed_user(), "song_id", "plays").alias("_copy")
+    out = lines.select(*LINE_KEY, copy).repartition(*LINE_KEY).groupBy(*LINE_KEY).agg(F.min("_copy").alias("_first"))
     cols = [
         "src_file",
         "line_no",
