@@ -33,9 +33,9 @@ def fit_recommender(spark: SparkSession, root: str, seed: int = SEED) -> FittedR
     split = repaired_plays(active_plays(spark, root), seed)
     # the split holds every active line once, so the index is built from its checkpoint
     index = id_index(split)
-    user_ids = index.where(F.col("kind") == "user").select(F.col("code").alias("user_code"), F.col("id").alias("user_id"))
-    song_ids = index.where(F.col("kind") == "song").select(F.col("code").alias("song_code"), F.col("id").alias("song_id"))
-    coded = split.join(user_ids, "user_id").join(sized_keys(song_ids), "song_id")
+    user_ids = sized_keys(index.where(F.col("kind") == "user").select(F.col("code").alias("user_code"), F.col("id").alias("user_id")))
+    song_ids = sized_keys(index.where(F.col("kind") == "song").select(F.col("code").alias("song_code"), F.col("id").alias("song_id")))
+    coded = split.join(user_ids, "user_id").join(song_ids, "song_id")
     coded = materialized(coded, "coded_plays")
     train = coded.where(F.col("is_train"))
     model = fit_als(train, seed) if train.limit(1).count() else None
