@@ -33,7 +33,8 @@ def collapse_copies(lines: DataFrame, extra_first: bool = False) -> DataFrame:
 
     The smallest ``(landed_at, values)`` struct per line is deterministic and picks the first
     landing. Lines are dealt by their key before they are combined. Most land once, so combining them
-    before the shuffle would sort, and spill, the whole log to save little.
+    before the shuffle would sort, and spill, the whole log to save little. All copies of one line meet
+    in one task.
     """
     copy = F.struct("landed_at", packed_user(), "song_id", "plays").alias("_copy")
     out = lines.select(*LINE_KEY, copy).repartition(*LINE_KEY).groupBy(*LINE_KEY).agg(F.min("_copy").alias("_first"))
@@ -56,7 +57,7 @@ def valid_lines(raw: DataFrame, with_landing: bool = False) -> DataFrame:
 
 def quarantined_lines(raw: DataFrame, with_landing: bool = False) -> DataFrame:
     """Distinct lines that fail validation, with the first rule each one breaks (values of the
-    earliest failing copy; copies are combined on the map side as in :func:`collapse_copies`)."""
+    earliest failing copy; copies are combined before the shuffle)."""
     bad = raw.withColumn("reason", play_failure_reason()).where(F.col("reason").isNotNull())
     first = F.min(F.struct("landed_at", "user_id", "song_id", "plays", "reason")).alias("_first")
     out = bad.groupBy(*LINE_KEY).agg(first).select("src_file", "line_no", "_first.*")
