@@ -217,6 +217,16 @@ def test_pieces_decode_to_the_text_and_agree_with_the_library(spark):
     assert [by_id[i] for i in (0, 3, 4)] == [library.encode(texts[i]) for i in (0, 3, 4)]
 
 
+def test_texts_are_encoded_without_a_shuffle(spark):
+    table = pieces.PieceTable.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    encoded = pieces.encode(frame(spark, [(1, "the end"), (2, None), (2, ""), (3, "the end")]), table)
+    assert "Exchange" not in encoded._jdf.queryExecution().executedPlan().toString()
+    found = [(r.id, r.ids) for r in encoded.collect()]
+    assert found[1:3] == [(2, None), (2, [])] and found[0][1] == found[3][1] != []
+    texts = pieces.encode(frame(spark, [(1, "the end"), (2, None), (2, "")]), table, decode=True)
+    assert [r.decoded for r in texts.collect()] == ["the end", None, ""]
+
+
 def test_long_words_take_the_same_path(spark, monkeypatch):
     table = pieces.PieceTable.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     rng = random.Random(4)

@@ -1,16 +1,17 @@
 """SentencePiece encoding and decoding with a relational lattice.
 
-Every distinct word of the corpus is encoded once. The substrings of a word are joined with the piece
-table; the matches are the edges of the word's lattice, and a fold over them finds the path with the
-highest sum of piece scores (Viterbi). Texts are dealt into buckets, and each bucket gets the encoded
-words that occur in it. Characters without a piece become byte pieces, so decoding gives back every
-text; only the mark for blanks itself, U+2581, comes back as a blank.
+The distinct words of a block of texts are joined with the table of pieces; the matches are the edges
+of the words' lattices, and a fold over them finds the path with the highest sum of piece scores
+(Viterbi). Blocks are encoded where their texts lie, so nothing is shuffled. Characters without a
+piece become byte pieces, so decoding gives back every text; only the mark for blanks itself, U+2581,
+comes back as a blank.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,12 +30,20 @@ _SIGNS = "\\x00-\\x09\\x0b-@\\[-`{-\u00bf\u2010-\u2027"
 #: A run of letters or of signs, with the blanks before it. No piece reaches over such a border.
 WORD = f"{BLANK}*(?:[^{BLANK}\\n{_SIGNS}]+|[{_SIGNS}]+)|{BLANK}+|\\n"
 
-#: Characters of a word that goes through the joined lattice. The few longer ones, such as encoded files,
-#: would make one row with a very long fold; their lattice is walked where the text is put together.
-LATTICE_CHARS = 256
+WORD_PATTERN = re.compile(WORD)
 
-#: Text of one bucket, on average. It must fit into a task's memory with the ids of its distinct words.
-BUCKET_BYTES = 8 << 20
+#: What stands between blanks, with the blanks before it.
+PART = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
+
+#: Stands before each word in a row of characters. It is none itself.
+BORDER = (1 << 21) - 1
+
+#: Characters of the words whose lattices are built together, and of the texts that are encoded together.
+LATTICE_CHARS = 1 << 17
+BLOCK_CHARS = 1 << 20
+
+#: Words and parts of texts that a task remembers from one block to the next.
+REMEMBERED = 200_000
 
 
 @dataclass
@@ -62,10 +71,6 @@ class PieceTable:
             raise ValueError(f"{path} has pieces that reach over words")
         return cls(texts, scores, [processor.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
 
-    @property
-    def longest(self) -> int:
-        return max(len(self.texts[i]) for i in self.scores)
-
     def as_bytes(self) -> list[bytes]:
         """What each id stands for in a decoded text; control pieces stand for nothing."""
         meaning = [b""] * len(self.texts)
@@ -76,157 +81,162 @@ class PieceTable:
         return meaning
 
 
-def _lattice_edges(words: DataFrame, pieces: PieceTable) -> DataFrame:
-    """(word, first_bucket, start, end, id, score) of every piece found in a word.
+class Lattice:
+    """Finds the best pieces of many words at once.
 
-    A character without a piece has an edge of its own, whose id is -1 less its code point.
+    The words lie side by side as one row of characters, each after a border. The table of prefixes has
+    every beginning of a piece, as a shorter one and a character more. Joining the row with it once for
+    each length gives all pieces in all words, which are the edges of their lattices.
     """
-    spark = words.sparkSession
-    rows = pd.DataFrame([(pieces.texts[i], i, s) for i, s in pieces.scores.items()], columns=["piece", "id", "score"])
-    table = F.broadcast(spark.createDataFrame(rows, "piece string, id int, score double"))  # fixed by the model
-    unknown = min(pieces.scores.values()) - 10
-    starts = words.withColumn("start", F.explode(F.sequence(F.lit(0), F.length("word") - 1)))
-    reach = F.least(F.lit(pieces.longest), F.length("word") - F.col("start"))
-    spans = starts.withColumn("length", F.explode(F.sequence(F.lit(1), reach)))
-    spans = spans.withColumn("span", F.substring("word", F.col("start") + 1, F.col("length")))
-    return (
-        spans.join(table, F.col("span") == F.col("piece"), "left")
-        .filter("id is not null or length = 1")
-        .select(
-            "word",
-            "first_bucket",
-            "start",
-            (F.col("start") + F.col("length")).alias("end"),
-            F.coalesce("id", -1 - F.ascii("span")).alias("id"),
-            F.coalesce("score", F.lit(unknown)).alias("score"),
-        )
-    )
-
-
-def long_path(word: str, pieces: PieceTable) -> list[int]:
-    """What :func:`_best_path` gives, for a word of any length."""
-    known = {pieces.texts[i]: (i, score) for i, score in pieces.scores.items()}
-    unknown, longest = min(pieces.scores.values()) - 10, pieces.longest
-    best = [(0.0, 0, 0)]
-    for end in range(1, len(word) + 1):
-        reached = None
-        for start in range(max(0, end - longest), end):
-            i, score = known.get(word[start:end], (None, unknown))
-            if i is None:
-                if end - start > 1:
-                    continue
-                i = -1 - ord(word[start])
-            if reached is None or best[start][0] + score > reached[0]:
-                reached = best[start][0] + score, start, i
-        best.append(reached)
-    ids, at = [], len(word)
-    while at:
-        _, at, i = best[at]
-        ids.append(i)
-    return ids[::-1]
-
-
-def _packed(ids: Column) -> Column:
-    """Ids as 32-bit numbers in a row, which take much less room than an array."""
-    number = lambda i: F.lpad(F.hex(i.cast("long").bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0")
-    return F.unhex(F.array_join(F.transform(ids, number), ""))
-
-
-def _best_path(edges: Column) -> Column:
-    """Ids on the path with the highest score; of equal ones, that with the longest last piece.
-
-    ``edges`` are (end, start, id, score) in order. The fold keeps the best edge into each place.
-    """
-    none = F.struct(F.lit(0.0).alias("score"), F.lit(0).alias("start"), F.lit(0).alias("id"))
-
-    def step(best: Column, edge: Column) -> Column:
-        score = F.get(best, edge["start"])["score"] + edge["score"]
-        reached = F.struct(score.alias("score"), edge["start"].alias("start"), edge["id"].alias("id"))
-        return (
-            F.when(F.size(best) == edge["end"], F.array_append(best, reached))
-            .when(score > F.element_at(best, -1)["score"], F.array_append(F.slice(best, F.lit(1), edge["end"]), reached))
-            .otherwise(best)
-        )
-
-    best = F.aggregate(edges, F.array(none), step)
 
-    def back(best: Column) -> Column:
-        start = F.struct((F.size(best) - 1).alias("at"), F.array().cast("array<int>").alias("ids"))
+    def __init__(self, pieces: PieceTable):
+        number = {"": 0}
+        for i in pieces.scores:
+            for end in range(1, len(pieces.texts[i]) + 1):
+                number.setdefault(pieces.texts[i][:end], len(number))
+        known = {pieces.texts[i]: (i, score) for i, score in pieces.scores.items()}
+        rows = sorted((number[text[:-1]] << 21 | ord(text[-1]), n, *known.get(text, (-1, 0.0))) for text, n in number.items() if text)
+        keys, prefixes, ids, scores = zip(*rows)
+        self.keys, self.prefixes, self.ids, self.scores = np.array(keys), np.array(prefixes), np.array(ids), np.array(scores)
+        self.unknown = min(pieces.scores.values()) - 10
+        self.byte_ids = pieces.byte_ids
+
+    def encode(self, words: list[str]) -> list[bytes]:
+        """Ids of the pieces of every word, as 32-bit numbers. No word may be empty."""
+        if not words:
+            return []
+        sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
+        lasts = np.cumsum(sizes) - 1
+        row = np.frombuffer(("\0" + "\0".join(words)).encode("utf-32-le"), np.uint32).astype(np.int64)
+        row[lasts - sizes + 1] = BORDER
+        offsets = np.arange(len(row)) - np.repeat(lasts - sizes + 1, sizes)
+        starts, ends, ids, scores = self._edges(row, offsets)
+        best = self._best_edges(starts, ends, scores, offsets)
+        on_path, at = np.zeros(len(row), bool), lasts
+        while len(at):
+            on_path[at] = True
+            at = starts[best[at]]
+            at = at[offsets[at] > 0]
+        found = ids[best[on_path]]
+        upto = np.cumsum(on_path)[lasts].tolist()
+        packed = found.astype(np.int32).tobytes()
+        encoded = [packed[4 * a : 4 * b] for a, b in zip([0, *upto[:-1]], upto)]
+        for word in np.unique(np.searchsorted(upto, np.flatnonzero(found < 0), "right")).tolist():
+            encoded[word] = self._spelled(encoded[word])
+        return encoded
+
+    def _edges(self, row: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+        """(starts, ends, ids, scores) of every piece found in a word, by offset of the end, end and start.
+
+        A character without a piece has an edge of its own, whose id is -1 less its code point.
+        """
+        starts, prefixes, length, edges = np.arange(len(row)), np.zeros(len(row), np.int64), 0, []
+        while len(starts):
+            length += 1
+            inside = starts + length < len(row)
+            starts, keys = starts[inside], prefixes[inside] << 21 | row[starts[inside] + length]
+            found = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+            hit = self.keys[found] == keys
+            starts, found = starts[hit], found[hit]
+            piece = self.ids[found] >= 0
+            edges.append((starts[piece], starts[piece] + length, self.ids[found[piece]], self.scores[found[piece]]))
+            prefixes = self.prefixes[found]
+        alone = offsets > 0
+        alone[edges[0][1]] = False
+        alone = np.flatnonzero(alone)
+        edges.append((alone - 1, alone, -1 - row[alone], np.full(len(alone), self.unknown)))
+        starts, ends, ids, scores = map(np.concatenate, zip(*edges[::-1]))  # the longest, which start first, go first
+        order = np.argsort(offsets[ends] * len(row) + ends, kind="stable")
+        return starts[order], ends[order], ids[order], scores[order]
+
+    def _best_edges(self, starts: np.ndarray, ends: np.ndarray, scores: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """For each place the last edge of the path to it with the highest score; of equal ones, the longest.
+
+        Goes through all words together, one character after the other (Viterbi).
+        """
+        total, best = np.zeros(len(offsets)), np.zeros(len(offsets), np.int64)
+        firsts = np.flatnonzero(np.diff(ends, prepend=-1))  # the first edge into each place
+        counts = np.diff(firsts, append=len(ends))
+        steps = np.flatnonzero(np.diff(offsets[ends[firsts]], prepend=0, append=0)).tolist()
+        for a, b in zip(steps, steps[1:]):
+            first, count = firsts[a:b], counts[a:b]
+            edges = slice(first[0], first[-1] + count[-1])
+            reached = total[starts[edges]] + scores[edges]
+            highest = np.maximum.reduceat(reached, first - first[0])
+            total[ends[first]] = highest
+            top = np.flatnonzero(reached == np.repeat(highest, count))[::-1] + first[0]
+            best[ends[top]] = top  # of several, the last one in this order stays
+        return best
+
+    def _spelled(self, packed: bytes) -> bytes:
+        """The ids of a word, with characters without a piece as byte pieces."""
+        spelled = ([i] if i >= 0 else [self.byte_ids[b] for b in chr(-1 - i).encode()] for i in np.frombuffer(packed, np.int32).tolist())
+        return np.array([i for some in spelled for i in some], np.int32).tobytes()
+
+
+class TextEncoder:
+    """Encodes texts, and remembers the words it has met."""
+
+    def __init__(self, lattice: Lattice, lattice_chars: int):
+        self.lattice, self.lattice_chars = lattice, lattice_chars
+        self.words: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}  # what stands between blanks, with those before it
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of every text. Blanks always start a word, so only new parts between blanks are split into words."""
+        if len(self.words) + len(self.parts) > REMEMBERED:
+            self.words, self.parts = {}, {}
+        texts = [PART.findall(BLANK + text.replace(" ", BLANK)) if text else [] for text in texts]
+        new = {part: WORD_PATTERN.findall(part) for part in set().union(*texts) - self.parts.keys()}
+        self._learn(list(set().union(*new.values()) - self.words.keys()))
+        self.parts.update((part, b"".join(map(self.words.__getitem__, words))) for part, words in new.items())
+        return [np.frombuffer(b"".join(map(self.parts.__getitem__, parts)), np.int32) for parts in texts]
+
+    def _learn(self, words: list[str]) -> None:
+        block = np.cumsum([len(word) for word in words]) // self.lattice_chars
+        bounds = [*np.flatnonzero(np.diff(block, prepend=-1)).tolist(), len(words)]
+        for a, b in zip(bounds, bounds[1:]):
+            self.words.update(zip(words[a:b], self.lattice.encode(words[a:b])))
+
+
+def encode(docs: DataFrame, pieces: PieceTable, id_col: str = "doc_id", text_col: str = "text", decode: bool = False) -> DataFrame:
+    """Piece ids of every text: id, ids. Null gives null, an empty text no ids. With ``decode`` the text
+    that the ids stand for follows, as :func:`decoded` gives it, made in the same pass.
 
-        def move(state: Column, _: Column) -> Column:
-            edge = F.get(best, state["at"])
-            before = F.struct(edge["start"].alias("at"), F.array_append(state["ids"], edge["id"]).alias("ids"))
-            return F.when(state["at"] == 0, state).otherwise(before)
-
-        return F.reverse(F.aggregate(best, start, move)["ids"])
+    The segmentation is that of a unigram model with the scores of the piece table. Rows that
+    repeat are encoded each for itself. Other columns are not read. A text is held whole in memory,
+    so a task needs room for the longest.
+    """
+    rows = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
+    lattice_chars, text_of = LATTICE_CHARS, _decoder(pieces)
 
-    return F.transform(F.array(best), back)[0]
+    def encode_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        encoder = TextEncoder(Lattice(pieces), lattice_chars)
+        for batch in batches:
+            texts = batch["text"].fillna("")
+            for _, part in texts.groupby(texts.str.len().cumsum() // BLOCK_CHARS):
+                ids = pd.Series(encoder.encode(part.tolist()), part.index, object)
+                found = pd.DataFrame({"id": batch["id"].loc[part.index], "ids": ids.where(batch["text"].notna(), None)})
+                yield found.assign(decoded=found["ids"].map(text_of)) if decode else found
 
+    columns = f"id {rows.schema['id'].dataType.simpleString()}, ids array<int>"
+    return rows.mapInPandas(encode_blocks, f"{columns}, decoded string" if decode else columns)
 
-def encode(docs: DataFrame, pieces: PieceTable, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Piece ids of every text: id, ids. Null gives null, an empty text no ids.
 
-    The segmentation is that of a unigram model with the scores of the piece table. Rows that
-    repeat are encoded each for itself. Other columns are not read.
-    """
-    id_col, text_col = F.col(f"`{id_col}`"), F.col(f"`{text_col}`")
-    size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
-    buckets = size // BUCKET_BYTES + 1
-    bucket = F.coalesce(F.pmod(F.xxhash64(id_col, text_col), F.lit(buckets)).cast("int"), F.lit(0))  # never null
-    dealt = docs.select(bucket.alias("bucket"), id_col.alias("id"), text_col.alias("text")).repartitionById(buckets, F.col("bucket"))
-    marked = F.concat(F.lit(BLANK), F.translate("text", " ", BLANK))
-    # The two filters drop nothing. They keep a column in use, so that both readers of the dealt texts,
-    # and both of the words, ask for the same columns and Spark shuffles each of them once.
-    words = (
-        dealt.select("bucket", "id", F.explode(F.regexp_extract_all(marked, F.lit(WORD), F.lit(0))).alias("word"))
-        .groupBy("bucket", "word")
-        .agg(F.min("id").alias("first_id"))
-        .filter(F.length("word") <= LATTICE_CHARS)
-        .filter("first_id is null or bucket >= 0")
-        .select("bucket", "word")
-        .repartition(2 * buckets, "word")  # a fixed number: few words make many edges
-    )
-    edge = F.struct("end", "start", "id", "score")
-    encoded = (
-        _lattice_edges(words.groupBy("word").agg(F.min("bucket").alias("first_bucket")), pieces)
-        .groupBy("word", "first_bucket")
-        .agg(F.sort_array(F.collect_list(edge)).alias("edges"))
-        .select("word", "first_bucket", _packed(_best_path(F.col("edges"))).alias("ids"))
-    )
-    found = words.join(encoded, "word").filter("bucket >= first_bucket").select(F.col("bucket").alias("words_bucket"), "word", "ids")
-    known_words = found.repartitionById(buckets, F.col("words_bucket"))
-    byte_ids, word = pieces.byte_ids, re.compile(WORD)
-
-    def assemble(texts: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
-        known = dict(zip(words["word"], words["ids"]))
-
-        def ids(text: str | None) -> np.ndarray | None:
-            if text is None:
-                return None
-            parts = word.findall(BLANK + text.replace(" ", BLANK)) if text else []
-            for part in parts:
-                if len(part) > LATTICE_CHARS and part not in known:
-                    known[part] = np.array(long_path(part, pieces), ">i4").tobytes()
-            found = np.frombuffer(b"".join(map(known.__getitem__, parts)), ">i4").astype(np.int32)
-            if not (found < 0).any():
-                return found
-            spelled = ([i] if i >= 0 else [byte_ids[b] for b in chr(-1 - i).encode()] for i in found.tolist())
-            return np.array([i for some in spelled for i in some], np.int32)
-
-        return pd.DataFrame({"id": texts["id"], "ids": [ids(t) for t in texts["text"]]})
-
-    kind = dealt.schema["id"].dataType.simpleString()
-    return dealt.groupBy("bucket").cogroup(known_words.groupBy("words_bucket")).applyInPandas(assemble, f"id {kind}, ids array<int>")
+def _decoder(pieces: PieceTable) -> Callable[[np.ndarray | None], str | None]:
+    """The function from ids to their text."""
+    meaning = pieces.as_bytes()
+    join = lambda ids: b"".join(map(meaning.__getitem__, ids.tolist())).decode("utf-8", "replace").removeprefix(" ")
+    return lambda ids: None if ids is None else join(ids)
 
 
 def decoded(ids: Column, pieces: PieceTable) -> Column:
     """The text that piece ids stand for; null for null."""
-    meaning = pieces.as_bytes()
+    text_of = _decoder(pieces)
 
     @F.pandas_udf("string")
     def text(all_ids: pd.Series) -> pd.Series:
-        join = lambda ids: b"".join(map(meaning.__getitem__, ids.tolist())).decode("utf-8", "replace").removeprefix(" ")
-        return all_ids.map(lambda ids: None if ids is None else join(ids))
+        return all_ids.map(text_of)
 
     return text(ids)
 
@@ -237,5 +247,5 @@ def document_pieces(spark: SparkSession, root: str, model: str | None = None) ->
     ``model`` is a SentencePiece model file; by default the one in the folder TOKENIZER_DIR names.
     """
     pieces = PieceTable.load(model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    ids = encode(read_table(spark, root, "documents"), pieces)
-    return ids.select(F.col("id").alias("doc_id"), F.size("ids").alias("n_pieces"), "ids", decoded(F.col("ids"), pieces).alias("decoded"))
+    encoded = encode(read_table(spark, root, "documents"), pieces, decode=True)
+    return encoded.select(F.col("id").alias("doc_id"), F.size("ids").alias("n_pieces"), "ids", "decoded")
