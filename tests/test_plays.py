@@ -79,3 +79,31 @@ def test_lines_are_dealt_before_copies_are_combined(spark):
     before_shuffle = lines._jdf.queryExecution().sparkPlan().toString().split("REPARTITION_BY_COL")[1]
     assert "Aggregate" not in before_shuffle and "Sort" not in before_shuffle
     assert sorted((r.line_no, r.user_id, r.plays) for r in lines.collect()) == [(1, "b" * 40, 2), (2, "b" * 40, 5)]
+
+
+def test_exports_are_made_from_activity_summed_up_once(spark, tmp_path, monkeypatch):
+    from tunelake.operators.profile import exact_quantiles
+    from tunelake.sources.csv_files import read_csv_with_header, write_csv
+
+    rows = [("u1", "a", 3), ("u1", "a", 3), ("u1", "b", None), ("u2", "a", 1), (None, "b", 2), ("u3", None, 7)]
+    spark.createDataFrame(rows, "user_id string, song_id string, plays int").write.parquet(str(tmp_path / "lines"))
+    lines = spark.read.parquet(str(tmp_path / "lines"))
+    read = []
+
+    def write(df, path):
+        read.extend(df.inputFiles())
+        write_csv(df, path)
+
+    monkeypatch.setattr(plays, "write_csv", write)
+    plays.export_activity(lines, str(tmp_path / "out"))
+    assert read and not set(read) & set(lines.inputFiles())
+
+    quantiles = exact_quantiles(plays.activity_measures(lines), ["entity", "measure"], "value")
+    for name, wanted in {
+        "user_song_counts": plays.act.user_activity(lines).select("user_id", "song_count"),
+        "song_play_counts": plays.act.song_popularity(lines).select("song_id", "play_count"),
+        "activity_summary": plays.activity_summary_of(lines),
+        "activity_quantiles": quantiles,
+    }.items():
+        found = read_csv_with_header(spark, str(tmp_path / "out" / name), wanted.schema)
+        assert sorted(found.collect(), key=str) == sorted(wanted.collect(), key=str), name

activity_exports: sum up listeners and songs once for all outputs

Symptom: activity_exports read the cleaned listening log again for each table that it wrote, and counted the same listeners and songs each time.
Evidence: with 4 million landed lines it read 34.3 million rows and shuffled 429 MB; the summary and the quantiles each repeated both counts.
Fix: counts per listener and per song are written once, and both exports, the summary and the quantiles are made from them.
Effect: at 1 GB of input CPU 820 -> 588 s, shuffle 6.66 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 4.07 -> 1.62 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 277 -> 277 MB; at 6 GB of input CPU 4465 -> 2415 s, shuffle 53.52 -> 22.96 GB, spill 0.00 -> 0.00 GB, read 30.27 -> 11.19 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 818 -> 550 s, shuffle 5.73 -> 2.86 GB, spill 0.00 -> 0.00 GB, read 3.62 -> 1.48 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 344 -> 344 MB.

@@ -333,10 +333,14 @@ def top_songs(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     return act.top_n(song_popularity(spark, root), "play_count", "song_id", n)
 
 
-def activity_measures(lines: DataFrame) -> DataFrame:
-    """Long table ``(entity, measure, id, value)`` of the four activity measures."""
-    users = act.user_activity(lines)
-    songs = act.song_popularity(lines)
+def activity_measures(lines: DataFrame, users: DataFrame | None = None, songs: DataFrame | None = None) -> DataFrame:
+    """Long table ``(entity, measure, id, value)`` of the four activity measures.
+
+    ``users`` and ``songs``, the activity of ``lines`` per listener and per song, can be passed in when
+    they are already written; ``lines`` is then not read.
+    """
+    users = act.user_activity(lines) if users is None else users
+    songs = act.song_popularity(lines) if songs is None else songs
     parts = [
         users.select(F.lit("user").alias("entity"), F.lit("song_count").alias("measure"),
                      F.col("user_id").alias("id"), F.col("song_count").alias("value")),
@@ -350,9 +354,10 @@ def activity_measures(lines: DataFrame) -> DataFrame:
     return out
 
 
-def activity_summary_of(lines: DataFrame) -> DataFrame:
-    users = act.user_activity(lines)
-    songs = act.song_popularity(lines)
+def activity_summary_of(lines: DataFrame, users: DataFrame | None = None, songs: DataFrame | None = None) -> DataFrame:
+    """Moments of the four activity measures; ``users`` and ``songs`` as in :func:`activity_measures`."""
+    users = act.user_activity(lines) if users is None else users
+    songs = act.song_popularity(lines) if songs is None else songs
     u = describe_columns(users, ["song_count", "play_count"], "measure").select(F.lit("user").alias("entity"), "*")
     s = describe_columns(songs, ["user_count", "play_count"], "measure").select(F.lit("song").alias("entity"), "*")
     return u.unionByName(s)
@@ -401,13 +406,17 @@ def distinct_listeners_songs(spark: SparkSession, root: str) -> DataFrame:
 
 def export_activity(lines: DataFrame, out: str) -> None:
     """Write per-listener song counts and per-song play counts as CSV folders with headers,
-    with the activity summary and exact quantiles beside them (all replaced on a rerun)."""
-    users = act.user_activity(lines)
+    with the activity summary and exact quantiles beside them (all replaced on a rerun).
+
+    The lines are summed up once per listener and once per song; all four outputs are made from those sums.
+    """
+    users = materialized(act.user_activity(lines), "activity")
+    songs = materialized(act.song_popularity(lines), "activity")
     write_csv(users.select("user_id", "song_count"), f"{out}/user_song_counts")
-    write_csv(act.song_popularity(lines).select("song_id", "play_count"), f"{out}/song_play_counts")
-    write_csv(activity_summary_of(lines), f"{out}/activity_summary")
+    write_csv(songs.select("song_id", "play_count"), f"{out}/song_play_counts")
+    write_csv(activity_summary_of(lines, users, songs), f"{out}/activity_summary")
     write_csv(
-        exact_quantiles(activity_measures(lines), ["entity", "measure"], "value"),
+        exact_quantiles(activity_measures(lines, users, songs), ["entity", "measure"], "value"),
         f"{out}/activity_quantiles",
     )
 
