@@ -191,3 +191,22 @@ def test_a_batch_is_dealt_once_and_compared_only_with_its_own_lines(spark, tmp_p
     plan = fresh._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("RepartitionByExpression") == 1  # new and known lines together
     assert {(r.line_no, r.copy.plays, r.replaced and r.replaced.plays) for r in fresh.collect()} == {(28, 2, 1), (31, 2, None)}
+
+
+def test_files_of_a_batch_are_looked_up_once_for_both_tables(spark, monkeypatch):
+    work = tempfile.mkdtemp(prefix="lookup-")
+    path = lambda name: os.path.join(work, name)
+    _first(spark, path("landing"))
+    _second(spark, path("landing"))
+    merges, written = [], []
+    monkeypatch.setattr(streamed_plays, "_start", lambda stream, merge, *_: merges.append(merge))
+    keys = streamed_plays.sized_keys
+    monkeypatch.setattr(streamed_plays, "sized_keys", lambda df: written.append(df) or keys(df))
+    start_line_ingest(spark.read.parquet(path("landing/d1")), path("plays"), path("quarantine"), path("c"))
+    for number, name in enumerate(["d1", "d2"]):
+        merges[0](spark.read.parquet(path(f"landing/{name}")), number)
+    assert len(written) == 2  # once for each batch
+    plans = [df._jdf.queryExecution().executedPlan().toString() for df in written]
+    assert all("ReadSchema: struct<src_file:string,line_no:bigint>" in plan for plan in plans)
+    assert read_line_table(spark, path("plays")).count() == 4
+    assert sorted(r.reason for r in read_line_table(spark, path("quarantine")).collect()) == ["plays", "user_id"]

@@ -83,18 +83,24 @@ def _create_table(spark: SparkSession, table_dir: str, schema: str, partition: s
     spark.createDataFrame([], schema).write.mode("append").partitionBy(partition).parquet(table_dir)
 
 
-def _merge(lines: DataFrame, table_dir: str, buckets: int, batch_id: int) -> DataFrame:
+def _sent_files(lines: DataFrame, buckets: int) -> DataFrame:
+    """Files of a batch, each with its bucket and the first and last line number that the batch has of it."""
+    ranges = lines.groupBy("src_file").agg(F.min("line_no").alias("first_no"), F.max("line_no").alias("last_no"))
+    return sized_keys(ranges.withColumn("file_bucket", _file_bucket(buckets)))  # one row per file
+
+
+def _merge(lines: DataFrame, table_dir: str, buckets: int, batch_id: int, sent: DataFrame | None = None) -> DataFrame:
     """The landed copies that the table has no earlier or equal one of, with those that they replace.
 
     Of the table, only the lines that a file of the batch may have sent again are looked at. They and the
-    batch are dealt once, as the table is partitioned, so a batch adds few files per bucket.
+    batch are dealt once, as the table is partitioned, so a batch adds few files per bucket. ``sent``, the
+    :func:`_sent_files` of the lines or of more, can be passed in when several tables take in one batch.
     """
     spark = lines.sparkSession
     reason = F.col("reason") if "reason" in lines.columns else F.lit(None).cast("string").alias("reason")
     copy = F.struct(F.col("landed_at").alias("first_landed_at"), "user_id", "song_id", "plays", reason)
     landed = lines.select(*LINE_KEY, copy.alias("copy"), _file_bucket(buckets).alias("file_bucket"))
-    sent = landed.groupBy("src_file", "file_bucket").agg(F.min("line_no").alias("first_no"), F.max("line_no").alias("last_no"))
-    sent = sized_keys(sent)  # one row per file
+    sent = _sent_files(lines, buckets) if sent is None else sent
     held = sent.agg(F.collect_set("file_bucket").alias("buckets")).first()["buckets"]  # at most ``buckets`` numbers
     known = (
         spark.read.schema(LINE_TABLE_SCHEMA).parquet(table_dir)
@@ -142,9 +148,10 @@ def start_line_ingest(
         _create_table(stream.sparkSession, path, LINE_TABLE_SCHEMA, "file_bucket")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        sent = _sent_files(batch, buckets)
         failed = batch.withColumn("reason", play_failure_reason()).where("reason is not null")
-        _append(_merge(batch.where(valid_play_line()), table_dir, buckets, batch_id), table_dir)
-        _append(_merge(failed, quarantine_dir, buckets, batch_id), quarantine_dir)
+        _append(_merge(batch.where(valid_play_line()), table_dir, buckets, batch_id, sent), table_dir)
+        _append(_merge(failed, quarantine_dir, buckets, batch_id, sent), quarantine_dir)
 
     return _start(stream, merge, checkpoint_dir, available_now, query_name)
 
