@@ -9,7 +9,7 @@ import tempfile
 import pytest
 
 from tunelake.operators.activity import user_activity
-from tunelake.operators.cleaning import valid_lines
+from tunelake.operators.cleaning import quarantined_lines, valid_lines
 from tunelake.streaming import plays as streamed_plays
 from tunelake.streaming.plays import (
     LANDED_PLAY_SCHEMA,
@@ -210,3 +210,21 @@ def test_files_of_a_batch_are_looked_up_once_for_both_tables(spark, monkeypatch)
     assert all("ReadSchema: struct<src_file:string,line_no:bigint>" in plan for plan in plans)
     assert read_line_table(spark, path("plays")).count() == 4
     assert sorted(r.reason for r in read_line_table(spark, path("quarantine")).collect()) == ["plays", "user_id"]
+
+
+def test_both_tables_equal_a_batch_job_on_odd_lines(spark):
+    """Lines whose copies are valid in one delivery and fail in another, with missing values (made up)."""
+    work = tempfile.mkdtemp(prefix="odd-")
+    path = lambda name: os.path.join(work, name)
+    parts = [
+        [(U1, S1, 3, "f1", 1, DAY2), (None, S1, 3, "f1", 9, DAY2), (U1, None, 1, "f2", 4, DAY2), (U1, None, 1, "f2", 4, DAY2)],
+        [(U2, S1, None, "f1", 1, DAY1), (U2, S2, 5, "f1", 9, DAY3), (U1, None, 2, "f2", 4, DAY1), (U2, S2, 1, None, 1, DAY2)],
+        [(U2, S2, 2, "f1", 1, DAY1), (U1, S2, 6, "f1", 9, DAY1), (None, None, None, "f3", 1, DAY3), (U2, S2, 1, None, 1, DAY3)],
+    ]
+    for number, part in enumerate(parts):
+        spark.createDataFrame(part, LANDED_PLAY_SCHEMA).coalesce(1).write.parquet(path(f"landing/d{number}"))
+        start_line_ingest(landed_play_stream(spark, path("landing")), path("plays"), path("quarantine"), path("c")).awaitTermination()
+    raw = spark.createDataFrame([row for part in parts for row in part], LANDED_PLAY_SCHEMA)
+    for table, wanted in (("plays", valid_lines(raw, with_landing=True)), ("quarantine", quarantined_lines(raw, with_landing=True))):
+        found = read_line_table(spark, path(table)).select(wanted.columns)
+        assert sorted(found.collect(), key=str) == sorted(wanted.collect(), key=str), table
